@@ -44,12 +44,15 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Read from ``spark.checkpoint.dir`` in the session or context settings.
-    Raises when it is unset: a job must not invent a machine-local location.
+    Read from ``spark.checkpoint.dir`` in the session or context settings, or
+    the folder set with ``SparkContext.setCheckpointDir``. Raises when none is
+    set: a job must not invent a machine-local location.
     """
     value = spark.conf.get(CHECKPOINT_CONF, None)
     if not value:
         value = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    if not value:
+        value = spark.sparkContext.getCheckpointDir()
     if not value:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; configure a shared folder for job output")
