@@ -71,7 +71,7 @@ def hierarchy_nest(records: DataFrame) -> DataFrame:
     """
     staged = records.withColumn("__blk", F.struct("site", "__file_rank"))
     numbered = row_ordinal(staged, [*PATH, "depth", "record_type"], "__blk",
-                           ["site", "__file_rank", "line_no"], "ord")
+                           ["site", "__file_rank", "line_no", "record_id"], "ord")
     return numbered.select(*PATH, "depth", "record_type", "record_id", "ord")
 
 
@@ -116,7 +116,7 @@ def key_timeline(details: DataFrame, stats: DataFrame, block_ms: int = DEFAULT_B
     both = rows(details, "ClientDetails").unionByName(rows(stats, "ClientStats"))
     staged = both.withColumn("__blk", time_block("ts", block_ms))
     prev = neighbour_values(staged, ["site", "key", "record_type"], "__blk",
-                            ["ts", "__file_rank", "line_no"], ["ts"], "__prev")
+                            ["ts", "__file_rank", "line_no", "record_id"], ["ts"], "__prev")
     spans = both.groupBy("site", "key").agg(
         F.floor((F.max("ts") - F.min("ts")) / F.lit(60000)).cast("long").alias("span_min"))
     out = prev.join(spans, ["site", "key"])
@@ -187,7 +187,7 @@ SELECT apName, wlan, baseRadioMac, slotId, clientMac, CAST(depth AS INTEGER) AS
        record_id,
        row_number() OVER (PARTITION BY apName, wlan, baseRadioMac, slotId, clientMac, depth,
                                        record_type
-                          ORDER BY site, {READ_RANK_SQL}, line_no) AS ord
+                          ORDER BY site, {READ_RANK_SQL}, line_no, record_id) AS ord
 FROM ({_TREE_SQL})
 """
 
@@ -201,7 +201,7 @@ WITH r AS (
 )
 SELECT site, "key", record_type, record_id, ts,
        (ts - lag(ts) OVER (PARTITION BY site, "key", record_type
-                           ORDER BY ts, {READ_RANK_SQL}, line_no)) / 60000.0 AS gap_min,
+                           ORDER BY ts, {READ_RANK_SQL}, line_no, record_id)) / 60000.0 AS gap_min,
        CAST(floor((max(ts) OVER (PARTITION BY site, "key") - min(ts) OVER (PARTITION BY site, "key"))
                   / 60000) AS BIGINT) AS span_min
 FROM r

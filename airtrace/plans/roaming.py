@@ -38,7 +38,7 @@ def _ordered(df: DataFrame, block_ms: int) -> DataFrame:
             .withColumn("__blk", time_block("ts", block_ms)))
 
 
-ROW_ORDER = ("ts", "__file_rank", "line_no")
+ROW_ORDER = ("ts", "__file_rank", "line_no", "record_id")
 
 
 # ---------------------------------------------------------------- sessions
@@ -193,9 +193,9 @@ def stay_profile(stays: DataFrame, profile: DataFrame, block_ms: int = 86_400_00
     (an open stay up to the last profile time), so no AP's rows are paired
     with every stay.
     """
-    horizon = profile.agg(F.max("timestamp").alias("__horizon"))
-    bounded = stays.crossJoin(F.broadcast(horizon)).withColumn(
-        "__upto", F.coalesce(F.col("end"), F.col("__horizon")))
+    horizon = profile.agg(F.max("timestamp")).first()[0]
+    bounded = stays.withColumn("__upto", F.coalesce(F.col("end"), F.lit(horizon).cast("long"),
+                                                    F.col("start")))
     days = bounded.withColumn("__day", F.explode(F.sequence(
         F.floor(F.col("start") / block_ms).cast("long"),
         F.greatest(F.floor(F.col("__upto") / block_ms).cast("long"),
@@ -204,7 +204,7 @@ def stay_profile(stays: DataFrame, profile: DataFrame, block_ms: int = 86_400_00
     joined = days.join(prof, ["site", "apName", "__day"])
     inside = (F.col("timestamp") > F.col("start")) & (
         F.col("end").isNull() | (F.col("timestamp") < F.col("end")))
-    return joined.where(inside).drop("__day", "__horizon", "__upto")
+    return joined.where(inside).drop("__day", "__upto")
 
 
 def top_roamer_stays(assoc: DataFrame, block_ms: int = DEFAULT_BLOCK_MS) -> DataFrame:
@@ -389,7 +389,7 @@ ORDER BY "rank" LIMIT 10
 
 CLIENT_TIMELINE_SQL = f"""
 SELECT site, clientMac,
-       row_number() OVER (PARTITION BY site, clientMac ORDER BY ts, fr, line_no) AS ord,
+       row_number() OVER (PARTITION BY site, clientMac ORDER BY ts, fr, line_no, record_id) AS ord,
        ts, apName
 FROM ({ASSOC_SQL}) WHERE (site, clientMac) IN (SELECT (site, clientMac) FROM ({TOP_ROAMERS_SQL}))
 """
@@ -397,9 +397,9 @@ FROM ({ASSOC_SQL}) WHERE (site, clientMac) IN (SELECT (site, clientMac) FROM ({T
 AP_STAYS_SQL = f"""
 WITH f AS (
   SELECT *, CASE WHEN lag(apName) OVER w IS DISTINCT FROM apName THEN 1 ELSE 0 END AS s
-  FROM ({ASSOC_SQL}) WINDOW w AS (PARTITION BY site, clientMac ORDER BY ts, fr, line_no)
+  FROM ({ASSOC_SQL}) WINDOW w AS (PARTITION BY site, clientMac ORDER BY ts, fr, line_no, record_id)
 ), r AS (
-  SELECT *, sum(s) OVER (PARTITION BY site, clientMac ORDER BY ts, fr, line_no
+  SELECT *, sum(s) OVER (PARTITION BY site, clientMac ORDER BY ts, fr, line_no, record_id
                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stay
   FROM f
 ), g AS (
@@ -420,9 +420,9 @@ _RUNS_SQL = f"""
 WITH f AS (
   SELECT *, CASE WHEN lag(apName) OVER w IS DISTINCT FROM apName OR apName IS NULL
                  THEN 1 ELSE 0 END AS s
-  FROM ({_PLACED_ORDERED_SQL}) WINDOW w AS (PARTITION BY site, clientMac ORDER BY ts, fr, line_no)
+  FROM ({_PLACED_ORDERED_SQL}) WINDOW w AS (PARTITION BY site, clientMac ORDER BY ts, fr, line_no, record_id)
 )
-SELECT *, CAST(sum(s) OVER (PARTITION BY site, clientMac ORDER BY ts, fr, line_no
+SELECT *, CAST(sum(s) OVER (PARTITION BY site, clientMac ORDER BY ts, fr, line_no, record_id
                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS run
 FROM f
 """

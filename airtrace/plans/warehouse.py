@@ -107,10 +107,10 @@ def client_asof(stats: DataFrame, details: DataFrame, block_ms: int = DEFAULT_BL
     left = stats.where(F.col("macAddress").isNotNull()).withColumn("clientMac", F.col("macAddress"))
     right = (associations(details)
              .select("site", "clientMac", "ts", "apName", "baseRadioMac", "slotId",
-                     file_rank().alias("__file_rank"), "line_no"))
+                     file_rank().alias("__file_rank"), "line_no", "record_id"))
     return asof_backward(left, right, ["site", "clientMac"], "ts", "ts",
                          ["apName", "baseRadioMac", "slotId"],
-                         right_order=["__file_rank", "line_no"], block_ms=block_ms)
+                         right_order=["__file_rank", "line_no", "record_id"], block_ms=block_ms)
 
 
 # ---------------------------------------------------------------- tables
@@ -266,16 +266,17 @@ WHERE type = 'ACCESSPOINT' AND "key" IS NOT NULL AND subkey IS NOT NULL
 
 LATEST_LOOKUP_SQL = f"""
 WITH named AS (
-  SELECT site, 'ap' AS kind, macAddress AS mac, name AS apName, {READ_RANK_SQL} AS fr, line_no
+  SELECT site, 'ap' AS kind, macAddress AS mac, name AS apName, {READ_RANK_SQL} AS fr, line_no,
+         record_id
   FROM ap_records
   WHERE record_type = 'AccessPointDetails' AND macAddress IS NOT NULL AND name IS NOT NULL
   UNION ALL
-  SELECT site, 'radio', baseRadioMac, apName, {READ_RANK_SQL}, line_no
+  SELECT site, 'radio', baseRadioMac, apName, {READ_RANK_SQL}, line_no, record_id
   FROM ap_records
   WHERE record_type = 'RadioDetails' AND apName IS NOT NULL AND baseRadioMac IS NOT NULL
     AND slotId IS NOT NULL
 )
-SELECT site, kind, mac, arg_max(apName, (fr, line_no)) AS apName
+SELECT site, kind, mac, arg_max(apName, (fr, line_no, record_id)) AS apName
 FROM named GROUP BY site, kind, mac
 """
 
@@ -300,7 +301,7 @@ WITH d AS (
   SELECT site, macAddress AS clientMac, ts, apName, apMacAddress AS baseRadioMac,
          apSlotId AS slotId,
          row_number() OVER (PARTITION BY site, macAddress, ts
-                            ORDER BY {READ_RANK_SQL} DESC, line_no DESC) AS rn
+                            ORDER BY {READ_RANK_SQL} DESC, line_no DESC, record_id DESC) AS rn
   FROM client_details
   WHERE apName IS NOT NULL AND apMacAddress IS NOT NULL AND apSlotId IS NOT NULL
     AND macAddress IS NOT NULL
@@ -317,7 +318,7 @@ WITH d AS (
   SELECT site, macAddress AS clientMac, ts, apName, apMacAddress AS baseRadioMac,
          apSlotId AS slotId,
          row_number() OVER (PARTITION BY site, macAddress, ts
-                            ORDER BY {READ_RANK_SQL} DESC, line_no DESC) AS rn
+                            ORDER BY {READ_RANK_SQL} DESC, line_no DESC, record_id DESC) AS rn
   FROM client_details
   WHERE apName IS NOT NULL AND apMacAddress IS NOT NULL AND apSlotId IS NOT NULL
     AND macAddress IS NOT NULL

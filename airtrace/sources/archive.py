@@ -39,10 +39,13 @@ def archive_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def with_seq(rows: DataFrame) -> DataFrame:
-    """Add ``suffix`` and ``seq``: 1-based read position within (site, record_type)."""
+    """Add ``suffix`` and ``seq``: 1-based read position within (site, record_type).
+
+    Different rows that claim the same file and line are ordered by record id.
+    """
     staged = rows.withColumn("suffix", file_suffix()).withColumn("__file_rank", file_rank())
     numbered = row_ordinal(staged, ["site", "record_type"], "__file_rank",
-                           ["__file_rank", "line_no"], "seq")
+                           ["__file_rank", "line_no", "record_id"], "seq")
     return numbered.drop("__file_rank")
 
 
@@ -122,6 +125,6 @@ WITH r AS (
 )
 SELECT site, record_type, file_name, line_no, suffix, record_id,
        row_number() OVER (PARTITION BY site, record_type
-                          ORDER BY coalesce(suffix, 9223372036854775807), line_no) AS seq
+                          ORDER BY coalesce(suffix, 9223372036854775807), line_no, record_id) AS seq
 FROM s
 """

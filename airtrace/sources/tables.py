@@ -41,6 +41,10 @@ def file_rank(file_col: str = "file_name"):
     return F.coalesce(file_suffix(file_col), F.lit(LAST_FILE))
 
 
-def read_position(file_col: str = "file_name", line_col: str = "line_no"):
-    """Read order of an archive row within its site and type, as a sortable struct."""
-    return F.struct(file_rank(file_col).alias("file_rank"), F.col(line_col).alias("line_no"))
+def read_position(file_col: str = "file_name", line_col: str = "line_no", id_col: str = "record_id"):
+    """Read order of an archive row within its site and type, as a sortable struct.
+
+    Different rows claiming the same file and line are ordered by record id.
+    """
+    return F.struct(file_rank(file_col).alias("file_rank"), F.col(line_col).alias("line_no"),
+                    F.col(id_col).alias("record_id"))
