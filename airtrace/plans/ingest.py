@@ -296,6 +296,11 @@ def run_page_unnest(spark: SparkSession, root: str) -> DataFrame:
     return unnest(parse_pages(_pages(spark, root))).select(*PAGE_UNNEST_COLUMNS)
 
 
+def run_rejected_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pages whose body is not valid JSON (the rejects table of unnesting)."""
+    return rejected_pages(_pages(spark, root))
+
+
 def run_page_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per-poll page consistency verdicts."""
     return page_audit(_pages(spark, root))
