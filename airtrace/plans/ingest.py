@@ -24,10 +24,9 @@ from airtrace.sources.tables import read_table
 TTL_MS = 600_000
 POLL = ("site", "record_type", "poll_ts")
 
-# Event-time field of the record types that have one; others use the poll time.
-EVENT_TIME_FIELD = {"ClientStats": "collectionTime", "ClientCounts": "collectionTime",
-                    "RFStats": "collectionTime", "RFCounters": "collectionTime",
-                    "ClientTraffics": "collectionTime", "ClientDetails": "updateTime"}
+# Record types whose archive time is their event time; the others are stamped
+# with the poll time.
+TIMED_TYPES = ("ClientStats", "ClientCounts", "RFStats", "ClientDetails")
 
 BODY_SCHEMA = T.StructType([T.StructField("queryResponse", T.StructType([
     T.StructField("@type", T.StringType()),
@@ -166,12 +165,17 @@ def ttl_decisions(sightings: DataFrame, window_ms: int = TTL_MS) -> DataFrame:
 
 
 def event_time(record_type: Column, payload: Column) -> Column:
-    """The record's event time from its payload, NULL for types without one."""
-    expr = F.lit(None).cast("long")
-    for rtype, field in EVENT_TIME_FIELD.items():
-        expr = F.when(record_type == rtype,
-                      F.get_json_object(payload, f"$.{field}").try_cast("long")).otherwise(expr)
-    return expr
+    """The record's event time from its payload: ``updateTime`` for ClientDetails,
+    else ``collectionTime``; NULL when the payload has none."""
+    field = F.when(record_type == "ClientDetails", F.get_json_object(payload, "$.updateTime")) \
+        .otherwise(F.get_json_object(payload, "$.collectionTime"))
+    return field.try_cast("long")
+
+
+def archive_time(record_type: Column, payload: Column, poll_ts: Column) -> Column:
+    """Archive time: the event time of the timed types, else the poll time."""
+    return F.coalesce(F.when(record_type.isin(*TIMED_TYPES), event_time(record_type, payload)),
+                      poll_ts)
 
 
 def strip_meta(payload: Column) -> Column:
@@ -191,7 +195,7 @@ def emitted_records(entities: DataFrame, window_ms: int = TTL_MS) -> DataFrame:
     first = (entities.where(F.col("record_id").isNotNull())
              .groupBy(*keys).agg(F.min_by("payload", F.struct("page_no", "pos")).alias("payload")))
     out = first.join(decisions.select(*keys), keys, "left_semi")
-    ts = F.coalesce(event_time(F.col("record_type"), F.col("payload")), F.col("poll_ts"))
+    ts = archive_time(F.col("record_type"), F.col("payload"), F.col("poll_ts"))
     return out.select("site", "record_type", "poll_ts", "record_id", ts.alias("ts"),
                       (F.floor(F.col("poll_ts") / 1000) * 1000).cast("long").alias("local_ts"),
                       strip_meta(F.col("payload")).alias("payload"))

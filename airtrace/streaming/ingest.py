@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from airtrace.plans.ingest import (TTL_MS, event_time, page_verdicts, parse_pages,
+from airtrace.plans.ingest import (TTL_MS, archive_time, page_verdicts, parse_pages,
                                    rejected_pages, strip_meta, unnest)
 from airtrace.session import scratch_dir
 
@@ -42,7 +42,7 @@ ARCHIVE_COLUMNS = ("site", "record_type", "poll_ts", "record_id", "ts", "local_t
 def stamped_entities(pages: DataFrame) -> DataFrame:
     """Entities of the kept pages with event time, collection time and clean payload."""
     kept = unnest(page_verdicts(parse_pages(pages)).where(F.col("kept")))
-    ts = F.coalesce(event_time(F.col("record_type"), F.col("payload")), F.col("poll_ts"))
+    ts = archive_time(F.col("record_type"), F.col("payload"), F.col("poll_ts"))
     return kept.where(F.col("record_id").isNotNull()).select(
         "site", "record_type", "poll_ts", "prev_poll_ts", "page_no", "pos", "record_id",
         ts.alias("ts"), (F.floor(F.col("poll_ts") / 1000) * 1000).cast("long").alias("local_ts"),
