@@ -114,8 +114,32 @@ def change_runs(df: DataFrame, partition: Sequence[str], block: str,
 
     A run starts on the first row and wherever ``value`` differs from the
     previous row's. NULL equals nothing, so every NULL row is its own run.
+
+    One window pass per (key, block) gives each row its in-block change
+    count; a table with one row per block settles whether the block's first
+    row starts a run (against the previous block's last value) and how many
+    runs started in earlier blocks.
     """
-    with_prev = neighbour_values(df, partition, block, order, [value], "__prev")
-    flag = F.coalesce(F.col("__prev")[value] != F.col(value), F.lit(True))
-    flagged = with_prev.withColumn("__start", flag.cast("long")).drop("__prev")
-    return running_sum(flagged, partition, block, order, "__start", out).drop("__start")
+    partition = list(partition)
+    keys = partition + [block]
+    w = Window.partitionBy(*keys).orderBy(*order)
+    packed = F.struct(F.col(value).alias("v"))
+    staged = df.withColumn("__p", F.lag(packed).over(w))
+    change = F.coalesce(F.col("__p")["v"] != F.col(value), F.lit(True)).cast("long")
+    staged = staged.withColumn("__f", F.when(F.col("__p").isNull(), F.lit(0).cast("long"))
+                               .otherwise(change))
+    staged = staged.withColumn("__in", F.sum("__f").over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    ordering = _order_struct(order)
+    edges = staged.groupBy(*keys).agg(F.min_by(packed, ordering).alias("__first"),
+                                      F.max_by(packed, ordering).alias("__last"),
+                                      F.sum("__f").alias("__inner"))
+    wb = Window.partitionBy(*partition).orderBy(block)
+    starts = F.coalesce(F.lag("__last").over(wb)["v"] != F.col("__first")["v"], F.lit(True))
+    edges = edges.withColumn("__start", starts.cast("long"))
+    edges = edges.withColumn("__offset", F.coalesce(
+        F.sum(F.col("__start") + F.col("__inner")).over(
+            wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0).cast("long")))
+    joined = null_safe_join(staged, edges.select(*keys, "__start", "__offset"), keys, "left")
+    return (joined.withColumn(out, F.col("__offset") + F.col("__start") + F.col("__in"))
+            .drop("__p", "__f", "__in", "__start", "__offset"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from airtrace.operators.align import write_results
 from airtrace.operators.dimension import join_dimension
-from airtrace.operators.histogram import histogram
+from airtrace.operators.histogram import histogram, histogram_sql
 from airtrace.plans.profile import ALL_WLANS, NAMED_COUNTS_SQL, NAMED_RF_SQL, RATIO_COUNTERS, rf_ratios
 from airtrace.plans.warehouse import (CLIENT_STATS_PLACED_SQL, ap_name_join, client_asof,
                                       latest_lookup, radio_name_join)
@@ -344,3 +344,8 @@ FROM ({BUSIEST_APS_SQL}) b
 WHERE (b.site, b.apName) IN (SELECT (site, apName) FROM ({GOOD_APS_SQL}))
 ORDER BY b."rank" LIMIT 1
 """
+
+COLUMN_HISTOGRAMS_SQL = histogram_sql(f"""
+SELECT stat AS measure, value FROM ({FLEET_CLIENT_STATS_SQL})
+UNION ALL SELECT ratio, value FROM ({FLEET_RF_RATIOS_SQL})
+""", policy="fleet")

@@ -296,8 +296,13 @@ def _pages(spark, root):
 
 
 def run_page_unnest(spark: SparkSession, root: str) -> DataFrame:
-    """One row per entity of every readable page."""
-    return unnest(parse_pages(_pages(spark, root))).select(*PAGE_UNNEST_COLUMNS)
+    """One row per entity of every readable page; the number of unreadable
+    pages per site and record type is written to a report table."""
+    parsed = parse_pages(_pages(spark, root))
+    (parsed.where(~F.col("valid")).groupBy("site", "record_type")
+     .agg(F.count(F.lit(1)).alias("invalid_pages"))
+     .write.mode("errorifexists").parquet(scratch_dir(spark, "invalid-pages")))
+    return unnest(parsed).select(*PAGE_UNNEST_COLUMNS)
 
 
 def run_rejected_pages(spark: SparkSession, root: str) -> DataFrame:

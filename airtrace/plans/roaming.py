@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtrace.operators.align import time_range, write_results
-from airtrace.operators.histogram import histogram
+from airtrace.operators.histogram import histogram, histogram_sql
 from airtrace.operators.ordered import (DEFAULT_BLOCK_MS, change_runs, neighbour_values,
                                         row_ordinal, time_block)
 from airtrace.operators.align import align_series
@@ -458,3 +458,15 @@ SELECT s.stay, p.site, p.apName, p."timestamp", p.snr, p.rssi, p.clients, p.pack
 FROM stays s JOIN prof p ON p.site = s.site AND p.apName = s.apName
  AND p."timestamp" > s.start AND (s."end" IS NULL OR p."timestamp" < s."end")
 """
+
+ROAMING_REPORT_SQL = histogram_sql(f"""
+SELECT 'mean_duration_min' AS measure, mean_duration_min AS value FROM ({CLIENT_MOBILITY_SQL})
+UNION ALL SELECT 'mean_gap_min', mean_gap_min FROM ({CLIENT_MOBILITY_SQL})
+UNION ALL SELECT 'sessions', CAST(sessions AS DOUBLE) FROM ({CLIENT_MOBILITY_SQL})
+""", policy="roaming")
+
+ROAM_IMPACT_REPORT_SQL = histogram_sql(f"""
+SELECT 'd_snr' AS measure, d_snr AS value FROM ({ROAM_DELTAS_SQL})
+UNION ALL SELECT 'd_dataRate', d_dataRate FROM ({ROAM_DELTAS_SQL})
+UNION ALL SELECT 'd_retry_rate', d_retry_rate FROM ({ROAM_DELTAS_SQL})
+""", policy="fleet")

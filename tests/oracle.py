@@ -34,7 +34,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return (0, "")
-        return (1, round(v, 6))
+        return (1, v)
     if isinstance(v, dict):
         return (2, tuple(sorted((str(k), _norm(x)) for k, x in v.items())))
     if isinstance(v, (list, tuple)):
@@ -87,6 +87,28 @@ def _duck_value(x):
     return x
 
 
+def _sort_key(row):
+    return tuple(_coarse(x) for x in row)
+
+
+def _coarse(v):
+    tag, val = v
+    if tag == 1:
+        return (tag, float(f"{val:.6g}"))
+    if isinstance(val, tuple):
+        return (tag, tuple(_coarse(x) if isinstance(x, tuple) and len(x) == 2 else x
+                           for x in val))
+    return v
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
 def assert_same(df, sql: str, root: str, ordered: bool = False) -> int:
     """Assert equal rows (as multisets unless ``ordered``); returns the row count."""
     con = duck(root)
@@ -95,8 +117,8 @@ def assert_same(df, sql: str, root: str, ordered: bool = False) -> int:
     got = rows_of_spark(df)
     want = rows_of_sql(con, sql)
     if not ordered:
-        got, want = sorted(got), sorted(want)
+        got, want = sorted(got, key=_sort_key), sorted(want, key=_sort_key)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert _close(g, w), (g, w)
     return len(got)

@@ -30,6 +30,9 @@ CASES = [
     (fleet.run_good_aps, fleet.GOOD_APS_SQL),
     (fleet.run_busiest_aps, fleet.BUSIEST_APS_SQL),
     (fleet.run_pick_ap, fleet.PICK_AP_SQL),
+    (fleet.run_column_histograms, fleet.COLUMN_HISTOGRAMS_SQL),
+    (roaming.run_roaming_report, roaming.ROAMING_REPORT_SQL),
+    (roaming.run_roam_impact_report, roaming.ROAM_IMPACT_REPORT_SQL),
     (roaming.run_association_sessions, roaming.ASSOCIATION_SESSIONS_SQL),
     (roaming.run_session_gaps, roaming.SESSION_GAPS_SQL),
     (roaming.run_client_mobility, roaming.CLIENT_MOBILITY_SQL),
@@ -45,6 +48,7 @@ CASES = [
     (snmp.run_oid_subtree, snmp.OID_SUBTREE_SQL),
     (snmp.run_oid_resolve, snmp.OID_RESOLVE_SQL),
     (snmp.run_trap_source_join, snmp.TRAP_SOURCE_JOIN_SQL),
+    (snmp.run_unknown_senders, snmp.UNKNOWN_SENDERS_SQL),
     (traffic.run_packet_filter, traffic.PACKET_FILTER_SQL),
     (traffic.run_endpoint_attribution, traffic.ENDPOINT_ATTRIBUTION_SQL),
 ]
