@@ -164,12 +164,20 @@ def coverage_histograms(intervals: DataFrame, max_bins: int = 100) -> DataFrame:
                      policy="coverage", max_bins=max_bins)
 
 
-def fleet_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Every fleet result: statistics, histograms, coverage and the chosen AP."""
+def fleet_tables(spark: SparkSession, root: str, reuse: bool = False) -> dict[str, DataFrame]:
+    """Every fleet result: statistics, histograms, coverage and the chosen AP.
+
+    With ``reuse`` the placed client rows and the sample counts, each read by
+    several tables, are materialised once with ``checkpoint()``.
+    """
     inputs = FleetInputs(spark, root)
+    if reuse:
+        inputs.placed = inputs.placed.checkpoint()
     stats = fleet_client_stats(inputs.placed)
     ratios = fleet_rf_ratios(inputs.named_rf)
     counts = sample_counts(sample_sources(inputs))
+    if reuse:
+        counts = counts.checkpoint()
     intervals = sampling_interval(counts)
     good = good_aps(well_sampled(counts))
     shortlist = busiest_aps(inputs.named_counts)
@@ -188,7 +196,7 @@ def fleet_report(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     Returns the stored histograms, fleet and coverage together, with the
     result table each row belongs to.
     """
-    paths = write_results(fleet_tables(spark, root), out_dir)
+    paths = write_results(fleet_tables(spark, root, reuse=True), out_dir)
     fleet = spark.read.parquet(paths["histograms"]).withColumn("table", F.lit("fleet"))
     cover = spark.read.parquet(paths["coverage_histograms"]).withColumn("table", F.lit("coverage"))
     return fleet.unionByName(cover).select("table", "measure", "bin", "lo", "hi", "count")

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from airtrace.functions.time import whole_seconds_ms
 from airtrace.session import scratch_dir
 from airtrace.sources.tables import read_table
 
@@ -178,6 +179,18 @@ def archive_time(record_type: Column, payload: Column, poll_ts: Column) -> Colum
                       poll_ts)
 
 
+def poll_filter(entities: DataFrame, look_back_ms: int, status: str | None = None) -> DataFrame:
+    """Records a poll with a look-back asks for: event time newer than the poll
+    time minus the look-back, cut to whole seconds; types without an event
+    time pass. With ``status``, only records in that status are kept."""
+    et = event_time(F.col("record_type"), F.col("payload"))
+    since = whole_seconds_ms(F.col("poll_ts") - F.lit(look_back_ms))
+    kept = entities.where(et.isNull() | (et > since))
+    if status is not None:
+        kept = kept.where(F.get_json_object("payload", "$.status") == status)
+    return kept
+
+
 def strip_meta(payload: Column) -> Column:
     """Payload JSON without its ``@`` fields; nested values stay JSON."""
     m = F.from_json(payload, "map<string,variant>")
@@ -197,7 +210,7 @@ def emitted_records(entities: DataFrame, window_ms: int = TTL_MS) -> DataFrame:
     out = first.join(decisions.select(*keys), keys, "left_semi")
     ts = archive_time(F.col("record_type"), F.col("payload"), F.col("poll_ts"))
     return out.select("site", "record_type", "poll_ts", "record_id", ts.alias("ts"),
-                      (F.floor(F.col("poll_ts") / 1000) * 1000).cast("long").alias("local_ts"),
+                      whole_seconds_ms(F.col("poll_ts")).alias("local_ts"),
                       strip_meta(F.col("payload")).alias("payload"))
 
 

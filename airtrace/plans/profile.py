@@ -7,9 +7,10 @@ busy AP or timestamp never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtrace.functions.measures import clamp_negative, guarded_ratio
 from airtrace.operators.align import align_series, time_range, write_results
 from airtrace.plans.warehouse import (CLIENT_STATS_PLACED_SQL, LATEST_LOOKUP_SQL, ap_name_join, client_asof, latest_lookup, radio_name_join)
 from airtrace.session import scratch_dir
@@ -26,17 +27,6 @@ KEYS = ("site", "apName", "timestamp")
 ALL_WLANS = "All"
 
 
-def guarded_ratio(num: Column, den: Column) -> Column:
-    """``num / max(den, 1)``, NULL when either side is NULL."""
-    return F.when(num.isNull() | den.isNull(), F.lit(None).cast("double")).otherwise(
-        num.cast("double") / F.greatest(den, F.lit(1)).cast("double"))
-
-
-def clamp_negative(total: Column) -> Column:
-    """A negative total becomes 0; NULL stays NULL."""
-    return F.when(total < 0, F.lit(0).cast("long")).otherwise(total)
-
-
 def ap_client_counts(named_counts: DataFrame) -> DataFrame:
     """Per AP and timestamp: clients and authenticated clients over all-WLAN rows."""
     rows = named_counts.where((F.col("record_type") == "ClientCounts")
@@ -91,8 +81,13 @@ def ap_client_rows(placed: DataFrame) -> DataFrame:
 
 
 def profile_tables(spark: SparkSession, root: str, first: int | None = None,
-                   last: int | None = None) -> dict[str, DataFrame]:
-    """The six profile tables for every AP over ``first < ts < last``."""
+                   last: int | None = None, reuse: bool = False) -> dict[str, DataFrame]:
+    """The six profile tables for every AP over ``first < ts < last``.
+
+    With ``reuse`` the placed client rows, which two tables read, are
+    materialised once with ``checkpoint()`` in the shared checkpoint folder
+    instead of repeating the as-of join for each table written.
+    """
     ap_records = read_table(spark, root, "ap_records")
     lookup = latest_lookup(ap_records)
     counts = time_range(read_table(spark, root, "client_counts"), "ts", first, last)
@@ -102,6 +97,8 @@ def profile_tables(spark: SparkSession, root: str, first: int | None = None,
     named_counts = ap_name_join(counts, lookup)
     named_rf = radio_name_join(rf, lookup)
     placed = client_asof(stats, details)
+    if reuse:
+        placed = placed.checkpoint()
     client_stats = ap_client_stats(placed)
     ratios = rf_ratios(named_rf)
     load = ap_rf_stats(named_rf)
@@ -119,7 +116,7 @@ PROFILE_COLUMNS = (*KEYS, "snr", "rssi", "clients", *CLIENT_SUMS,
 def ap_profile(spark: SparkSession, root: str, out_dir: str, first: int | None = None,
                last: int | None = None) -> DataFrame:
     """Write the six profile tables under ``out_dir``; return the stored all-stats table."""
-    paths = write_results(profile_tables(spark, root, first, last), out_dir)
+    paths = write_results(profile_tables(spark, root, first, last, reuse=True), out_dir)
     return spark.read.parquet(paths["all_stats"]).select(*PROFILE_COLUMNS)
 
 

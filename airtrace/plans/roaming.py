@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airtrace.functions import measures
 from airtrace.operators.align import time_range, write_results
 from airtrace.operators.histogram import histogram, histogram_sql
 from airtrace.operators.ordered import (DEFAULT_BLOCK_MS, change_runs, neighbour_values,
@@ -156,7 +157,7 @@ def ap_runs(placed: DataFrame, block_ms: int = DEFAULT_BLOCK_MS) -> DataFrame:
 
 def retry_rate():
     """``dataRetries / packetsSent`` per row; NULL on a zero or missing divisor."""
-    return F.try_divide(F.col("dataRetries").cast("double"), F.col("packetsSent").cast("double"))
+    return measures.retry_rate(F.col("dataRetries"), F.col("packetsSent"))
 
 
 def run_means(runs: DataFrame) -> DataFrame:

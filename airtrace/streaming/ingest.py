@@ -27,6 +27,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from airtrace.plans.ingest import (TTL_MS, archive_time, page_verdicts, parse_pages,
                                    rejected_pages, strip_meta, unnest)
+from airtrace.functions.time import whole_seconds_ms
 from airtrace.session import scratch_dir
 
 PAGES_SCHEMA = ("site string, record_type string, poll_ts long, prev_poll_ts long, "
@@ -45,7 +46,7 @@ def stamped_entities(pages: DataFrame) -> DataFrame:
     ts = archive_time(F.col("record_type"), F.col("payload"), F.col("poll_ts"))
     return kept.where(F.col("record_id").isNotNull()).select(
         "site", "record_type", "poll_ts", "prev_poll_ts", "page_no", "pos", "record_id",
-        ts.alias("ts"), (F.floor(F.col("poll_ts") / 1000) * 1000).cast("long").alias("local_ts"),
+        ts.alias("ts"), whole_seconds_ms(F.col("poll_ts")).alias("local_ts"),
         strip_meta(F.col("payload")).alias("payload"))
 
 
