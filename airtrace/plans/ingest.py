@@ -129,12 +129,8 @@ def kept_entities(pages: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- time to live
 
-_SIGHTING = T.StructType([T.StructField("poll_ts", T.LongType()),
-                          T.StructField("prev_poll_ts", T.LongType())])
-_DECISION = T.StructType([T.StructField("poll_ts", T.LongType()),
-                          T.StructField("emitted", T.BooleanType())])
 _STATE = T.StructType([T.StructField("last", T.LongType()),
-                       T.StructField("out", T.ArrayType(_DECISION))])
+                       T.StructField("emits", T.ArrayType(T.LongType()))])
 
 
 def ttl_decisions(sightings: DataFrame, window_ms: int = TTL_MS) -> DataFrame:
@@ -143,7 +139,8 @@ def ttl_decisions(sightings: DataFrame, window_ms: int = TTL_MS) -> DataFrame:
     The first sighting is emitted; a later one at poll ``p`` is emitted when
     the last emission ``e`` satisfies ``e < prev_poll_ts(p) - window``. A
     NULL previous poll never expires, and suppressed sightings do not renew
-    the time. Sightings of one id are folded in poll order.
+    the time. Sightings of one id are folded in poll order; the fold keeps
+    only the emission times, and each sighting is then marked by lookup.
     """
     keys = ["site", "record_type", "record_id"]
     per_poll = (sightings.where(F.col("record_id").isNotNull())
@@ -151,18 +148,19 @@ def ttl_decisions(sightings: DataFrame, window_ms: int = TTL_MS) -> DataFrame:
     grouped = per_poll.groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.struct("poll_ts", "prev_poll_ts"))).alias("__s"))
     init = F.struct(F.lit(None).cast("long").alias("last"),
-                    F.array().cast(T.ArrayType(_DECISION)).alias("out")).cast(_STATE)
+                    F.array().cast("array<long>").alias("emits")).cast(_STATE)
 
     def step(acc, x):
         emit = acc["last"].isNull() | (x["prev_poll_ts"].isNotNull()
                                        & (acc["last"] < x["prev_poll_ts"] - F.lit(window_ms)))
-        return F.struct(F.when(emit, x["poll_ts"]).otherwise(acc["last"]).alias("last"),
-                        F.concat(acc["out"], F.array(F.struct(x["poll_ts"].alias("poll_ts"),
-                                                              emit.alias("emitted")))).alias("out")
-                        ).cast(_STATE)
-
-    folded = grouped.select(*keys, F.aggregate("__s", init, step)["out"].alias("__out"))
-    return folded.select(*keys, F.inline("__out"))
+        return F.when(emit, F.struct(x["poll_ts"].alias("last"),
+                                     F.concat(acc["emits"], F.array(x["poll_ts"])).alias("emits"))
+                      ).otherwise(acc).cast(_STATE)
+
+    folded = grouped.select(*keys, "__s", F.aggregate("__s", init, step)["emits"].alias("__e"))
+    marked = F.transform("__s", lambda x: F.struct(
+        x["poll_ts"].alias("poll_ts"), F.array_contains("__e", x["poll_ts"]).alias("emitted")))
+    return folded.select(*keys, F.inline(marked))
 
 
 def event_time(record_type: Column, payload: Column) -> Column:

@@ -330,3 +330,24 @@ def test_trap_events(spark):
     assert len(ev) == 1
     e = ev[0]
     assert (e.ts, e.event_type, e.fields) == (4, "linkDown", {"sysUpTime.0": "100"})
+
+
+def test_ttl_matches_sequential_rule_on_landed_pages(spark):
+    from oracle import data_root
+    from airtrace.sources.tables import read_table
+    ents = ingest.unnest(ingest.parse_pages(read_table(spark, data_root("sf0.001"), "api_pages")))
+    got = {(r.site, r.record_type, r.record_id, r.poll_ts): r.emitted
+           for r in ingest.ttl_decisions(ents).collect()}
+    sightings = {}
+    for r in ents.where(F.col("record_id").isNotNull()).collect():
+        sightings.setdefault((r.site, r.record_type, r.record_id), {})[r.poll_ts] = r.prev_poll_ts
+    want = {}
+    for key, polls in sightings.items():
+        last = None
+        for poll in sorted(polls):
+            prev = polls[poll]
+            emit = last is None or (prev is not None and last < prev - ingest.TTL_MS)
+            if emit:
+                last = poll
+            want[(*key, poll)] = emit
+    assert got == want
