@@ -69,8 +69,9 @@ def write_archive(records: DataFrame, out_dir: str,
 
 
 def read_archive(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an archive written by :func:`write_archive` with a declared schema."""
-    return spark.read.schema(schema).json(path)
+    """Read an archive written by :func:`write_archive` with a declared schema,
+    columns in the schema's order (the site and type come from the folders)."""
+    return spark.read.schema(schema).json(path).select(*schema.fieldNames())
 
 
 def read_landed_archive(spark: SparkSession, folder: str) -> DataFrame:
