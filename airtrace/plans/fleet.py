@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtrace.operators.align import write_results
-from airtrace.operators.dimension import join_dimension
 from airtrace.operators.histogram import histogram, histogram_sql
 from airtrace.plans.profile import ALL_WLANS, NAMED_COUNTS_SQL, NAMED_RF_SQL, RATIO_COUNTERS, rf_ratios
 from airtrace.plans.warehouse import (CLIENT_STATS_PLACED_SQL, ap_name_join, client_asof,
@@ -92,17 +91,22 @@ def sample_sources(inputs: FleetInputs) -> DataFrame:
 
 def sample_counts(rows: DataFrame) -> DataFrame:
     """Per (source, site, apName, slotId): distinct sample times ``n``, and the
-    time span of the whole source and site (NULL-AP rows included)."""
-    per_key = (rows.where(F.col("apName").isNotNull())
-               .groupBy("source", "site", "apName", "slotId")
-               .agg(F.count_distinct("ts").alias("n")))
-    spans = rows.groupBy("source", "site").agg((F.max("ts") - F.min("ts")).alias("span_ms"))
-    return join_dimension(per_key, spans, ["source", "site"], "inner")
+    time span of the whole source and site (NULL-AP rows included).
+
+    The span comes from a window over the per-key minima and maxima, one row
+    per key, so no second pass over the rows and no join is needed.
+    """
+    per_key = rows.groupBy("source", "site", "apName", "slotId").agg(
+        F.count_distinct("ts").alias("n"), F.min("ts").alias("__lo"), F.max("ts").alias("__hi"))
+    w = Window.partitionBy("source", "site")
+    spans = per_key.withColumn("span_ms", F.max("__hi").over(w) - F.min("__lo").over(w))
+    return spans.where(F.col("apName").isNotNull()).select(
+        "source", "site", "apName", "slotId", "n", "span_ms")
 
 
 def _with_quantile(counts: DataFrame, q: float) -> DataFrame:
-    cuts = counts.groupBy("source", "site").agg(F.percentile("n", q).alias("__q"))
-    return join_dimension(counts, cuts, ["source", "site"], "inner")
+    """Add the exact ``q`` quantile of ``n`` over each source and site's keys."""
+    return counts.withColumn("__q", F.percentile("n", q).over(Window.partitionBy("source", "site")))
 
 
 def sampling_interval(counts: DataFrame, q: float = INTERVAL_QUANTILE) -> DataFrame:
@@ -154,14 +158,15 @@ def column_histograms(client_stats: DataFrame, ratios: DataFrame, max_bins: int
     """Fleet histograms across APs of every per-AP statistic and RF ratio."""
     values = client_stats.select(F.col("stat").alias("measure"), "value").unionByName(
         ratios.select(F.col("ratio").alias("measure"), "value"))
-    return histogram(values, policy="fleet", max_bins=max_bins)
+    measures = [f"{f}_{c}" for f, c in CLIENT_STAT_PAIRS] + [f"norm_{c}" for c in RATIO_COUNTERS]
+    return histogram(values, policy="fleet", max_bins=max_bins, measures=measures)
 
 
 def coverage_histograms(intervals: DataFrame, max_bins: int = 100) -> DataFrame:
     """Per source, a histogram of the estimated sampling intervals."""
     return histogram(intervals.select(F.col("source").alias("measure"),
                                       F.col("interval_min").alias("value")),
-                     policy="coverage", max_bins=max_bins)
+                     policy="coverage", max_bins=max_bins, measures=SOURCES)
 
 
 def fleet_tables(spark: SparkSession, root: str, reuse: bool = False) -> dict[str, DataFrame]:

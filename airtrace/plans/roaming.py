@@ -88,7 +88,7 @@ def mobility_histograms(mobility: DataFrame, max_bins: int = 100) -> DataFrame:
     measures = ["mean_duration_min", "mean_gap_min", "sessions"]
     values = mobility.select(*CLIENT, *[F.col(m).cast("double") for m in measures]).unpivot(
         list(CLIENT), measures, "measure", "value")
-    return histogram(values, policy="roaming", max_bins=max_bins)
+    return histogram(values, policy="roaming", max_bins=max_bins, measures=measures)
 
 
 def roaming_report(spark: SparkSession, root: str, out_dir: str,
@@ -179,9 +179,9 @@ def roam_deltas(means: DataFrame) -> DataFrame:
 
 def roam_impact_histograms(deltas: DataFrame, max_bins: int = 100) -> DataFrame:
     """Histograms across roams of the change in SNR, data rate and retry rate."""
-    values = deltas.unpivot(list(CLIENT) + ["run"], ["d_snr", "d_dataRate", "d_retry_rate"],
-                            "measure", "value")
-    return histogram(values, policy="fleet", max_bins=max_bins)
+    measures = ["d_snr", "d_dataRate", "d_retry_rate"]
+    values = deltas.unpivot(list(CLIENT) + ["run"], measures, "measure", "value")
+    return histogram(values, policy="fleet", max_bins=max_bins, measures=measures)
 
 
 # ---------------------------------------------------------------- stay profiles
