@@ -1,4 +1,12 @@
-"""Joins of fact rows to small dimensions, broadcast only behind a size check."""
+"""Joins of fact rows to small dimensions, broadcast only behind a size check.
+
+A dimension here is usually an aggregate over a large table (the last AP
+name per MAC, the resolved OIDs, the latest agent per IP). Counting it and
+then joining it would compute it twice, so it is written once to the shared
+checkpoint folder: the Parquet footers then give an exact row count without
+another pass, the join reads the written copy, and the lineage behind it is
+cut, so a lost executor does not recompute the aggregate.
+"""
 
 from __future__ import annotations
 
@@ -7,18 +15,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtrace.session import scratch_dir
+
 # Dimensions at or below this many rows are broadcast; larger ones take a
 # shuffle join, which adaptive execution may still turn into a broadcast.
 MAX_BROADCAST_ROWS = 2_000_000
 
 
+def materialise(df: DataFrame, label: str = "table") -> DataFrame:
+    """Write ``df`` once under the shared checkpoint folder and read it back.
+
+    The read-back keeps the schema (also when there are no rows) and is a
+    plain Parquet scan, so later jobs prune its columns and push filters.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def sized_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(dim)`` if it has at most ``max_rows`` rows, else ``dim`` unchanged.
+    """The dimension, written once, with a broadcast hint if it has at most ``max_rows`` rows.
 
-    The count is a cheap aggregate over a dimension that is already reduced
-    to one row per key; it proves the bound instead of trusting an estimate.
+    The row count comes from the written files, so it proves the bound
+    instead of trusting an estimate; above it the caller's join shuffles.
     """
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
+    written = materialise(dim, "dimension")
+    return F.broadcast(written) if written.count() <= max_rows else written
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "left",

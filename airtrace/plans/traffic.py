@@ -80,8 +80,12 @@ def byte_series(attributed: DataFrame, slot_seconds: int = 1) -> DataFrame:
 
 
 def write_series(series: DataFrame, out_dir: str) -> str:
-    """Headerless ``slot,bytes`` lines, one folder per endpoint, in slot order."""
-    (series.repartition("ip", "port").sortWithinPartitions("ip", "port", "slot")
+    """Headerless ``slot,bytes`` lines, one folder per endpoint, in slot order.
+
+    Range partitioning on (ip, port, slot) gives a busy endpoint's long series
+    to several tasks, each writing one consecutive stretch of slots.
+    """
+    (series.repartitionByRange("ip", "port", "slot").sortWithinPartitions("ip", "port", "slot")
      .write.mode("errorifexists").partitionBy("ip", "port").option("header", "false")
      .csv(out_dir))
     return out_dir

@@ -176,13 +176,16 @@ def load_warehouse(spark: SparkSession, root: str, out_dir: str,
     """Write the nine tables as date-partitioned Parquet under ``out_dir``.
 
     Every row is written (there is no batching that could hold rows back).
+    The rebalance hint clusters rows by date before the write, so each task
+    writes few dates; adaptive execution splits a heavy day over several
+    tasks and merges light ones, which keeps files near the advisory size.
     Each table is then registered as a temporary view named by its record
     type, so it can be queried with ``spark.sql``. Returns name -> path.
     """
     paths = {}
     for name, table in warehouse_tables(spark, root, block_ms).items():
         path = f"{out_dir.rstrip('/')}/{name}"
-        table.write.mode("errorifexists").partitionBy("date").parquet(path)
+        table.hint("rebalance", "date").write.mode("errorifexists").partitionBy("date").parquet(path)
         spark.read.parquet(path).createOrReplaceTempView(name)
         paths[name] = path
     return paths

@@ -60,9 +60,12 @@ def write_archive(records: DataFrame, out_dir: str,
     """Append records as JSON Lines, one folder per site and record type.
 
     A new file starts past ``max_records`` rows. Records must carry ``seq``,
-    which restores read order when the archive is read back.
+    which restores read order when the archive is read back. Rows are range
+    partitioned on (site, record type, seq), so one busy site and type is
+    written by many tasks, each a contiguous stretch of the read order.
     """
-    (records.repartition("site", "record_type").sortWithinPartitions("site", "record_type", "seq")
+    (records.repartitionByRange("site", "record_type", "seq")
+     .sortWithinPartitions("site", "record_type", "seq")
      .write.mode("append").option("maxRecordsPerFile", max_records)
      .partitionBy("site", "record_type").json(out_dir))
     return out_dir
