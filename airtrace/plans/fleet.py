@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtrace.operators.align import write_results
+from airtrace.operators.dimension import join_dimension
 from airtrace.operators.histogram import histogram, histogram_sql
 from airtrace.plans.profile import ALL_WLANS, NAMED_COUNTS_SQL, NAMED_RF_SQL, RATIO_COUNTERS, rf_ratios
 from airtrace.plans.warehouse import (CLIENT_STATS_PLACED_SQL, ap_name_join, client_asof,
@@ -93,20 +94,27 @@ def sample_counts(rows: DataFrame) -> DataFrame:
     """Per (source, site, apName, slotId): distinct sample times ``n``, and the
     time span of the whole source and site (NULL-AP rows included).
 
-    The span comes from a window over the per-key minima and maxima, one row
-    per key, so no second pass over the rows and no join is needed.
+    The span is an aggregate of the per-key minima and maxima with one row
+    per source and site, joined back as a small dimension; no task ever
+    holds all keys of a source.
     """
     per_key = rows.groupBy("source", "site", "apName", "slotId").agg(
         F.count_distinct("ts").alias("n"), F.min("ts").alias("__lo"), F.max("ts").alias("__hi"))
-    w = Window.partitionBy("source", "site")
-    spans = per_key.withColumn("span_ms", F.max("__hi").over(w) - F.min("__lo").over(w))
-    return spans.where(F.col("apName").isNotNull()).select(
+    spans = per_key.groupBy("source", "site").agg(
+        (F.max("__hi") - F.min("__lo")).alias("span_ms"))
+    kept = per_key.where(F.col("apName").isNotNull())
+    return join_dimension(kept, spans, ["source", "site"], "inner").select(
         "source", "site", "apName", "slotId", "n", "span_ms")
 
 
 def _with_quantile(counts: DataFrame, q: float) -> DataFrame:
-    """Add the exact ``q`` quantile of ``n`` over each source and site's keys."""
-    return counts.withColumn("__q", F.percentile("n", q).over(Window.partitionBy("source", "site")))
+    """Add the exact ``q`` quantile of ``n`` over each source and site's keys.
+
+    ``percentile`` combines map-side: its state is a map from value to
+    frequency, so the merge grows with the distinct counts, not the keys.
+    """
+    quantiles = counts.groupBy("source", "site").agg(F.percentile("n", q).alias("__q"))
+    return join_dimension(counts, quantiles, ["source", "site"], "inner")
 
 
 def sampling_interval(counts: DataFrame, q: float = INTERVAL_QUANTILE) -> DataFrame:
