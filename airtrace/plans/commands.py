@@ -173,8 +173,8 @@ def summary_index() -> Column:
 
 # ---------------------------------------------------------------- detail blocks
 
-_FRAME = "struct<base:int,title:string,path:array<string>,last:bigint>"
-_ITEM = "struct<ln:bigint,kv:bigint,path:array<string>,name:string,value:string>"
+_FRAME = "struct<base:int,title:string,path:array<string>,occ:array<bigint>,last:bigint>"
+_ITEM = "struct<ln:bigint,kv:bigint,path:array<string>,occ:array<bigint>,name:string,value:string>"
 
 
 def detail_items(lines: DataFrame) -> DataFrame:
@@ -187,7 +187,8 @@ def detail_items(lines: DataFrame) -> DataFrame:
     The echoed command (first line) is skipped. A deeper indentation opens a
     block under the last title of the enclosing level (or merges into it if
     there is none); a shallower one closes blocks. A line starting with a dot
-    extends the previous value of its block. A repeated name keeps the last.
+    extends the previous value of its block. A repeated name keeps the last,
+    and a repeated block title replaces the whole earlier block.
     """
     body = lines.where(F.col("ln") > 0).select(
         "capture_id", F.col("ln").cast("long").alias("ln"),
@@ -201,6 +202,7 @@ def detail_items(lines: DataFrame) -> DataFrame:
       named_struct(
         'stack', array(named_struct('base', coalesce(ls[0].ind, 0), 'title', CAST(NULL AS STRING),
                                     'path', CAST(array() AS ARRAY<STRING>),
+                                    'occ', CAST(array() AS ARRAY<BIGINT>),
                                     'last', CAST(NULL AS BIGINT))),
         'out', CAST(array() AS ARRAY<{_ITEM}>)),
       (acc, l) -> CASE
@@ -209,7 +211,8 @@ def detail_items(lines: DataFrame) -> DataFrame:
           'out', CASE WHEN element_at(acc.stack, -1).last IS NULL THEN acc.out
                       ELSE concat(acc.out, array(named_struct(
                         'ln', l.ln, 'kv', element_at(acc.stack, -1).last,
-                        'path', element_at(acc.stack, -1).path, 'name', CAST(NULL AS STRING),
+                        'path', element_at(acc.stack, -1).path,
+                        'occ', element_at(acc.stack, -1).occ, 'name', CAST(NULL AS STRING),
                         'value', ltrim(substr(l.text, length(l.text) - locate('....', reverse(l.text)) + 2)))))
                  END)
         ELSE (
@@ -223,6 +226,9 @@ def detail_items(lines: DataFrame) -> DataFrame:
                                            THEN element_at(a2.stack, -1).path
                                            ELSE concat(element_at(a2.stack, -1).path,
                                                        array(element_at(a2.stack, -1).title)) END,
+                              'occ', CASE WHEN element_at(a2.stack, -1).title IS NULL
+                                          THEN element_at(a2.stack, -1).occ
+                                          ELSE concat(element_at(a2.stack, -1).occ, array(l.ln)) END,
                               'last', CAST(NULL AS BIGINT))))
                             ELSE a2.stack END,
               'out', a2.out),
@@ -230,14 +236,17 @@ def detail_items(lines: DataFrame) -> DataFrame:
               WHEN locate('....', l.text) = 0 THEN named_struct(
                 'stack', concat(slice(a3.stack, 1, size(a3.stack) - 1), array(named_struct(
                   'base', element_at(a3.stack, -1).base, 'title', l.text,
-                  'path', element_at(a3.stack, -1).path, 'last', element_at(a3.stack, -1).last))),
+                  'path', element_at(a3.stack, -1).path, 'occ', element_at(a3.stack, -1).occ,
+                  'last', element_at(a3.stack, -1).last))),
                 'out', a3.out)
               ELSE named_struct(
                 'stack', concat(slice(a3.stack, 1, size(a3.stack) - 1), array(named_struct(
                   'base', element_at(a3.stack, -1).base, 'title', element_at(a3.stack, -1).title,
-                  'path', element_at(a3.stack, -1).path, 'last', l.ln))),
+                  'path', element_at(a3.stack, -1).path, 'occ', element_at(a3.stack, -1).occ,
+                  'last', l.ln))),
                 'out', concat(a3.out, array(named_struct(
                   'ln', l.ln, 'kv', l.ln, 'path', element_at(a3.stack, -1).path,
+                  'occ', element_at(a3.stack, -1).occ,
                   'name', substr(l.text, 1, locate('....', l.text) - 1),
                   'value', trim(substr(l.text, length(l.text) - locate('....', reverse(l.text)) + 2))))))
             END)
@@ -245,8 +254,9 @@ def detail_items(lines: DataFrame) -> DataFrame:
       END,
       acc -> acc.out)
     """
-    items = per_capture.select("capture_id", F.explode(F.expr(fold)).alias("it")).select(
-        "capture_id", "it.*")
+    items = _replaced_blocks_dropped(
+        per_capture.select("capture_id", F.explode(F.expr(fold)).alias("it")).select(
+            "capture_id", "it.*"))
     # Continuations join their value in line order.
     joined = items.groupBy("capture_id", "kv").agg(
         F.min_by("path", "ln").alias("path"), F.min_by("name", "ln").alias("name"),
@@ -257,6 +267,41 @@ def detail_items(lines: DataFrame) -> DataFrame:
     return last
 
 
+def _replaced_blocks_dropped(items: DataFrame) -> DataFrame:
+    """Drop values that a later write of the same key replaced.
+
+    Every value line writes its name into the block that holds it, and every
+    titled block writes its title into its parent block; ``occ`` lists the
+    first lines of a value's enclosing titled blocks (0 stands for the top).
+    Per (capture, block, key) the last write wins, so a repeated title
+    replaces the whole earlier block and a value survives only if its own
+    write and all its enclosing blocks' writes win.
+    """
+    parent = F.when(F.col("j") == 0, F.lit(0).cast("long")) \
+        .otherwise(F.element_at("occ", F.col("j")))
+    block_writes = (items.select("capture_id", "path", "occ",
+                                 F.posexplode("occ").alias("j", "line"))
+                    .select("capture_id", parent.alias("block"),
+                            F.element_at("path", F.col("j") + 1).alias("key"), "line",
+                            F.lit(True).alias("is_block"))
+                    .distinct())
+    value_writes = items.where(F.col("name").isNotNull()).select(
+        "capture_id", F.coalesce(F.try_element_at("occ", F.lit(-1)), F.lit(0).cast("long")).alias("block"),
+        F.col("name").alias("key"), F.col("kv").alias("line"), F.lit(False).alias("is_block"))
+    writes = block_writes.unionByName(value_writes)
+    winners = writes.groupBy("capture_id", "block", "key").agg(F.max("line").alias("win"))
+    lost = (writes.join(winners, ["capture_id", "block", "key"])
+            .where(F.col("line") < F.col("win")).select("capture_id", "line", "is_block")
+            .distinct())
+    marks = items.select("capture_id", "kv", F.explode(F.concat(
+        F.transform("occ", lambda o: F.struct(o.alias("line"), F.lit(True).alias("is_block"))),
+        F.array(F.struct(F.col("kv").alias("line"), F.lit(False).alias("is_block"))))).alias("m"))
+    marks = marks.select("capture_id", "kv", "m.line", "m.is_block")
+    dropped = marks.join(lost, ["capture_id", "line", "is_block"], "left_semi") \
+        .select("capture_id", "kv")
+    return items.join(dropped.distinct(), ["capture_id", "kv"], "left_anti")
+
+
 def details_map(items: DataFrame) -> DataFrame:
     """One map per capture: ``path/name`` -> value (path levels joined by ``/``)."""
     key = F.when(F.size("path") == 0, F.col("name")) \

@@ -351,3 +351,18 @@ def test_ttl_matches_sequential_rule_on_landed_pages(spark):
                 last = poll
             want[(*key, poll)] = emit
     assert got == want
+
+
+def test_detail_blocks_repeated_titles(spark):
+    out = ("show client detail 02:00:00:00:01:02\nState............ Probing\n"
+           "Counters\n  Retries........ 3\n  Drops........ 1\n"
+           "State............ Associated\n"
+           "Counters\n  Retries........ 5\n"
+           "Radio\n  Slot........ 0\n  Slot........ 1\n  Power........ 7\n")
+    caps = _captures(spark, [("show client detail 02:00:00:00:01:02", out, None)])
+    got = {(tuple(r.path), r.name): r.value
+           for r in commands.detail_items(commands.capture_lines(caps)).collect()}
+    # The second Counters block replaces the first whole (Drops goes with it);
+    # a name repeated inside one block keeps its later value only.
+    assert got == {((), "State"): "Associated", (("Counters",), "Retries"): "5",
+                   (("Radio",), "Slot"): "1", (("Radio",), "Power"): "7"}
