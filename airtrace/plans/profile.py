@@ -64,6 +64,16 @@ def ap_client_stats(placed: DataFrame) -> DataFrame:
         *[F.sum(c).alias(c) for c in CLIENT_SUMS])
 
 
+def ap_traffic_series(named_counts: DataFrame) -> DataFrame:
+    """Per AP and timestamp: received, sent and throughput summed over the
+    all-WLAN traffic rows of the AP (the traffic part of an AP profile)."""
+    rows = named_counts.where((F.col("record_type") == "ClientTraffics")
+                              & (F.col("wlan") == ALL_WLANS) & F.col("apName").isNotNull())
+    return rows.groupBy("site", "apName", F.col("ts").alias("timestamp")).agg(
+        F.sum("received").alias("received"), F.sum("sent").alias("sent"),
+        F.sum("throughput").alias("throughput"))
+
+
 def ap_traffic_rows(named_counts: DataFrame) -> DataFrame:
     """Raw all-WLAN traffic rows of every AP, every traffic column kept."""
     return named_counts.where((F.col("record_type") == "ClientTraffics")
@@ -127,6 +137,13 @@ def _named_rf(spark, root):
                            latest_lookup(read_table(spark, root, "ap_records")))
 
 
+def run_ap_traffic_series(spark: SparkSession, root: str) -> DataFrame:
+    """All-WLAN traffic totals per AP and timestamp."""
+    named = ap_name_join(read_table(spark, root, "client_counts"),
+                         latest_lookup(read_table(spark, root, "ap_records")))
+    return ap_traffic_series(named)
+
+
 def run_ap_client_counts(spark: SparkSession, root: str) -> DataFrame:
     """Clients and authenticated clients per AP and timestamp."""
     named = ap_name_join(read_table(spark, root, "client_counts"),
@@ -179,6 +196,14 @@ WHERE record_type = 'ClientCounts' AND wlan = 'All' AND apName IS NOT NULL
 GROUP BY site, apName, ts
 """
 
+AP_TRAFFIC_SERIES_SQL = f"""
+SELECT site, apName, ts AS "timestamp", sum(received) AS received, sum(sent) AS sent,
+       sum(throughput) AS throughput
+FROM ({NAMED_COUNTS_SQL})
+WHERE record_type = 'ClientTraffics' AND wlan = 'All' AND apName IS NOT NULL
+GROUP BY site, apName, ts
+"""
+
 RF_RATIOS_SQL = f"""
 SELECT site, apName, ts AS "timestamp",
 {", ".join(f'''  CASE WHEN sum({c}) IS NULL OR sum(txFrameCount) IS NULL THEN NULL

@@ -19,7 +19,8 @@ from airtrace.operators.histogram import histogram, histogram_sql
 from airtrace.operators.ordered import (DEFAULT_BLOCK_MS, change_runs, neighbour_values,
                                         row_ordinal, time_block)
 from airtrace.operators.align import align_series
-from airtrace.plans.profile import (ALL_WLANS, KEYS, ap_client_stats, ap_rf_stats, rf_ratios)
+from airtrace.plans.profile import (KEYS, ap_client_stats, ap_rf_stats, ap_traffic_series,
+                                    rf_ratios)
 from airtrace.plans.warehouse import (CLIENT_STATS_PLACED_SQL, READ_RANK_SQL, ap_name_join,
                                       associations, client_asof, latest_lookup, radio_name_join)
 from airtrace.session import scratch_dir
@@ -225,15 +226,6 @@ def ap_indicator(placed: DataFrame) -> DataFrame:
     return per_ts.join(heights, list(CLIENT)).select(*CLIENT, "timestamp", "apName", "indicator")
 
 
-def ap_traffic_series(named_counts: DataFrame) -> DataFrame:
-    """Per AP and timestamp: all-WLAN traffic totals."""
-    rows = named_counts.where((F.col("record_type") == "ClientTraffics")
-                              & (F.col("wlan") == ALL_WLANS) & F.col("apName").isNotNull())
-    return rows.groupBy("site", "apName", F.col("ts").alias("timestamp")).agg(
-        F.sum("received").alias("received"), F.sum("sent").alias("sent"),
-        F.sum("throughput").alias("throughput"))
-
-
 def client_journey(spark: SparkSession, root: str, rank: int = 1,
                    block_ms: int = DEFAULT_BLOCK_MS) -> DataFrame:
     """Follow the ``rank``-th top roamer from AP to AP.

@@ -366,3 +366,26 @@ def test_detail_blocks_repeated_titles(spark):
     # a name repeated inside one block keeps its later value only.
     assert got == {((), "State"): "Associated", (("Counters",), "Retries"): "5",
                    (("Radio",), "Slot"): "1", (("Radio",), "Power"): "7"}
+
+
+def test_dimension_join_same_rows_either_side_of_the_limit(spark):
+    from airtrace.operators.dimension import join_dimension
+    facts = rows(spark, "site string, mac string, v long",
+                 [("s1", "aa", 1), ("s1", "bb", 2), ("s2", "aa", 3), ("s1", None, 4)])
+    names = rows(spark, "site string, mac string, apName string",
+                 [("s1", "aa", "ap-1"), ("s2", "aa", "ap-2"), ("s2", "cc", "ap-3")])
+    small = join_dimension(facts, names, ["site", "mac"], "left")
+    big = join_dimension(facts, names, ["site", "mac"], "left", max_rows=0)
+    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
+    want = {(1, "ap-1"), (2, None), (3, "ap-2"), (4, None)}
+    assert {(r.v, r.apName) for r in small.collect()} == want
+    assert {(r.v, r.apName) for r in big.collect()} == want
+
+
+def test_empty_dimension_keeps_its_schema(spark):
+    from airtrace.operators.dimension import materialise
+    empty = rows(spark, "ip string, port int, seen map<string,long>", [])
+    back = materialise(empty)
+    assert back.count() == 0
+    assert [(f.name, f.dataType.simpleString()) for f in back.schema.fields] == \
+        [("ip", "string"), ("port", "int"), ("seen", "map<string,bigint>")]

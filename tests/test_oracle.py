@@ -21,6 +21,7 @@ CASES = [
     (profile.run_rf_ratios, profile.RF_RATIOS_SQL),
     (profile.run_ap_rf_stats, profile.AP_RF_STATS_SQL),
     (profile.run_ap_client_stats, profile.AP_CLIENT_STATS_SQL),
+    (profile.run_ap_traffic_series, profile.AP_TRAFFIC_SERIES_SQL),
     (profile.run_ap_profile, profile.AP_PROFILE_SQL),
     (fleet.run_fleet_client_stats, fleet.FLEET_CLIENT_STATS_SQL),
     (fleet.run_fleet_rf_ratios, fleet.FLEET_RF_RATIOS_SQL),
