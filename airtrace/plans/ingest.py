@@ -131,36 +131,69 @@ def kept_entities(pages: DataFrame) -> DataFrame:
 
 _STATE = T.StructType([T.StructField("last", T.LongType()),
                        T.StructField("emits", T.ArrayType(T.LongType()))])
+_CARRY = T.StructType([T.StructField("last", T.LongType()),
+                       T.StructField("carries", T.ArrayType(T.LongType()))])
 
+# Sightings per chunk of one id's poll-ordered history.
+TTL_CHUNK = 256
 
-def ttl_decisions(sightings: DataFrame, window_ms: int = TTL_MS) -> DataFrame:
+
+def ttl_decisions(sightings: DataFrame, window_ms: int = TTL_MS,
+                  chunk: int = TTL_CHUNK) -> DataFrame:
     """Emit-or-suppress per distinct (site, record_type, record_id, poll_ts).
 
     The first sighting is emitted; a later one at poll ``p`` is emitted when
     the last emission ``e`` satisfies ``e < prev_poll_ts(p) - window``. A
     NULL previous poll never expires, and suppressed sightings do not renew
-    the time. Sightings of one id are folded in poll order; the fold keeps
-    only the emission times, and each sighting is then marked by lookup.
+    the time.
+
+    The rule is sequential per id, so an id's sightings are taken in poll
+    order and cut into chunks of ``chunk``. One pass over the chunks keeps
+    only the last emission time and records it as each chunk's carry; each
+    chunk is then decided on its own from its carry, and its sightings are
+    marked against that chunk's emissions alone. The work is linear in the
+    sightings of an id, however long its history.
     """
     keys = ["site", "record_type", "record_id"]
     per_poll = (sightings.where(F.col("record_id").isNotNull())
                 .groupBy(*keys, "poll_ts").agg(F.max("prev_poll_ts").alias("prev_poll_ts")))
     grouped = per_poll.groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.struct("poll_ts", "prev_poll_ts"))).alias("__s"))
-    init = F.struct(F.lit(None).cast("long").alias("last"),
-                    F.array().cast("array<long>").alias("emits")).cast(_STATE)
 
+    def emits_at(last, x):
+        return last.isNull() | (x["prev_poll_ts"].isNotNull()
+                                & (last < x["prev_poll_ts"] - F.lit(window_ms)))
+
+    def part(c):
+        return F.slice(F.col("__s"), c * F.lit(chunk) + 1, F.lit(chunk))
+
+    chunks = F.sequence(F.lit(0), F.ceil(F.size("__s") / F.lit(chunk)).cast("int") - 1)
+
+    # Pass 1: the last emission before every chunk.
+    def over_chunk(acc, c):
+        after = F.aggregate(part(c), acc["last"],
+                            lambda last, x: F.when(emits_at(last, x), x["poll_ts"]).otherwise(last))
+        return F.struct(after.alias("last"),
+                        F.concat(acc["carries"], F.array(acc["last"])).alias("carries")).cast(_CARRY)
+
+    start = F.struct(F.lit(None).cast("long").alias("last"),
+                     F.array().cast("array<long>").alias("carries")).cast(_CARRY)
+    carried = grouped.select(*keys, "__s", F.aggregate(chunks, start, over_chunk)["carries"]
+                             .alias("__c"))
+
+    # Pass 2: each chunk from its carry; the finish step marks its sightings.
     def step(acc, x):
-        emit = acc["last"].isNull() | (x["prev_poll_ts"].isNotNull()
-                                       & (acc["last"] < x["prev_poll_ts"] - F.lit(window_ms)))
-        return F.when(emit, F.struct(x["poll_ts"].alias("last"),
-                                     F.concat(acc["emits"], F.array(x["poll_ts"])).alias("emits"))
-                      ).otherwise(acc).cast(_STATE)
-
-    folded = grouped.select(*keys, "__s", F.aggregate("__s", init, step)["emits"].alias("__e"))
-    marked = F.transform("__s", lambda x: F.struct(
-        x["poll_ts"].alias("poll_ts"), F.array_contains("__e", x["poll_ts"]).alias("emitted")))
-    return folded.select(*keys, F.inline(marked))
+        return F.when(emits_at(acc["last"], x), F.struct(
+            x["poll_ts"].alias("last"),
+            F.concat(acc["emits"], F.array(x["poll_ts"])).alias("emits"))).otherwise(acc).cast(_STATE)
+
+    def decide(c):
+        init = F.struct(F.element_at("__c", c + 1).alias("last"),
+                        F.array().cast("array<long>").alias("emits")).cast(_STATE)
+        return F.aggregate(part(c), init, step, lambda acc: F.transform(part(c), lambda x: F.struct(
+            x["poll_ts"].alias("poll_ts"), F.array_contains(acc["emits"], x["poll_ts"]).alias("emitted"))))
+
+    return carried.select(*keys, F.inline(F.flatten(F.transform(chunks, decide))))
 
 
 def event_time(record_type: Column, payload: Column) -> Column:

@@ -332,12 +332,13 @@ def test_trap_events(spark):
     assert (e.ts, e.event_type, e.fields) == (4, "linkDown", {"sysUpTime.0": "100"})
 
 
-def test_ttl_matches_sequential_rule_on_landed_pages(spark):
+@pytest.mark.parametrize("chunk", [1, 3, ingest.TTL_CHUNK])
+def test_ttl_matches_sequential_rule_on_landed_pages(spark, chunk):
     from oracle import data_root
     from airtrace.sources.tables import read_table
     ents = ingest.unnest(ingest.parse_pages(read_table(spark, data_root("sf0.001"), "api_pages")))
     got = {(r.site, r.record_type, r.record_id, r.poll_ts): r.emitted
-           for r in ingest.ttl_decisions(ents).collect()}
+           for r in ingest.ttl_decisions(ents, chunk=chunk).collect()}
     sightings = {}
     for r in ents.where(F.col("record_id").isNotNull()).collect():
         sightings.setdefault((r.site, r.record_type, r.record_id), {})[r.poll_ts] = r.prev_poll_ts

@@ -62,3 +62,31 @@ def test_asof_never_looks_ahead(spark, left, right, block):
         cands = [(t, seq, ap) for seq, (k, t, ap) in enumerate(right) if k == r.k and t <= r.t]
         want = max(cands)[2] if cands else None
         assert r.ap == want
+
+
+polls = st.lists(st.tuples(st.sampled_from([1, 2]), st.integers(0, 60)), min_size=1, max_size=40)
+
+
+@SETTINGS
+@given(data=polls, window=st.integers(0, 20), chunk=st.integers(1, 7))
+def test_ttl_chunks_match_sequential_rule(spark, data, window, chunk):
+    from airtrace.plans.ingest import ttl_decisions
+    # Each id is sighted at some poll times; a poll's previous poll is the
+    # time before it in the sorted set of all polls (none for the first).
+    times = sorted({t for _, t in data})
+    prev = {t: (times[i - 1] if i else None) for i, t in enumerate(times)}
+    rows = [("s", "T", rid, t, prev[t]) for rid, t in set(data)]
+    df = spark.createDataFrame(rows, "site string, record_type string, record_id long, "
+                                     "poll_ts long, prev_poll_ts long")
+    got = {(r.record_id, r.poll_ts): r.emitted
+           for r in ttl_decisions(df, window_ms=window, chunk=chunk).collect()}
+    want = {}
+    for rid in {r for r, _ in data}:
+        last = None
+        for t in sorted({t for r, t in data if r == rid}):
+            p = prev[t]
+            emit = last is None or (p is not None and last < p - window)
+            if emit:
+                last = t
+            want[(rid, t)] = emit
+    assert got == want
