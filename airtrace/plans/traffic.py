@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtrace.operators.dimension import sized_broadcast
+from airtrace.operators.dimension import materialise, sized_broadcast
 from airtrace.session import scratch_dir
 from airtrace.sources.tables import read_table
 
@@ -109,9 +109,13 @@ def run_endpoint_attribution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_byte_series(spark: SparkSession, root: str) -> DataFrame:
-    """Dense one-second byte series per endpoint; also written as CSV per endpoint."""
-    series = byte_series(endpoint_attribution(_kept(spark, root)))
-    write_series(series, scratch_dir(spark, "byte-series"))
+    """Dense one-second byte series per endpoint; also written as CSV per endpoint.
+
+    The series is written once as Parquet, and both the CSV files and the
+    result read that copy, so the packets are scanned and summed once.
+    """
+    series = materialise(byte_series(endpoint_attribution(_kept(spark, root))), "byte-series")
+    write_series(series, scratch_dir(spark, "byte-series-csv"))
     return series
 
 
