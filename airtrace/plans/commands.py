@@ -254,52 +254,44 @@ def detail_items(lines: DataFrame) -> DataFrame:
       END,
       acc -> acc.out)
     """
-    items = _replaced_blocks_dropped(
-        per_capture.select("capture_id", F.explode(F.expr(fold)).alias("it")).select(
-            "capture_id", "it.*"))
+    items = per_capture.select("capture_id", F.explode(F.expr(fold)).alias("it")).select(
+        "capture_id", "it.*")
     # Continuations join their value in line order.
     joined = items.groupBy("capture_id", "kv").agg(
-        F.min_by("path", "ln").alias("path"), F.min_by("name", "ln").alias("name"),
+        F.min_by("path", "ln").alias("path"), F.min_by("occ", "ln").alias("occ"),
+        F.min_by("name", "ln").alias("name"),
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("ln", "value"))),
                                  lambda x: x["value"]), "").alias("value"))
-    last = joined.groupBy("capture_id", "path", "name").agg(
+    last = _replaced_blocks_dropped(joined).groupBy("capture_id", "path", "name").agg(
         F.max_by("value", "kv").alias("value"))
     return last
 
 
-def _replaced_blocks_dropped(items: DataFrame) -> DataFrame:
+def _replaced_blocks_dropped(values: DataFrame) -> DataFrame:
     """Drop values that a later write of the same key replaced.
 
-    Every value line writes its name into the block that holds it, and every
-    titled block writes its title into its parent block; ``occ`` lists the
-    first lines of a value's enclosing titled blocks (0 stands for the top).
-    Per (capture, block, key) the last write wins, so a repeated title
-    replaces the whole earlier block and a value survives only if its own
-    write and all its enclosing blocks' writes win.
+    Like assignments into nested maps: a value line writes its name into the
+    block that holds it, and a titled block writes its title into its parent
+    block (``occ`` lists the first lines of a value's enclosing titled
+    blocks; 0 stands for the top). Per (capture, block, key) the last write
+    wins, so a repeated title replaces the whole earlier block. Each value
+    row carries its own write and those of its enclosing blocks; it is kept
+    when none of them lost.
     """
-    parent = F.when(F.col("j") == 0, F.lit(0).cast("long")) \
-        .otherwise(F.element_at("occ", F.col("j")))
-    block_writes = (items.select("capture_id", "path", "occ",
-                                 F.posexplode("occ").alias("j", "line"))
-                    .select("capture_id", parent.alias("block"),
-                            F.element_at("path", F.col("j") + 1).alias("key"), "line",
-                            F.lit(True).alias("is_block"))
-                    .distinct())
-    value_writes = items.where(F.col("name").isNotNull()).select(
-        "capture_id", F.coalesce(F.try_element_at("occ", F.lit(-1)), F.lit(0).cast("long")).alias("block"),
-        F.col("name").alias("key"), F.col("kv").alias("line"), F.lit(False).alias("is_block"))
-    writes = block_writes.unionByName(value_writes)
-    winners = writes.groupBy("capture_id", "block", "key").agg(F.max("line").alias("win"))
-    lost = (writes.join(winners, ["capture_id", "block", "key"])
-            .where(F.col("line") < F.col("win")).select("capture_id", "line", "is_block")
-            .distinct())
-    marks = items.select("capture_id", "kv", F.explode(F.concat(
-        F.transform("occ", lambda o: F.struct(o.alias("line"), F.lit(True).alias("is_block"))),
-        F.array(F.struct(F.col("kv").alias("line"), F.lit(False).alias("is_block"))))).alias("m"))
-    marks = marks.select("capture_id", "kv", "m.line", "m.is_block")
-    dropped = marks.join(lost, ["capture_id", "line", "is_block"], "left_semi") \
-        .select("capture_id", "kv")
-    return items.join(dropped.distinct(), ["capture_id", "kv"], "left_anti")
+    block_writes = F.transform("occ", lambda o, j: F.struct(
+        F.when(j == 0, F.lit(0).cast("long")).otherwise(F.element_at("occ", j)).alias("block"),
+        F.element_at("path", j + 1).alias("key"), o.alias("line")))
+    own_write = F.struct(
+        F.coalesce(F.try_element_at("occ", F.lit(-1)), F.lit(0).cast("long")).alias("block"),
+        F.col("name").alias("key"), F.col("kv").alias("line"))
+    writes = values.select("capture_id", "kv", "path", "name", "value",
+                           F.explode(F.concat(block_writes, F.array(own_write))).alias("w"))
+    last = F.max(F.col("w.line")).over(Window.partitionBy("capture_id", "w.block", "w.key"))
+    flagged = writes.withColumn("__lost", F.col("w.line") < last)
+    kept = flagged.groupBy("capture_id", "kv").agg(
+        F.max("__lost").alias("__lost"), F.any_value("path").alias("path"),
+        F.any_value("name").alias("name"), F.any_value("value").alias("value"))
+    return kept.where(~F.col("__lost")).select("capture_id", "kv", "path", "name", "value")
 
 
 def details_map(items: DataFrame) -> DataFrame:

@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtrace.plans.snmp import (distinct_oids, oid_resolve, oid_subtree, snmp_log,
-                                 snmp_snapshot, trap_events)
+from airtrace.operators.dimension import materialise, sized_broadcast
+from airtrace.plans.snmp import (catalogue_prefixes, distinct_oids, oid_subtree, resolve_against,
+                                 snmp_log, snmp_snapshot, trap_events)
 from airtrace.session import scratch_dir
 from airtrace.sources.tables import read_table
 
@@ -30,10 +31,10 @@ def _empty(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def _walk_batch(spark, catalog, agents, out_dir):
+def _walk_batch(spark, cat, agents, out_dir):
     def handle(batch: DataFrame, batch_id: int) -> None:
         kept = oid_subtree(batch)
-        resolved = oid_resolve(distinct_oids(batch, _empty(spark, TRAP_SCHEMA)), catalog)
+        resolved = resolve_against(distinct_oids(batch, _empty(spark, TRAP_SCHEMA)), cat)
         snaps = snmp_snapshot(kept, resolved)
         log = snmp_log(snaps, trap_events(_empty(spark, TRAP_SCHEMA), resolved), agents)
         log.withColumn("kind", F.lit("snapshot")).write.mode("overwrite") \
@@ -41,9 +42,9 @@ def _walk_batch(spark, catalog, agents, out_dir):
     return handle
 
 
-def _trap_batch(spark, catalog, agents, out_dir):
+def _trap_batch(spark, cat, agents, out_dir):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        resolved = oid_resolve(distinct_oids(_empty(spark, VARBIND_SCHEMA), batch), catalog)
+        resolved = resolve_against(distinct_oids(_empty(spark, VARBIND_SCHEMA), batch), cat)
         events = trap_events(batch, resolved)
         empty_snaps = spark.createDataFrame(
             [], "agent string, cycle long, end_ts long, scalars map<string,string>, "
@@ -57,16 +58,22 @@ def _trap_batch(spark, catalog, agents, out_dir):
 def run_snmp_stream(spark: SparkSession, walks_dir: str, traps_dir: str, catalog: DataFrame,
                     agents: DataFrame, work_dir: str, walk_pattern: str = "*.parquet",
                     trap_pattern: str = "*.parquet") -> str:
-    """Process new walk and trap files; returns the log folder (``<work_dir>/log``)."""
+    """Process new walk and trap files; returns the log folder (``<work_dir>/log``).
+
+    The catalogue prefixes and the agents are static: they are written and
+    size-checked once here, not again in every micro-batch.
+    """
     log = f"{work_dir}/log"
+    cat = sized_broadcast(catalogue_prefixes(catalog))
+    agents = materialise(agents, "agents")
     walks = spark.readStream.schema(VARBIND_SCHEMA).option("pathGlobFilter", walk_pattern) \
         .parquet(walks_dir)
     traps = spark.readStream.schema(TRAP_SCHEMA).option("pathGlobFilter", trap_pattern) \
         .parquet(traps_dir)
-    q1 = (walks.writeStream.foreachBatch(_walk_batch(spark, catalog, agents, f"{log}/walks"))
+    q1 = (walks.writeStream.foreachBatch(_walk_batch(spark, cat, agents, f"{log}/walks"))
           .option("checkpointLocation", f"{work_dir}/checkpoints/walks")
           .trigger(availableNow=True).start())
-    q2 = (traps.writeStream.foreachBatch(_trap_batch(spark, catalog, agents, f"{log}/traps"))
+    q2 = (traps.writeStream.foreachBatch(_trap_batch(spark, cat, agents, f"{log}/traps"))
           .option("checkpointLocation", f"{work_dir}/checkpoints/traps")
           .trigger(availableNow=True).start())
     q1.awaitTermination()

@@ -390,3 +390,14 @@ def test_empty_dimension_keeps_its_schema(spark):
     assert back.count() == 0
     assert [(f.name, f.dataType.simpleString()) for f in back.schema.fields] == \
         [("ip", "string"), ("port", "int"), ("seen", "map<string,bigint>")]
+
+
+def test_detail_block_and_value_of_one_name_replace_each_other(spark):
+    out = ("show ap config general ap-9\nMode........ auto\nMode\n  Channel........ 6\n"
+           "Power\n  Level........ 2\nPower........ max\n")
+    caps = _captures(spark, [("show ap config general ap-9", out, None)])
+    got = {(tuple(r.path), r.name): r.value
+           for r in commands.detail_items(commands.capture_lines(caps)).collect()}
+    # The Mode block replaces the earlier Mode value; the later Power value
+    # replaces the Power block.
+    assert got == {(("Mode",), "Channel"): "6", ((), "Power"): "max"}
