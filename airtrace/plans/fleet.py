@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtrace.operators.align import write_results
-from airtrace.operators.dimension import join_dimension
+from airtrace.operators.dimension import join_dimension, materialise
 from airtrace.operators.histogram import histogram, histogram_sql
 from airtrace.plans.profile import ALL_WLANS, NAMED_COUNTS_SQL, NAMED_RF_SQL, RATIO_COUNTERS, rf_ratios
 from airtrace.plans.warehouse import (CLIENT_STATS_PLACED_SQL, ap_name_join, client_asof,
@@ -94,12 +94,14 @@ def sample_counts(rows: DataFrame) -> DataFrame:
     """Per (source, site, apName, slotId): distinct sample times ``n``, and the
     time span of the whole source and site (NULL-AP rows included).
 
-    The span is an aggregate of the per-key minima and maxima with one row
-    per source and site, joined back as a small dimension; no task ever
-    holds all keys of a source.
+    The per-key counts (one row per source and AP or radio) are written
+    once; the span is an aggregate of their minima and maxima with one row
+    per source and site, joined back as a small dimension, so no task ever
+    holds all keys of a source and the sampled rows are read once.
     """
-    per_key = rows.groupBy("source", "site", "apName", "slotId").agg(
-        F.count_distinct("ts").alias("n"), F.min("ts").alias("__lo"), F.max("ts").alias("__hi"))
+    per_key = materialise(rows.groupBy("source", "site", "apName", "slotId").agg(
+        F.count_distinct("ts").alias("n"), F.min("ts").alias("__lo"), F.max("ts").alias("__hi")),
+        "sample-counts")
     spans = per_key.groupBy("source", "site").agg(
         (F.max("__hi") - F.min("__lo")).alias("span_ms"))
     kept = per_key.where(F.col("apName").isNotNull())
