@@ -182,17 +182,16 @@ def coverage_histograms(intervals: DataFrame, max_bins: int = 100) -> DataFrame:
 def fleet_tables(spark: SparkSession, root: str, reuse: bool = False) -> dict[str, DataFrame]:
     """Every fleet result: statistics, histograms, coverage and the chosen AP.
 
-    With ``reuse`` the placed client rows and the sample counts, each read by
-    several tables, are materialised once with ``checkpoint()``.
+    With ``reuse`` the placed client rows, read by several tables, are written
+    once as Parquet in the shared checkpoint folder (the per-key sample
+    counts are always written once).
     """
     inputs = FleetInputs(spark, root)
     if reuse:
-        inputs.placed = inputs.placed.checkpoint()
+        inputs.placed = materialise(inputs.placed, "placed-client-stats")
     stats = fleet_client_stats(inputs.placed)
     ratios = fleet_rf_ratios(inputs.named_rf)
     counts = sample_counts(sample_sources(inputs))
-    if reuse:
-        counts = counts.checkpoint()
     intervals = sampling_interval(counts)
     good = good_aps(well_sampled(counts))
     shortlist = busiest_aps(inputs.named_counts)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from airtrace.functions.measures import clamp_negative, guarded_ratio
 from airtrace.operators.align import align_series, time_range, write_results
+from airtrace.operators.dimension import materialise
 from airtrace.plans.warehouse import (CLIENT_STATS_PLACED_SQL, LATEST_LOOKUP_SQL, ap_name_join, client_asof, latest_lookup, radio_name_join)
 from airtrace.session import scratch_dir
 from airtrace.sources.tables import read_table
@@ -95,8 +96,9 @@ def profile_tables(spark: SparkSession, root: str, first: int | None = None,
     """The six profile tables for every AP over ``first < ts < last``.
 
     With ``reuse`` the placed client rows, which two tables read, are
-    materialised once with ``checkpoint()`` in the shared checkpoint folder
-    instead of repeating the as-of join for each table written.
+    written once as Parquet in the shared checkpoint folder instead of
+    repeating the as-of join for each table written; each table then reads
+    only the columns it needs.
     """
     ap_records = read_table(spark, root, "ap_records")
     lookup = latest_lookup(ap_records)
@@ -108,7 +110,7 @@ def profile_tables(spark: SparkSession, root: str, first: int | None = None,
     named_rf = radio_name_join(rf, lookup)
     placed = client_asof(stats, details)
     if reuse:
-        placed = placed.checkpoint()
+        placed = materialise(placed, "placed-client-stats")
     client_stats = ap_client_stats(placed)
     ratios = rf_ratios(named_rf)
     load = ap_rf_stats(named_rf)
