@@ -90,3 +90,57 @@ def test_ttl_chunks_match_sequential_rule(spark, data, window, chunk):
                 last = t
             want[(rid, t)] = emit
     assert got == want
+
+
+# A detail block as a random tree: values and titled sub-blocks whose names
+# repeat, so later entries replace earlier ones. Names and values are made up.
+entry_names = st.sampled_from(["Mode", "Power", "Channel"])
+words = st.sampled_from(["auto", "6", "max", "x y", "-70 dBm"])
+detail_trees = st.recursive(
+    st.lists(st.tuples(st.just("value"), entry_names, words), min_size=1, max_size=3),
+    lambda inner: st.lists(st.one_of(st.tuples(st.just("value"), entry_names, words),
+                                     st.tuples(st.just("block"), entry_names, inner)),
+                           min_size=1, max_size=3),
+    max_leaves=10)
+
+
+def _render(entries, depth=0):
+    lines = []
+    for kind, name, body in entries:
+        if kind == "value":
+            lines.append("  " * depth + f"{name}........ {body}")
+        else:
+            lines.append("  " * depth + name)
+            lines.extend(_render(body, depth + 1))
+    return lines
+
+
+def _assign(entries):
+    """Apply the entries in order to a dict: the last write of a key wins."""
+    m = {}
+    for kind, name, body in entries:
+        m[name] = body if kind == "value" else _assign(body)
+    return m
+
+
+def _leaves(m, path=()):
+    out = {}
+    for k, v in m.items():
+        if isinstance(v, dict):
+            out.update(_leaves(v, path + (k,)))
+        else:
+            out[(path, k)] = v
+    return out
+
+
+@SETTINGS
+@given(tree=detail_trees)
+def test_detail_blocks_match_ordered_assignment(spark, tree):
+    from airtrace.plans.commands import capture_lines, detail_items
+    text = "\n".join(["show client detail 02:00:00:00:00:01", *_render(tree)])
+    caps = spark.createDataFrame(
+        [(1, "wlc", 1, "show client detail 02:00:00:00:00:01", text, None)],
+        "capture_id long, controller string, cycle long, command string, output string, "
+        "error string")
+    got = {(tuple(r.path), r.name): r.value for r in detail_items(capture_lines(caps)).collect()}
+    assert got == _leaves(_assign(tree))
