@@ -17,6 +17,7 @@ from airtrace.operators.ordered import DEFAULT_BLOCK_MS, neighbour_values, row_o
 from airtrace.plans.warehouse import (CLIENT_STATS_PLACED_SQL, LATEST_LOOKUP_SQL, READ_RANK_SQL,
                                       ap_name_join, associations, client_asof, latest_lookup,
                                       radio_name_join, require_keys)
+from airtrace.sources.archive import LINES_PER_BLOCK
 from airtrace.sources.tables import file_rank, read_table
 
 PATH = ("apName", "wlan", "baseRadioMac", "slotId", "clientMac")
@@ -62,14 +63,15 @@ def tree_records(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def hierarchy_nest(records: DataFrame) -> DataFrame:
+def hierarchy_nest(records: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
     """Number each node's records of one type from 1 in read order.
 
     A node is its full path (NULL is an ordinary value). Read order is site,
-    file, line; files are the blocks, so a node holding a very active client
-    is numbered in many tasks.
+    file, line; blocks are stretches of a file's lines, so a node holding a
+    very active client is numbered in many tasks.
     """
-    staged = records.withColumn("__blk", F.struct("site", "__file_rank"))
+    staged = records.withColumn("__blk", F.struct(
+        "site", "__file_rank", F.floor(F.col("line_no") / F.lit(lines_per_block)).alias("part")))
     numbered = row_ordinal(staged, [*PATH, "depth", "record_type"], "__blk",
                            ["site", "__file_rank", "line_no", "record_id"], "ord")
     return numbered.select(*PATH, "depth", "record_type", "record_id", "ord")

@@ -3,9 +3,9 @@
 Read order matters: the name read last wins the AP lookups and breaks as-of
 ties. Within a site and record type the order is the file's epoch-seconds
 suffix (the current, unsuffixed file last), then the line. ``seq`` numbers
-rows in that order; it is computed per file (files are rotated by size, so
-each is bounded) plus the row counts of all earlier files, never with one
-window over a whole site and type.
+rows in that order; it is computed per block of a file's lines plus the row
+counts of all earlier blocks, never with one window over a whole site and
+type, and a block stays bounded even if a file was never rotated.
 
 Spark names its own output files, so the sink stores ``seq`` in every record
 and the reader sorts by it; the landed layout ``<site>/<Type>_<epoch>.json``
@@ -26,6 +26,20 @@ from airtrace.sources.tables import (ARCHIVE_TABLES, file_rank, file_suffix, rea
 # Rows per archive file before the sink starts a new one.
 MAX_RECORDS_PER_FILE = 5000
 
+# Lines of one file per block of the read-order scans, so a file that was
+# never rotated is still numbered by many tasks.
+LINES_PER_BLOCK = 100_000
+
+
+def read_block(lines_per_block: int = LINES_PER_BLOCK):
+    """Block of the read order: (file rank, line number / ``lines_per_block``).
+
+    It never decreases along (file rank, line, record id), as the blocked
+    scans require, and bounds a block whatever the size of a file.
+    """
+    return F.struct(file_rank().alias("file"),
+                    F.floor(F.col("line_no") / F.lit(lines_per_block)).alias("part"))
+
 
 def archive_rows(spark: SparkSession, root: str) -> DataFrame:
     """The envelope columns of all five archive tables, with their record type."""
@@ -38,15 +52,16 @@ def archive_rows(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def with_seq(rows: DataFrame) -> DataFrame:
+def with_seq(rows: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
     """Add ``suffix`` and ``seq``: 1-based read position within (site, record_type).
 
     Different rows that claim the same file and line are ordered by record id.
     """
-    staged = rows.withColumn("suffix", file_suffix()).withColumn("__file_rank", file_rank())
-    numbered = row_ordinal(staged, ["site", "record_type"], "__file_rank",
+    staged = (rows.withColumn("suffix", file_suffix()).withColumn("__file_rank", file_rank())
+              .withColumn("__blk", read_block(lines_per_block)))
+    numbered = row_ordinal(staged, ["site", "record_type"], "__blk",
                            ["__file_rank", "line_no", "record_id"], "seq")
-    return numbered.drop("__file_rank")
+    return numbered.drop("__file_rank", "__blk")
 
 
 def archive_scan(spark: SparkSession, root: str) -> DataFrame:
