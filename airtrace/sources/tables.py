@@ -23,6 +23,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def stream_path(root: str, name: str) -> str:
+    """Path of a landed table for a stream, be it one file or a folder of part files.
+
+    A streaming source takes a single file only through a pattern.
+    """
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
 def with_record_type(df: DataFrame, table: str) -> DataFrame:
     """Add the record type of a single-type archive table."""
     if "record_type" in df.columns:

@@ -2,10 +2,10 @@
 
 Two checkpointed streaming queries:
 
-1. **audit**: each micro-batch of pages is audited per poll (a poll must
-   land whole, in one file), the kept pages are unnested and stamped, and
-   the entities are written to a folder named by the batch id, so a retried
-   batch replaces its own output instead of adding to it;
+1. **audit**: the pages of a poll wait until a later poll of the same site and
+   type lands, or the run ends, and are then audited together; the kept pages
+   are unnested and stamped, and the entities are written to a folder named by
+   the batch id, so a retried batch replaces its own output;
 2. **dedup**: the entity stream is grouped by (site, record type, record
    id) and ``applyInPandasWithState`` keeps the last emission time per id;
    emitted records go to a JSON Lines file sink partitioned by site and
@@ -29,6 +29,8 @@ from airtrace.plans.ingest import (TTL_MS, archive_time, page_verdicts, parse_pa
                                    rejected_pages, strip_meta, unnest)
 from airtrace.functions.time import whole_seconds_ms
 from airtrace.session import scratch_dir
+from airtrace.sources.tables import stream_path
+from airtrace.streaming.open_groups import OpenGroups
 
 PAGES_SCHEMA = ("site string, record_type string, poll_ts long, prev_poll_ts long, "
                 "page_no int, body string")
@@ -50,10 +52,10 @@ def stamped_entities(pages: DataFrame) -> DataFrame:
         strip_meta(F.col("payload")).alias("payload"))
 
 
-def _audit_batch(entities_dir: str, rejects_dir: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        stamped_entities(batch).write.mode("overwrite").parquet(f"{entities_dir}/b{batch_id:010d}")
-        rejected_pages(batch).write.mode("overwrite").parquet(f"{rejects_dir}/b{batch_id:010d}")
+def _audit_polls(entities_dir: str, rejects_dir: str):
+    def handle(polls: DataFrame, name: str) -> None:
+        stamped_entities(polls).write.mode("overwrite").parquet(f"{entities_dir}/{name}")
+        rejected_pages(polls).write.mode("overwrite").parquet(f"{rejects_dir}/{name}")
     return handle
 
 
@@ -78,24 +80,24 @@ def ttl_state_fn(window_ms: int = TTL_MS):
 
 
 def run_ingest(spark: SparkSession, pages_dir: str, work_dir: str, pattern: str = "*.parquet",
-               window_ms: int = TTL_MS, max_files_per_trigger: int | None = None) -> str:
+               window_ms: int = TTL_MS, max_files_per_trigger: int | None = None,
+               close_last: bool = True) -> str:
     """Process every Parquet page file in ``pages_dir`` matching ``pattern``
     that has not been seen yet.
 
     ``work_dir`` holds the checkpoints, the intermediate entities, the
     rejected pages and the archive (``<work_dir>/archive``); rerunning with
-    the same ``work_dir`` resumes where the last run stopped.
+    the same ``work_dir`` resumes where the last run stopped. Pass
+    ``close_last=False`` while pages of the latest polls may still be missing:
+    they are then audited by a later run.
     """
     entities, rejects = f"{work_dir}/entities", f"{work_dir}/rejects"
     archive = f"{work_dir}/archive"
     reader = spark.readStream.schema(PAGES_SCHEMA).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    audit = (reader.parquet(pages_dir).writeStream
-             .foreachBatch(_audit_batch(entities, rejects))
-             .option("checkpointLocation", f"{work_dir}/checkpoints/audit")
-             .trigger(availableNow=True).start())
-    audit.awaitTermination()
+    polls = OpenGroups(reader.parquet(pages_dir), f"{work_dir}/open-polls", ["site", "record_type"], "poll_ts")
+    polls.run(_audit_polls(entities, rejects), f"{work_dir}/checkpoints/audit", close_last)
     stream = spark.readStream.schema(ENTITY_SCHEMA).parquet(f"{entities}/b*")
     emitted = stream.groupBy("site", "record_type", "record_id").applyInPandasWithState(
         ttl_state_fn(window_ms), ARCHIVE_SCHEMA, STATE_SCHEMA, "append",
@@ -114,5 +116,5 @@ def read_ingested(spark: SparkSession, archive: str) -> DataFrame:
 
 def run_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landed API pages into a fresh archive and read it back."""
-    archive = run_ingest(spark, root, scratch_dir(spark, "ingest"), pattern="api_pages.parquet")
+    archive = run_ingest(spark, stream_path(root, "api_pages"), scratch_dir(spark, "ingest"))
     return read_ingested(spark, archive)

@@ -1,12 +1,11 @@
 """SNMP walks and notifications on streams.
 
-Each landed walk file holds whole cycles and each trap file whole
-notifications, so every micro-batch can be turned into snapshots and events
-on its own: ``foreachBatch`` applies the batch jobs of
-:mod:`airtrace.plans.snmp` and writes the JSON lines of that batch to a
-folder named by the batch id (a retried batch replaces its own output). A
-trap is emitted in the batch it arrives in; a snapshot in the batch that
-completes its agent's cycle.
+``foreachBatch`` applies the batch jobs of :mod:`airtrace.plans.snmp` and
+writes the JSON lines of that batch to a folder named by the batch id (a
+retried batch replaces its own output). Each landed trap file holds whole
+notifications, and a trap is emitted in the batch it arrives in. A cycle's
+bindings may lie in several files: they wait until the agent's next cycle
+lands or the run ends, and give one snapshot.
 """
 
 from __future__ import annotations
@@ -18,7 +17,8 @@ from airtrace.operators.dimension import materialise, sized_broadcast
 from airtrace.plans.snmp import (catalogue_prefixes, distinct_oids, oid_subtree, resolve_against,
                                  snmp_log, snmp_snapshot, trap_events)
 from airtrace.session import scratch_dir
-from airtrace.sources.tables import read_table
+from airtrace.sources.tables import read_table, stream_path
+from airtrace.streaming.open_groups import OpenGroups
 
 VARBIND_SCHEMA = ("agent string, cycle long, root_oid string, pos long, ts long, oid string, "
                   "value string")
@@ -32,13 +32,13 @@ def _empty(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def _walk_batch(spark, cat, agents, out_dir):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        kept = oid_subtree(batch)
-        resolved = resolve_against(distinct_oids(batch, _empty(spark, TRAP_SCHEMA)), cat)
+    def handle(cycles: DataFrame, name: str) -> None:
+        kept = oid_subtree(cycles)
+        resolved = resolve_against(distinct_oids(cycles, _empty(spark, TRAP_SCHEMA)), cat)
         snaps = snmp_snapshot(kept, resolved)
         log = snmp_log(snaps, trap_events(_empty(spark, TRAP_SCHEMA), resolved), agents)
         log.withColumn("kind", F.lit("snapshot")).write.mode("overwrite") \
-            .parquet(f"{out_dir}/b{batch_id:010d}")
+            .parquet(f"{out_dir}/{name}")
     return handle
 
 
@@ -57,11 +57,12 @@ def _trap_batch(spark, cat, agents, out_dir):
 
 def run_snmp_stream(spark: SparkSession, walks_dir: str, traps_dir: str, catalog: DataFrame,
                     agents: DataFrame, work_dir: str, walk_pattern: str = "*.parquet",
-                    trap_pattern: str = "*.parquet") -> str:
+                    trap_pattern: str = "*.parquet", close_last: bool = True) -> str:
     """Process new walk and trap files; returns the log folder (``<work_dir>/log``).
 
     The catalogue prefixes and the agents are static: they are written and
-    size-checked once here, not again in every micro-batch.
+    size-checked once here, not again in every micro-batch. Pass
+    ``close_last=False`` while the latest cycles may still be incomplete.
     """
     log = f"{work_dir}/log"
     cat = sized_broadcast(catalogue_prefixes(catalog))
@@ -70,13 +71,11 @@ def run_snmp_stream(spark: SparkSession, walks_dir: str, traps_dir: str, catalog
         .parquet(walks_dir)
     traps = spark.readStream.schema(TRAP_SCHEMA).option("pathGlobFilter", trap_pattern) \
         .parquet(traps_dir)
-    q1 = (walks.writeStream.foreachBatch(_walk_batch(spark, cat, agents, f"{log}/walks"))
-          .option("checkpointLocation", f"{work_dir}/checkpoints/walks")
-          .trigger(availableNow=True).start())
     q2 = (traps.writeStream.foreachBatch(_trap_batch(spark, cat, agents, f"{log}/traps"))
           .option("checkpointLocation", f"{work_dir}/checkpoints/traps")
           .trigger(availableNow=True).start())
-    q1.awaitTermination()
+    cycles = OpenGroups(walks, f"{work_dir}/open-cycles", ["agent"], "cycle")
+    cycles.run(_walk_batch(spark, cat, agents, f"{log}/walks"), f"{work_dir}/checkpoints/walks", close_last)
     q2.awaitTermination()
     return log
 
@@ -90,7 +89,6 @@ def read_snmp_log(spark: SparkSession, log: str) -> DataFrame:
 
 def run_stream_snmp(spark: SparkSession, root: str) -> DataFrame:
     """Stream the walk and trap tables and read back the emitted JSON lines."""
-    log = run_snmp_stream(spark, root, root, read_table(spark, root, "oid_catalog"),
-                          read_table(spark, root, "agents"), scratch_dir(spark, "snmp-stream"),
-                          walk_pattern="varbinds.parquet", trap_pattern="trap_varbinds.parquet")
+    log = run_snmp_stream(spark, stream_path(root, "varbinds"), stream_path(root, "trap_varbinds"), read_table(spark, root, "oid_catalog"),
+                          read_table(spark, root, "agents"), scratch_dir(spark, "snmp-stream"))
     return read_snmp_log(spark, log)

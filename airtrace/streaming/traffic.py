@@ -25,7 +25,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from airtrace.plans.traffic import (SLOTS_PER_CHUNK, endpoint_attribution, epoch_slot,
                                     monitored_endpoints, packet_filter)
 from airtrace.session import scratch_dir
-from airtrace.sources.tables import read_table
+from airtrace.sources.tables import read_table, stream_path
 
 PACKET_SCHEMA = ("ts timestamp, ether_type int, protocol int, src_ip string, src_port int, "
                  "dst_ip string, dst_port int, wire_len long")
@@ -85,6 +85,6 @@ def read_byte_stream(spark: SparkSession, sink: str) -> DataFrame:
 
 def run_stream_byte_series(spark: SparkSession, root: str) -> DataFrame:
     """Stream the packet table into a fresh series sink and read the series back."""
-    sink = run_byte_stream(spark, root, read_table(spark, root, "agents"),
-                           scratch_dir(spark, "byte-stream"), pattern="packets.parquet")
+    sink = run_byte_stream(spark, stream_path(root, "packets"), read_table(spark, root, "agents"),
+                           scratch_dir(spark, "byte-stream"))
     return read_byte_stream(spark, sink)
