@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtrace.operators.ordered import DEFAULT_BLOCK_MS, null_safe_join
+from airtrace.operators.ordered import DEFAULT_BLOCK_MS
 
 
 def asof_backward(left: DataFrame, right: DataFrame, by: Sequence[str],
@@ -63,7 +63,7 @@ def asof_backward(left: DataFrame, right: DataFrame, by: Sequence[str],
     wb = (Window.partitionBy(*by).orderBy(blk)
           .rowsBetween(Window.unboundedPreceding, -1))
     carry = blocks.select(*keys, F.last("__last", ignorenulls=True).over(wb).alias("__carry"))
-    out = null_safe_join(matched, carry, keys, "left")
+    out = matched.join(carry, keys, "left")  # a null key never matches
     hit = F.coalesce(F.col("__hit"), F.col("__carry"))
     out = out.select(*[F.col(c) for c in lcols], *[hit[v].alias(v) for v in values])
     return out
