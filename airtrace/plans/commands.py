@@ -348,8 +348,8 @@ def core_load(lines: DataFrame) -> DataFrame:
         F.col("t").startswith(CORE_LOAD_PREFIX))
     first = hit.groupBy("capture_id").agg(F.min_by("t", "ln").alias("t"))
     items = first.select("capture_id", F.posexplode(F.split(
-        F.substring(F.col("t"), len(CORE_LOAD_PREFIX) + 1, 1 << 20), ",")).alias("core", "item"))
-    pattern = r"^\s*(\d+)\s*%\s*/\s*(\d+)\s*%\s*$"
+        F.substr("t", F.lit(len(CORE_LOAD_PREFIX) + 1)), ",")).alias("core", "item"))
+    pattern = r"^\s*(\d+)%/(\d+)%\s*$"
     ok = items.where(F.col("item").rlike(pattern))
     return ok.select("capture_id", F.col("core").cast("int"),
                      F.regexp_extract("item", pattern, 1).try_cast("int").alias("average"),

@@ -38,11 +38,21 @@ BODY_SCHEMA = T.StructType([T.StructField("queryResponse", T.StructType([
 ]))])
 
 
+def is_json(text: Column) -> Column:
+    """Whether the whole text is one JSON value.
+
+    The parser stops after the first value, so the text is tried inside an array
+    and inside an object: nothing but one value fits both.
+    """
+    fits = [F.try_parse_json(F.concat(F.lit(a), text, F.lit(b))).isNotNull() for a, b in (("[", "]"), ('{"v":', "}"))]
+    return fits[0] & fits[1]
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``valid`` (the body is JSON), the response header fields and the entity list."""
     qr = F.from_json("body", BODY_SCHEMA)["queryResponse"]
     return pages.select(
-        "*", F.try_parse_json("body").isNotNull().alias("valid"),
+        "*", is_json(F.col("body")).alias("valid"),
         qr["@type"].alias("declared_type"),
         qr["@count"].try_cast("long").alias("n_count"),
         qr["@first"].try_cast("long").alias("n_first"),
@@ -274,8 +284,12 @@ def route_by_type(pages: DataFrame) -> DataFrame:
 
 
 def write_routed(routed_pages: DataFrame, out_dir: str) -> str:
-    """Write one folder per routed type (``routed_type=<type>``)."""
-    routed_pages.write.mode("errorifexists").partitionBy("routed_type").parquet(out_dir)
+    """Write one folder per routed type (``folder=<type>``).
+
+    The type stays a column as well: a folder name cannot tell an empty type from a missing one.
+    """
+    (routed_pages.withColumn("folder", F.col("routed_type"))
+     .write.mode("errorifexists").partitionBy("folder").parquet(out_dir))
     return out_dir
 
 
@@ -377,8 +391,10 @@ def run_route_by_type(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_conform_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Inferred payload schema per record type."""
-    return conform_schema(unnest(parse_pages(_pages(spark, root))))
+    """Inferred payload schema per record type; unreadable pages go to a rejects table."""
+    pages = _pages(spark, root)
+    rejected_pages(pages).write.mode("errorifexists").parquet(scratch_dir(spark, "rejected-pages"))
+    return conform_schema(unnest(parse_pages(pages)))
 
 
 def run_ingest_batch(spark: SparkSession, root: str) -> DataFrame:
