@@ -162,10 +162,11 @@ def linked_texts(docs: DataFrame, threshold: float = 0.8, words: int = 5, bands:
              .distinct())
     pairs = written(pairs, "candidates")
     paired = written(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "compared")
-    # One text per node: of equal texts, the row with the smallest doc_id.
-    chosen = written(own.select("node", "doc_id").join(paired, "node").groupBy("node")
+    # One text per node: of equal texts, that of one doc_id.
+    numbered = own.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
+    chosen = written(numbered.select("node", "doc_id").join(paired, "node").groupBy("node")
                      .agg(F.min("doc_id").alias("doc_id")), "chosen")
-    texts = own.join(chosen, ["node", "doc_id"])
+    texts = numbered.join(chosen, ["node", "doc_id"]).dropDuplicates(["node"])
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sampler = WeightedSampler(idf.value, words, 1, 1)
