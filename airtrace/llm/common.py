@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,15 @@ def parts_for(df: DataFrame, size: Column, most: int) -> int:
     return max(math.ceil(total / most), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once.
+
+    Spark computes an expression that stands inside an array function's lambda
+    again for every element, unless a lambda's own argument carries it in.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def with_text(docs: DataFrame, text: Column, text_col: str = "text") -> DataFrame:
     """``docs.*`` of a frame whose struct column ``row`` holds a document, with its text replaced.
 

@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtrace.llm.common import text_key, with_text, written
+from airtrace.llm.common import once, text_key, with_text, written
 from airtrace.sources.tables import read_table
 
 
 def _windows(rows: DataFrame, window: int) -> DataFrame:
     """One row per window of consecutive lines: its place and a 128-bit hash of its lines."""
-    lines = F.split(F.col("row.text"), "\n", -1)
-    spans = F.when(F.size(lines) >= window, F.transform(
+    spans = once(F.split(F.col("row.text"), "\n", -1), lambda lines: F.when(F.size(lines) >= window, F.transform(
         F.sequence(F.lit(0), F.size(lines) - window),
-        lambda i: F.struct(i.alias("line"), text_key(F.slice(lines, i + 1, window)).alias("hash"))))
+        lambda i: F.struct(i.alias("line"), text_key(F.slice(lines, i + 1, window)).alias("hash")))))
     return (rows.select("at", F.explode(spans).alias("w"))
             .select("w.hash.a", "w.hash.b", F.struct("at.doc_id", "at.key", "w.line").alias("place")))
 
@@ -43,11 +42,10 @@ def drop_repeated_windows(docs: DataFrame, window: int = 3) -> DataFrame:
                    F.col("place.line"), F.col("place.line") + window - 1))).alias("covered")))
     joined = spark_rows.join(covered, (F.col("at.key") == F.col("key"))
                              & F.col("at.doc_id").eqNullSafe(F.col("id")), "left")
-    lines = F.split(F.col("row.text"), "\n", -1)
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("covered"))
-    text = F.when(F.col("covered").isNull(), F.col("row.text")).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
-    removed = F.when(F.col("covered").isNull(), 0).otherwise(F.size(lines) - F.size(kept))
+    kept = once(F.split(F.col("row.text"), "\n", -1), lambda lines: F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("covered")), lambda i: F.get(lines, i)))
+    text = F.when(F.col("covered").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
+    removed = F.when(F.col("covered").isNull(), 0).otherwise(F.size(F.array_distinct("covered")))
     out = joined.select(F.struct("row.*", removed.alias("lines_removed")).alias("row"), text.alias("new"))
     return with_text(out, F.col("new"))
 
