@@ -6,6 +6,8 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import pandas as pd
 import xxhash
@@ -18,6 +20,7 @@ SPACE = "▁"
 # A space mark that stands in the text itself; no vocabulary piece holds this symbol.
 LITERAL = "￾" + SPACE
 # No piece crosses the start of a run of spaces or a line feed, so these units are encoded alone.
+LONG_UNIT = 64  # characters; longer units are not kept in memory
 UNITS = re.compile(r" *[^ \n]+|\n| +")
 
 
@@ -44,7 +47,7 @@ class DropoutEncoder:
         best_first = sorted(self.ids, key=lambda p: -model.get_score(self.ids[p]))
         self.rank = {piece: i for i, piece in enumerate(best_first, 1)}
         self.limit, self.seed = int(dropout * (1 << 32)), seed << 20
-        self.cache: dict[tuple[int, str], list[int]] = {}
+        self.caches: dict[int, dict[str, list[int]]] = {}
         self.cache_size = cache_size
 
     def _unit(self, variant: int, unit: str) -> list[int]:
@@ -101,22 +104,30 @@ class DropoutEncoder:
     def encode(self, text: str, variant: int = 0) -> list[int]:
         if not text:
             return []
-        out, cache = [], self.cache
-        for unit in UNITS.findall(" " + text):
-            found = cache.get((variant, unit))
-            if found is None:
-                found = self._unit(variant, unit)
-                if len(unit) <= 32:
-                    if len(cache) >= self.cache_size:
-                        cache.clear()
-                    cache[variant, unit] = found
-            out += found
-        return out
+        cache = self.caches.setdefault(variant, {})
+        units = UNITS.findall(" " + text)
+        fresh = set(units).difference(cache)
+        if len(cache) + len(fresh) > self.cache_size:
+            cache.clear()
+            fresh = set(units)
+        for unit in fresh:
+            cache[unit] = self._unit(variant, unit)
+        ids = list(chain.from_iterable(map(cache.__getitem__, units)))
+        for unit in fresh:
+            if len(unit) > LONG_UNIT:
+                del cache[unit]
+        return ids
 
     def decode(self, ids: list[int]) -> str:
         return b"".join([self.bytes[i] for i in ids]).decode()[1:]
 
 
+@lru_cache(1)
+def shared_encoder(model_file: str, dropout: float, seed: int) -> DropoutEncoder:
+    """The encoder of this worker process: later tasks find the units of earlier ones."""
+    return DropoutEncoder(model_file, dropout, seed)
+
+
 def encode_documents(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 1,
                      variants: int = 2) -> DataFrame:
     """Encode every text (``doc_id``, ``text``) with merge dropout.
@@ -131,7 +142,7 @@ def encode_documents(docs: DataFrame, model_file: str, dropout: float = 0.1, see
     columns are dropped.
     """
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = DropoutEncoder(model_file, dropout, seed)
+        encoder = shared_encoder(model_file, dropout, seed)
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.iloc[start:start + 500]
