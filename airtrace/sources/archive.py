@@ -24,7 +24,7 @@ from airtrace.sources.tables import (ARCHIVE_TABLES, file_rank, file_suffix, rea
                                      with_record_type)
 
 # Rows per archive file before the sink starts a new one.
-MAX_RECORDS_PER_FILE = 5000
+MAX_RECORDS_PER_FILE = 500_000  # files of some hundred MB
 
 # Lines of one file per block of the read-order scans, so a file that was
 # never rotated is still numbered by many tasks.
