@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,12 +22,29 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "window", "step_group"]
 
 
-def load_encoder(folder: str):
-    """The byte-level BPE encoder whose ranks lie in ``byte_bpe_50k.tiktoken``."""
+# The fast encoder's pattern matching runs out of stack in white space of about a million characters.
+LONG_SPACE = re.compile(r"\s{100000}")
+
+
+def load_encoder(folder: str) -> Callable[[str], list[int]]:
+    """The byte-level BPE encoder of ``byte_bpe_50k``; names of special tokens are plain text.
+
+    Texts with very long white space go through the slower library, which gives the same ids.
+    """
     import tiktoken
+    from tokenizers import Tokenizer
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> list[int]:
+        if len(text) < 100_000 or not LONG_SPACE.search(text):
+            return fast.encode_ordinary(text)
+        slow = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+        slow.encode_special_tokens = True
+        return slow.encode(text, add_special_tokens=False).ids
+
+    return encode
 
 
 class Packer:
@@ -127,11 +145,11 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, tiers: tuple[int, ...] =
     Repeated rows are packed each. Extra columns are dropped.
     """
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = load_encoder(tokenizer_dir)
+        encode = load_encoder(tokenizer_dir)
         packer = Packer(tiers, TaskContext.get().partitionId() << 40, group_tokens)
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encoder.encode_ordinary(text or "")
+                ids = encode(text or "")
                 ids.append(end_id)
                 packer.add(doc_id, np.array(ids, np.uint32))
                 packer.drain(64 * packer.long)

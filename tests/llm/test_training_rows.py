@@ -27,7 +27,7 @@ from airtrace.sources.tables import read_table
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 needs_tokenizers = pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
 TEXTS = ["plain text", "", None, " two  spaces\n\nand lines ", "▁mark", "日本語 naïve 🙂", "word " * 3000, "x" * 5000,
-         "<|endoftext|> is text", "plain text"]
+         "<|endoftext|> is text", "plain text", "a" + " " * 1_500_000 + "b"]
 
 
 @needs_tokenizers
