@@ -18,6 +18,7 @@ SLOTS = 1 << 20        # counters of document frequency: a fixed size, whatever
 SEGMENTS = 64
 DRAWS = 1 << 14        # precomputed random draws for each sample
 GROUP = 128            # texts handled at once
+MARKS = 1 << 26        # bits that mark texts to compare: 8 MB, whatever the input
 
 
 def _grouped(texts: pd.Series) -> Iterator[list[str]]:
@@ -118,6 +119,23 @@ def text_node() -> Column:
     return F.md5(F.coalesce("text", F.lit("")))
 
 
+def marked(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows whose ``node`` is among ``nodes``, and few others.
+
+    Nodes set bits by hash in bitmaps of a fixed total size, which are broadcast. So
+    most texts that need no comparison are left out before any shuffle. Chance hits
+    stay in, and a join must follow.
+    """
+    slot = F.pmod(F.xxhash64("node"), F.lit(MARKS))
+    bucket, position = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    bits = nodes.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(position).alias("bits"))
+    place = F.col("position")
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    hit = F.getbit(byte, (place % 8).cast("int")) == 1
+    return (rows.withColumns({"bucket": bucket, "position": position}).join(F.broadcast(bits), "bucket")
+            .where(hit).drop("bucket", "position", "bits"))
+
+
 def linked_texts(docs: DataFrame, threshold: float = 0.8, words: int = 5, bands: int = 12,
                  rows: int = 4) -> DataFrame:
     """Texts that have near duplicates, as ``node`` and the ``component`` they belong to.
@@ -163,7 +181,7 @@ def linked_texts(docs: DataFrame, threshold: float = 0.8, words: int = 5, bands:
     pairs = written(pairs, "candidates")
     paired = written(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "compared")
     # One text per node: of equal texts, that of one doc_id.
-    numbered = own.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
+    numbered = marked(own.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), paired)
     chosen = written(numbered.select("node", "doc_id").join(paired, "node").groupBy("node")
                      .agg(F.min("doc_id").alias("doc_id")), "chosen")
     texts = numbered.join(chosen, ["node", "doc_id"]).dropDuplicates(["node"])

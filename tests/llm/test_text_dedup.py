@@ -8,10 +8,11 @@ from collections import Counter
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from airtrace.llm import near_duplicates
 from airtrace.llm.line_windows import drop_repeated_windows
-from airtrace.llm.near_duplicates import near_duplicate_classes, one_of_each
+from airtrace.llm.near_duplicates import marked, near_duplicate_classes, one_of_each
 from airtrace.llm.passages import drop_repeated_passages, earliest_holders
 from airtrace.llm.suffixes import suffix_order
 
@@ -132,3 +133,10 @@ def test_samples_agree_as_often_as_weighted_jaccard():
     _, keys = sampler.keys(texts)
     true = sampler.similarity(texts[:1], texts[1:])[0]
     assert abs((keys[0] == keys[1]).mean() - true) < 0.06
+
+
+def test_marks_keep_every_wanted_row_and_few_others(spark):
+    rows = spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("node"), "id")
+    kept = {r.id for r in marked(rows, rows.where("id % 10 = 0").select("node")).collect()}
+    assert {i for i in range(0, 20_000, 10)} <= kept and len(kept) < 2_100
+    assert marked(rows, rows.limit(0).select("node")).count() == 0
