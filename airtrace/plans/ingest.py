@@ -23,6 +23,7 @@ from airtrace.session import scratch_dir
 from airtrace.sources.tables import read_table
 
 TTL_MS = 600_000
+LOOK_BACK_MS = 600_000
 POLL = ("site", "record_type", "poll_ts")
 
 # Record types whose archive time is their event time; the others are stamped
@@ -220,16 +221,16 @@ def archive_time(record_type: Column, payload: Column, poll_ts: Column) -> Colum
                       poll_ts)
 
 
-def poll_filter(entities: DataFrame, look_back_ms: int, status: str | None = None) -> DataFrame:
-    """Records a poll with a look-back asks for: event time newer than the poll
-    time minus the look-back, cut to whole seconds; types without an event
-    time pass. With ``status``, only records in that status are kept."""
-    et = event_time(F.col("record_type"), F.col("payload"))
-    since = whole_seconds_ms(F.col("poll_ts") - F.lit(look_back_ms))
-    kept = entities.where(et.isNull() | (et > since))
+def poll_filter(records: DataFrame, look_back_ms: int = LOOK_BACK_MS, timed: bool = True,
+                status: str | None = None) -> DataFrame:
+    """Records a poll at ``local_ts`` asks for: ``ts`` newer than the poll time
+    minus the look-back, cut to whole seconds. Types without an event time
+    (``timed`` false) all pass. With ``status``, only records in that status are kept."""
+    if timed:
+        records = records.where(F.col("ts") > whole_seconds_ms(F.col("local_ts") - F.lit(look_back_ms)))
     if status is not None:
-        kept = kept.where(F.get_json_object("payload", "$.status") == status)
-    return kept
+        records = records.where(F.col("status") == status)
+    return records
 
 
 def strip_meta(payload: Column) -> Column:
@@ -397,6 +398,35 @@ def run_conform_schema(spark: SparkSession, root: str) -> DataFrame:
     return conform_schema(unnest(parse_pages(pages)))
 
 
+def run_poll_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Archived records inside their poll's look-back; of clients only associated ones."""
+    def part(table, record_type, **rule):
+        return poll_filter(read_table(spark, root, table), **rule).select(
+            "site", record_type.alias("record_type"), "record_id", "ts", "local_ts")
+
+    named = F.col("record_type")
+    return (part("ap_records", named, timed=False)
+            .unionAll(part("client_details", F.lit("ClientDetails"), status="ASSOCIATED"))
+            .unionAll(part("client_stats", F.lit("ClientStats"), status="ASSOCIATED"))
+            .unionAll(part("rf_records", named)).unionAll(part("client_counts", named)))
+
+
 def run_ingest_batch(spark: SparkSession, root: str) -> DataFrame:
     """Archive records the ingest emits over the whole table (batch form)."""
     return emitted_records(kept_entities(_pages(spark, root)))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+POLL_FILTER_SQL = """
+WITH timed AS (
+  SELECT site, 'ClientDetails' AS record_type, record_id, ts, local_ts FROM client_details
+  WHERE status = 'ASSOCIATED'
+  UNION ALL SELECT site, 'ClientStats', record_id, ts, local_ts FROM client_stats
+  WHERE status = 'ASSOCIATED'
+  UNION ALL SELECT site, record_type, record_id, ts, local_ts FROM rf_records
+  UNION ALL SELECT site, record_type, record_id, ts, local_ts FROM client_counts
+)
+SELECT site, record_type, record_id, ts, local_ts FROM ap_records
+UNION ALL SELECT * FROM timed WHERE ts > (local_ts - 600000) // 1000 * 1000
+"""

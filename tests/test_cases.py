@@ -401,3 +401,20 @@ def test_detail_block_and_value_of_one_name_replace_each_other(spark):
     # The Mode block replaces the earlier Mode value; the later Power value
     # replaces the Power block.
     assert got == {(("Mode",), "Channel"): "6", ((), "Power"): "max"}
+
+
+def test_poll_look_back_is_strict_and_in_whole_seconds(spark):
+    data = [(999_400_000, 1_000_000_900, "ASSOCIATED"), (999_400_001, 1_000_000_900, "ASSOCIATED"),
+            (999_400_001, 1_000_000_900, "associated"), (999_400_001, 1_000_000_900, None)]
+    records = spark.createDataFrame(data, "ts long, local_ts long, status string")
+    assert ingest.poll_filter(records).count() == 3
+    assert [r.ts for r in ingest.poll_filter(records, status="ASSOCIATED").collect()] == [999_400_001]
+    assert ingest.poll_filter(records, timed=False).count() == 4
+
+
+def test_names_resolve_to_every_oid_of_their_symbol(spark):
+    catalog = spark.createDataFrame([("M", "a", "1.2"), ("M", "a", "1.2"), ("M", "a", "1.3"), ("N", "a", "1.4")],
+                                    "module string, symbol string, oid string")
+    names = spark.createDataFrame([("M::a.7.1",), ("M::a.7.1",), ("N::a",), ("M::A",), (None,)], "name string")
+    got = {(r.name, r.oid) for r in snmp.name_to_oid(names, catalog).collect()}
+    assert got == {("M::a.7.1", "1.2.7.1"), ("M::a.7.1", "1.3.7.1"), ("N::a", "1.4"), ("M::A", None)}

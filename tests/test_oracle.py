@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from airtrace.plans import fleet, hierarchy, profile, roaming, snmp, traffic, warehouse
+from airtrace.plans import fleet, hierarchy, ingest, profile, roaming, snmp, traffic, warehouse
 from airtrace.sources import archive
 from oracle import assert_same, data_root
 
@@ -48,6 +48,8 @@ CASES = [
     (hierarchy.run_key_timeline, hierarchy.KEY_TIMELINE_SQL),
     (snmp.run_oid_subtree, snmp.OID_SUBTREE_SQL),
     (snmp.run_oid_resolve, snmp.OID_RESOLVE_SQL),
+    (snmp.run_name_to_oid, snmp.NAME_TO_OID_SQL),
+    (ingest.run_poll_filter, ingest.POLL_FILTER_SQL),
     (snmp.run_trap_source_join, snmp.TRAP_SOURCE_JOIN_SQL),
     (snmp.run_unknown_senders, snmp.UNKNOWN_SENDERS_SQL),
     (traffic.run_packet_filter, traffic.PACKET_FILTER_SQL),
