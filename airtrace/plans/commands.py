@@ -76,30 +76,29 @@ def ruled_table_lines(lines: DataFrame) -> DataFrame:
 
     Adds ``kind`` (ruler, row, other), the table's ruler line ``tbl_ln``,
     header names and spans, the cells of rows, and ``bad`` when the line
-    breaks the table rules (ruler inside a table or without a header, empty
-    header name or cell).
+    breaks the table rules (ruler inside a table, empty header name or cell).
+    A line of dashes without a header line directly above it is plain text.
     """
     w = Window.partitionBy("capture_id").orderBy("ln")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_empty = F.col("line") == ""
-    is_ruler = F.col("line").contains("---") & F.col("line").rlike(r"^[ -]+$")
-    staged = lines.select("*", is_empty.alias("__empty"), is_ruler.alias("__ruler"))
-    last_ruler = F.max(F.when(F.col("__ruler"), F.col("ln"))).over(upto)
-    last_empty = F.max(F.when(F.col("__empty"), F.col("ln"))).over(upto)
-    prev_ruler = F.max(F.when(F.col("__ruler"), F.col("ln"))).over(before)
-    prev_empty = F.max(F.when(F.col("__empty"), F.col("ln"))).over(before)
-    in_table_before = prev_ruler.isNotNull() & (prev_empty.isNull() | (prev_ruler > prev_empty))
-    staged = staged.select("*", last_ruler.alias("__lr"), last_empty.alias("__le"),
-                           in_table_before.alias("__inside"))
-    in_table = F.col("__lr").isNotNull() & (F.col("__le").isNull() | (F.col("__lr") > F.col("__le")))
+    dashes = F.col("line").contains("-") & F.col("line").rlike(r"^[ -]+$")
+    staged = lines.select("*", is_empty.alias("__empty"), dashes.alias("__dashes"))
+    # A table opens where a line of dashes directly follows its header line.
+    above = F.lag(F.when(~F.col("__empty") & ~F.col("__dashes"), F.col("line"))).over(w)
+    staged = staged.withColumn("__header", F.when(F.col("__dashes"), above))
+    opened, empty = F.when(F.col("__header").isNotNull(), F.col("ln")), F.when(F.col("__empty"), F.col("ln"))
+
+    def within(span):
+        start, end = F.max(opened).over(span), F.max(empty).over(span)
+        return start.isNotNull() & (end.isNull() | (start > end))
+
+    staged = staged.select("*", within(before).alias("__inside"), within(upto).alias("__in_table"))
+    staged = staged.withColumn("__ruler", F.col("__dashes") & F.col("__in_table"))
     kind = (F.when(F.col("__ruler"), "ruler")
-            .when(~F.col("__empty") & in_table, "row").otherwise("other"))
+            .when(~F.col("__empty") & F.col("__in_table"), "row").otherwise("other"))
     staged = staged.withColumn("kind", kind)
-    # The header is the last free line (not empty, not in a table) before the ruler.
-    free = (F.col("kind") == "other") & ~F.col("__empty")
-    header = F.last(F.when(free, F.col("line")), ignorenulls=True).over(before)
-    staged = staged.withColumn("__header", F.when(F.col("__ruler"), header))
     staged = staged.withColumn("__spans", F.when(F.col("__ruler"), _runs("line")))
     staged = staged.withColumn("__names", F.when(F.col("__ruler"), _cut("__header", "__spans")))
     table = F.last(F.when(F.col("__ruler"), F.struct(
@@ -108,8 +107,7 @@ def ruled_table_lines(lines: DataFrame) -> DataFrame:
     staged = staged.withColumn("__t", table)
     cells = F.when(F.col("kind") == "row", _cut("line", "__t.spans"))
     staged = staged.withColumn("cells_list", cells)
-    bad_ruler = F.col("__ruler") & (F.col("__inside") | F.col("__header").isNull()
-                                    | F.exists("__names", lambda x: x == ""))
+    bad_ruler = F.col("__ruler") & (F.col("__inside") | F.exists("__names", lambda x: x == ""))
     bad_row = (F.col("kind") == "row") & F.exists("cells_list", lambda x: x == "")
     return staged.select(*CAPTURE, "ln", "line", "kind", F.col("__t.tbl_ln").alias("tbl_ln"),
                          F.col("__t.names").alias("names"), "cells_list",

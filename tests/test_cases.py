@@ -418,3 +418,11 @@ def test_names_resolve_to_every_oid_of_their_symbol(spark):
     names = spark.createDataFrame([("M::a.7.1",), ("M::a.7.1",), ("N::a",), ("M::A",), (None,)], "name string")
     got = {(r.name, r.oid) for r in snmp.name_to_oid(names, catalog).collect()}
     assert got == {("M::a.7.1", "1.2.7.1"), ("M::a.7.1", "1.3.7.1"), ("N::a", "1.4"), ("M::A", None)}
+
+
+def test_dashes_open_a_table_only_under_their_header(spark):
+    texts = ["Name\n\n----\nx", "----\nx", "Id\n--\n7", "Name\n----\nx\n----\ny"]
+    caps = _captures(spark, [("show", text, None) for text in texts])
+    classified = commands.ruled_table_lines(commands.capture_lines(caps))
+    assert [(r.capture_id, r.cells) for r in commands.ruled_tables(classified).collect()] == [(2, {"Id": "7"})]
+    assert [(r.capture_id, r.reason) for r in commands.quarantine(caps, classified).collect()] == [(3, "bad_table")]
