@@ -19,6 +19,7 @@ SEGMENTS = 64
 DRAWS = 1 << 14        # precomputed random draws for each sample
 GROUP = 128            # texts handled at once
 MARKS = 1 << 26        # bits that mark texts to compare: 8 MB, whatever the input
+PART_CHARS, PART_TEXTS = 2_000_000, 2000    # of a band's texts that one task compares with as many others
 
 
 def _grouped(texts: pd.Series) -> Iterator[list[str]]:
@@ -113,6 +114,31 @@ class WeightedSampler:
         total = np.bincount(owner, weight, len(a)) - low
         return low / np.maximum(total, 1e-9)
 
+    def links(self, texts: list[str], component: np.ndarray, leads: int, threshold: float) -> list[tuple[int, int]]:
+        """Links that join the components of some texts: each of the first ``leads`` texts is compared with all after it.
+
+        Texts of one component, also one joined on the way, need no comparison.
+        """
+        owner, h, weight = self.weighted(texts)
+        weight = weight.astype(np.float64)
+        total = np.bincount(owner, weight, len(texts))
+        first = np.searchsorted(owner, np.arange(len(texts) + 1))
+        terms, term = np.unique(h, return_inverse=True)
+        own, component, found = np.zeros(len(terms)), component.copy(), []
+        for i in range(min(leads, len(texts) - 1)):
+            apart = component[i + 1:] != component[i]
+            if not apart.any():
+                continue
+            mine, rest = slice(first[i], first[i + 1]), slice(first[i + 1], None)
+            own[term[mine]] = weight[mine]
+            low = np.bincount(owner[rest] - i - 1, np.minimum(own[term[rest]], weight[rest]), len(apart))
+            own[term[mine]] = 0
+            near = i + 1 + np.flatnonzero(apart & (low >= threshold * np.maximum(total[i] + total[i + 1:] - low, 1e-9)))
+            joined, at = np.unique(component[near], return_index=True)
+            found += [(i, j) for j in near[at]]
+            component[np.isin(component, joined)] = component[i]
+        return found
+
 
 def text_node() -> Column:
     """Identity of a text: equal texts are one node; null counts as empty."""
@@ -136,6 +162,38 @@ def marked(rows: DataFrame, nodes: DataFrame) -> DataFrame:
             .where(hit).drop("bucket", "position", "bits"))
 
 
+def still_apart(keys: DataFrame, joined: DataFrame) -> DataFrame:
+    """The texts of all bands that hold several components, dealt into groups to compare.
+
+    Every two texts of a band that lie in different components meet in a group
+    (``band``, ``key``, ``part``, ``other``) where one of them has ``lead`` set. Texts of the
+    band's largest component never lead, so they are not compared with each other.
+    """
+    bucket = ["band", "key"]
+    shared = written(keys.groupBy(*bucket).agg(F.min("node").alias("low"), F.max("node").alias("high"))
+                     .where("low != high").select(*bucket), "shared-bands")
+    placed = written(keys.join(shared, bucket).join(joined, "node", "left").select(
+        *bucket, "node", "size", F.coalesce("component", "node").alias("component")), "placed")
+    sizes = placed.groupBy(*bucket, "component").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"))
+    largest = F.max(F.struct("n", "size", "component"))
+    parts = lambda n, size: F.ceil(F.greatest(n / PART_TEXTS, size / PART_CHARS, F.lit(1))).cast("int")
+    n, size = F.sum("n"), F.sum("size")
+    split = written(sizes.groupBy(*bucket).agg(
+        largest["component"].alias("main"), parts(n - largest["n"], size - largest["size"]).alias("parts"),
+        parts(n, size).alias("others"), F.count(F.lit(1)).alias("components")).where("components > 1"), "split-bands")
+    at = F.xxhash64("node")
+    group = lambda part, other: F.struct(part.cast("int").alias("part"), other.cast("int").alias("other"))
+    span = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    part, other = F.pmod(at, "parts"), F.pmod(at, "others")
+    met = F.transform(span("parts"), lambda i: group(i, other))
+    leading = F.transform(span("others"), lambda j: group(part, j))
+    lead = F.col("component") != F.col("main")
+    return (placed.join(split, bucket)
+            .withColumn("group", F.explode(F.when(lead, F.array_union(met, leading)).otherwise(met)))
+            .select(*bucket, "group.part", "group.other", "node", "component",
+                    (lead & (part == F.col("group.part"))).alias("lead")))
+
+
 def linked_texts(docs: DataFrame, threshold: float = 0.8, words: int = 5, bands: int = 12,
                  rows: int = 4) -> DataFrame:
     """Texts that have near duplicates, as ``node`` and the ``component`` they belong to.
@@ -143,10 +201,11 @@ def linked_texts(docs: DataFrame, threshold: float = 0.8, words: int = 5, bands:
     ``docs`` needs ``doc_id`` and ``text``. Two texts are linked if the weighted
     Jaccard similarity of their shingles reaches the threshold; classes are the
     connected groups of links. Equal texts are one node throughout. Texts that
-    share a band of samples are compared with the first and last text of that
-    band, and with the first that also shares the next band, never all with
-    all; the comparison is exact. At a similarity of 0.8, 99.8% of pairs share
-    a band.
+    share a band of samples are first compared with the first and last text of
+    that band, and with the first that also shares the next band. That joins most
+    of them; those of a band that are still apart are then compared with each
+    other. The comparison is exact. At a similarity of 0.8, 99.8% of pairs
+    share a band.
 
     A text without words equals only its copies.
     """
@@ -161,13 +220,15 @@ def linked_texts(docs: DataFrame, threshold: float = 0.8, words: int = 5, bands:
             for group in _grouped(batch["text"]):
                 at, keys = sampler.keys(group)
                 node = batch["node"].to_numpy()[start + at]
+                size = np.array([len(t) for t in group])[at]
                 following = np.roll(keys, -1, axis=1)
                 yield pd.DataFrame({"node": np.repeat(node, bands), "band": np.tile(np.arange(bands), len(at)),
-                                    "key": keys.ravel(), "following": following.ravel()})
+                                    "key": keys.ravel(), "following": following.ravel(),
+                                    "size": np.repeat(size, bands)})
                 start += len(group)
 
     keys = written(own.select("node", "text").mapInPandas(
-        sample, "node string, band int, key long, following long").distinct(), "band-keys")
+        sample, "node string, band int, key long, following long, size long").distinct(), "band-keys")
 
     def leaders(by: list[str], ends: list[Column]) -> DataFrame:
         shared = keys.groupBy(*by).agg(F.min("node").alias("first"), F.max("node").alias("last"))
@@ -179,12 +240,15 @@ def linked_texts(docs: DataFrame, threshold: float = 0.8, words: int = 5, bands:
              .where("node != other").select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
              .distinct())
     pairs = written(pairs, "candidates")
-    paired = written(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "compared")
-    # One text per node: of equal texts, that of one doc_id.
-    numbered = marked(own.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), paired)
-    chosen = written(numbered.select("node", "doc_id").join(paired, "node").groupBy("node")
-                     .agg(F.min("doc_id").alias("doc_id")), "chosen")
-    texts = numbered.join(chosen, ["node", "doc_id"]).dropDuplicates(["node"])
+
+    def texts_of(nodes: DataFrame) -> DataFrame:
+        """One text per node: of equal texts, that of one doc_id."""
+        numbered = marked(own.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), nodes)
+        chosen = written(numbered.select("node", "doc_id").join(nodes, "node").groupBy("node")
+                         .agg(F.min("doc_id").alias("doc_id")), "chosen")
+        return numbered.join(chosen, ["node", "doc_id"]).dropDuplicates(["node"]).select("node", "text")
+
+    texts = texts_of(written(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "compared"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sampler = WeightedSampler(idf.value, words, 1, 1)
@@ -196,7 +260,20 @@ def linked_texts(docs: DataFrame, threshold: float = 0.8, words: int = 5, bands:
 
     side = lambda name: texts.select(F.col("node").alias(name), F.col("text").alias(f"text_{name}"))
     links = pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(compare, "a string, b string")
-    return components(links)
+    joined = written(components(links), "joined")
+
+    def compare_apart(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["lead", "node"], ascending=[False, True])
+        node = rows["node"].to_numpy()
+        found = WeightedSampler(idf.value, words, 1, 1).links(
+            list(rows["text"]), pd.factorize(rows["component"])[0], int(rows["lead"].sum()), threshold)
+        return pd.DataFrame({"a": [node[i] for i, _ in found], "b": [node[j] for _, j in found]}, dtype=object)
+
+    apart = written(still_apart(keys, joined), "apart")
+    texts = texts_of(written(apart.select("node").distinct(), "apart-texts"))
+    more = apart.join(texts, "node").groupBy("band", "key", "part", "other").applyInPandas(
+        compare_apart, "a string, b string")
+    return components(joined.select(F.col("component").alias("a"), F.col("node").alias("b")).unionAll(more))
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, words: int = 5) -> DataFrame:

@@ -118,6 +118,22 @@ def test_near_copies_share_a_class(documents):
     assert near_duplicate_classes(documents([])).count() == 0
 
 
+def test_copies_alike_only_through_their_original_share_a_class(documents, monkeypatch):
+    rng = random.Random(11)
+    original = [f"w{i}" for i in range(400)]
+    rows = [(0, " ".join(original))]
+    for i in range(1, 61):
+        copy = list(original)
+        for at in rng.sample(range(40), 6):
+            copy[10 * at + 5] = f"c{i}x{at}"
+        rows.append((i, " ".join(copy)))
+    rows += [(i + 100, sentence(rng, 100)) for i in range(5)]
+    for part_texts in (2000, 7):
+        monkeypatch.setattr(near_duplicates, "PART_TEXTS", part_texts)
+        got = {r.doc_id: r.class_id for r in near_duplicate_classes(documents(rows)).collect()}
+        assert got == {i: 0 if i < 100 else i for i, _ in rows}
+
+
 def test_one_document_of_each_class_stays(documents):
     kept = one_of_each(documents(near_copies()))
     assert kept.columns == ["doc_id", "text", "node"]
