@@ -42,16 +42,17 @@ class OpenGroups:
 
         At the end the groups still open are handed on too, unless ``close_last``
         is false: then they wait for the next run, which may bring more of their rows.
+        That run hands them on even if it finds no new files.
         """
-        done = []
-
         def batch(rows: DataFrame, batch_id: int) -> None:
             handle(self._closed(rows, batch_id), f"b{batch_id:010d}")
-            done.append(batch_id)
 
         (self.stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start().awaitTermination())
-        if close_last and done:
-            handle(self._held(done[-1]), f"b{done[-1]:010d}-last")
-            empty = self.stream.sparkSession.createDataFrame([], self.stream.schema)
-            empty.write.mode("overwrite").parquet(self._path(done[-1]))
+        spark = self.stream.sparkSession
+        done = [int(path.rsplit("/", 1)[1]) for path in spark.read.text(f"{checkpoint}/commits").inputFiles()]
+        # Once handed on, the folder is empty, and the output written then must stay.
+        if close_last and done and not self._held(max(done)).isEmpty():
+            handle(self._held(max(done)), f"b{max(done):010d}-last")
+            empty = spark.createDataFrame([], self.stream.schema)
+            empty.write.mode("overwrite").parquet(self._path(max(done)))

@@ -11,6 +11,7 @@ from airtrace.plans.traffic import (byte_series, endpoint_attribution, monitored
                                     packet_filter)
 from airtrace.sources.tables import read_table
 from airtrace.streaming.ingest import read_ingested, run_ingest
+from airtrace.streaming.open_groups import OpenGroups
 from airtrace.streaming.traffic import read_byte_stream, run_byte_stream
 from oracle import data_root
 
@@ -37,6 +38,17 @@ def test_ingest_stream_equals_batch_across_restart(spark):
     assert _same(streamed, emitted_records(kept_entities(pages)))
 
 
+def test_a_closing_run_without_new_files_hands_on_open_groups(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame([("a", 1), ("a", 2), ("b", 1)], "site string, at long").write.parquet(f"{work}/in")
+    groups = OpenGroups(spark.readStream.schema("site string, at long").parquet(f"{work}/in"), f"{work}/open", ["site"], "at")
+    got = []
+    for close_last, want in ((False, [("a", 1)]), (True, [("a", 2), ("b", 1)]), (True, [])):
+        got.clear()
+        groups.run(lambda rows, name: got.extend(map(tuple, rows.collect())), f"{work}/checkpoint", close_last)
+        assert sorted(got) == want
+
+
 def test_byte_stream_equals_batch(spark):
     root = data_root("sf0.001")
     packets = read_table(spark, root, "packets")
