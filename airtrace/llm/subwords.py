@@ -5,10 +5,12 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import lru_cache
 from itertools import chain
+from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -24,14 +26,22 @@ LONG_UNIT = 64  # characters; longer units are not kept in memory
 UNITS = re.compile(r" *[^ \n]+|\n| +")
 
 
+class Cut(NamedTuple):
+    """A unit's ids, the merges tried for them, and the cuts that follow if one of these is skipped."""
+
+    ids: list[int]
+    tried: int
+    skipping: dict[int, Cut]
+
+
 class DropoutEncoder:
-    """Byte-pair merges by score; each candidate is skipped when its keyed hash says so.
+    """Byte-pair merges by score; every occurrence of a unit skips merges of its own.
 
-    The hash is keyed by seed, variant, unit, merged piece and place. One variant
-    always cuts a unit alike, so results repeat and units are cached.
+    The draws are seeded by seed and text. What a unit becomes depends only on which
+    of its merges are skipped, so the cuts are cached by that.
     """
 
-    def __init__(self, model_file: str, dropout: float, seed: int, cache_size: int = 400_000):
+    def __init__(self, model_file: str, dropout: float, seed: int, cache_size: int = 800_000):
         import sentencepiece
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         size = model.get_piece_size()
@@ -46,24 +56,23 @@ class DropoutEncoder:
                 self.bytes[i] = piece.replace(SPACE, " ").encode()
         best_first = sorted(self.ids, key=lambda p: -model.get_score(self.ids[p]))
         self.rank = {piece: i for i, piece in enumerate(best_first, 1)}
-        self.limit, self.seed = int(dropout * (1 << 32)), seed << 20
-        self.caches: dict[int, dict[str, list[int]]] = {}
-        self.cache_size = cache_size
+        self.dropout, self.seed = dropout, seed
+        self.cache: dict[str, Cut] = {}
+        self.cached, self.cache_size = 0, cache_size
 
-    def _unit(self, variant: int, unit: str) -> list[int]:
-        """The agenda: the best-scored, leftmost merge comes first.
+    def _unit(self, unit: str, skips: Collection[int]) -> Cut:
+        """The agenda: the best-scored, leftmost merge comes first; ``skips`` has the numbers of those to skip.
 
         An entry is the merge's rank and its left symbol in one number; it is out
         of date once that symbol's pair has another rank.
         """
         symbols = [SPACE if c == " " else LITERAL if c == SPACE else c for c in unit]
         n = len(symbols)
-        rank, limit = self.rank.get, self.limit
+        rank, tried = self.rank.get, 0
         pairs = [rank(a + b, 0) for a, b in zip(symbols, symbols[1:])] + [0]
         agenda = [(r << 32) | i for i, r in enumerate(pairs) if r]
         if not agenda:
-            return self._ids(symbols)
-        key = xxhash.xxh64_intdigest(unit, self.seed + variant) if limit else 0
+            return Cut(self._ids(symbols), 0, {})
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
         heapq.heapify(agenda)
         while agenda:
@@ -71,7 +80,8 @@ class DropoutEncoder:
             i, r = entry & 0xFFFFFFFF, entry >> 32
             if pairs[i] != r:
                 continue
-            if limit and ((key ^ entry) * 0x9E3779B97F4A7C15 >> 32) & 0xFFFFFFFF < limit:
+            tried += 1
+            if tried - 1 in skips:
                 pairs[i] = 0
                 continue
             j = after[i]
@@ -90,7 +100,7 @@ class DropoutEncoder:
                 pairs[h] = r = rank(symbols[h] + piece, 0)
                 if r:
                     heapq.heappush(agenda, (r << 32) | h)
-        return self._ids(symbols)
+        return Cut(self._ids(symbols), tried, {})
 
     def _ids(self, symbols: list) -> list[int]:
         out = []
@@ -101,22 +111,48 @@ class DropoutEncoder:
                 out += [self.byte_ids[b] for b in (SPACE if symbol == LITERAL else symbol).encode()]
         return out
 
-    def encode(self, text: str, variant: int = 0) -> list[int]:
+    def _dropped(self, unit: str, cut: Cut, at: int, gaps: Iterator[int]) -> Cut:
+        """The cut of one occurrence whose first skipped merge is number ``at``."""
+        if len(unit) > LONG_UNIT:
+            skips = {at}
+            while at < 3 * len(unit):  # a unit never tries more merges
+                at += next(gaps)
+                skips.add(at)
+            return self._unit(unit, skips)
+        skips = set()
+        while at < cut.tried:
+            skips.add(at)
+            if at not in cut.skipping:
+                cut.skipping[at] = self._unit(unit, skips)
+                self.cached += 1
+            cut = cut.skipping[at]
+            at += next(gaps)
+        return cut
+
+    def encode(self, text: str) -> list[int]:
         if not text:
             return []
-        cache = self.caches.setdefault(variant, {})
         units = UNITS.findall(" " + text)
-        fresh = set(units).difference(cache)
-        if len(cache) + len(fresh) > self.cache_size:
-            cache.clear()
-            fresh = set(units)
+        fresh = set(units).difference(self.cache)
+        if self.cached + len(fresh) > self.cache_size:
+            self.cache.clear()
+            self.cached, fresh = 0, set(units)
         for unit in fresh:
-            cache[unit] = self._unit(variant, unit)
-        ids = list(chain.from_iterable(map(cache.__getitem__, units)))
+            self.cache[unit] = self._unit(unit, ())
+        self.cached += len(fresh)
+        cuts = list(map(self.cache.__getitem__, units))
+        if self.dropout:
+            draws = np.random.default_rng(xxhash.xxh64_intdigest(text, self.seed))
+            first = draws.geometric(self.dropout, len(units)) - 1
+            gaps = chain.from_iterable(iter(lambda: draws.geometric(self.dropout, 256).tolist(), None))
+            tried = np.fromiter((cut.tried for cut in cuts), np.int64, len(cuts))
+            for i in np.flatnonzero(first < tried).tolist():
+                cuts[i] = self._dropped(units[i], cuts[i], int(first[i]), gaps)
         for unit in fresh:
             if len(unit) > LONG_UNIT:
-                del cache[unit]
-        return ids
+                del self.cache[unit]
+                self.cached -= 1
+        return list(chain.from_iterable([cut.ids for cut in cuts]))
 
     def decode(self, ids: list[int]) -> str:
         return b"".join([self.bytes[i] for i in ids]).decode()[1:]
@@ -128,13 +164,12 @@ def shared_encoder(model_file: str, dropout: float, seed: int) -> DropoutEncoder
     return DropoutEncoder(model_file, dropout, seed)
 
 
-def encode_documents(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 1,
-                     variants: int = 2) -> DataFrame:
+def encode_documents(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 1) -> DataFrame:
     """Encode every text (``doc_id``, ``text``) with merge dropout.
 
     Returns ``doc_id``, ``ids`` and ``lossless`` (the ids decode to the text).
-    Documents are dealt to ``variants`` segmentations by a hash of their text and the
-    seed; another seed gives other cuts, the same seed the same ones. Without
+    Every occurrence of a word is cut anew, also within a document; another
+    seed gives other cuts, the same seed the same ones. Without
     dropout the ids are those of plain encoding, except that a space mark in the
     text itself is kept as bytes.
 
@@ -146,7 +181,7 @@ def encode_documents(docs: DataFrame, model_file: str, dropout: float = 0.1, see
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.iloc[start:start + 500]
-                ids = [encoder.encode(t or "", xxhash.xxh32_intdigest(t or "", seed) % variants) for t in part["text"]]
+                ids = [encoder.encode(t or "") for t in part["text"]]
                 same = [encoder.decode(i) == (t or "") for i, t in zip(ids, part["text"])]
                 yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "ids": ids, "lossless": same})
 

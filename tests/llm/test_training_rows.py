@@ -72,6 +72,18 @@ def test_subwords_decode_to_the_text_and_vary(documents):
     assert encode_documents(documents([]), model).count() == 0
 
 
+@needs_tokenizers
+def test_every_occurrence_of_a_word_is_cut_anew():
+    own = DropoutEncoder(os.path.join(TOKENIZERS, "piece_bpe_32k.model"), 0.1, 1)
+    text = "\n".join(["of"] * 5000)
+    ids = own.encode(text)
+    assert own.decode(ids) == text and ids == own.encode(text)
+    whole = ids.count(own.ids["of"]) / 4999
+    assert 0.87 < whole < 0.93
+    long = "internationalization" * 10
+    assert own.decode(own.encode(long)) == long and own.encode(long + " a") != own.encode(long + " b")
+
+
 def test_digests_follow_the_next_document(documents):
     rng = random.Random(1)
     words = ["north", "south", "river", "stone", "light", "paper", "über"]
