@@ -46,17 +46,19 @@ def _features(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[n
     """Places of the selected windows and the text each lies in.
 
     A window's rarity is its entropy's distance from that of ordinary prose. Of
-    each run of neighbouring windows the rarest, first one wins.
+    each run of neighbouring windows the rarest, first one wins. Only runs that lie
+    wholly inside one text count, so its neighbours have no influence.
     """
     place = np.arange(len(data) - WINDOW + 1)
     key = ((1000 - np.abs(_entropies(data) - TYPICAL)) << 40) | place
     for step in (1, 2, 4, 8, 16, 32):
         key = np.minimum(key[:-step], key[step:])
     winner = key & ((1 << 40) - 1)
-    edge = np.concatenate([[0], np.flatnonzero(np.diff(winner)) + 1, [len(winner)]])
+    last = ends - 2 * WINDOW + 2    # from here on a run would reach into the next text
+    edge = np.unique(np.concatenate([starts, last, np.flatnonzero(np.diff(winner)) + 1]))
     texts = np.searchsorted(starts, edge[:-1], "right") - 1
     won = winner[edge[:-1]]
-    inside = (np.diff(edge) >= LEAST_WINS) & (won >= starts[texts]) & (won + WINDOW <= ends[texts])
+    inside = (np.diff(edge) >= LEAST_WINS) & (edge[:-1] < last[texts])
     places, texts = won[inside], texts[inside]
     none = np.setdiff1d(np.arange(len(starts)), texts)
     texts = np.concatenate([texts, none])

@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from airtrace.llm.digests import compare_digests
+from airtrace.llm.digests import compare_digests, digest
 from airtrace.llm.packing import pack_documents
 from airtrace.llm.preferences import preference_examples
 from airtrace.llm.quality import PositiveUnlabelledModel, fit_quality, held_out, score_quality
@@ -84,6 +84,14 @@ def test_every_occurrence_of_a_word_is_cut_anew():
     assert own.decode(own.encode(long)) == long and own.encode(long + " a") != own.encode(long + " b")
 
 
+def test_a_digest_does_not_depend_on_neighbours():
+    rng = random.Random(4)
+    texts = [bytes(rng.choices(b"abcdefgh ,.XYZ019", k=rng.randint(1, 900))) for _ in range(60)]
+    alone = [digest([text])[0].tobytes() for text in texts]
+    assert [d.tobytes() for d in digest(texts)] == alone
+    assert [d.tobytes() for d in digest(texts[::-1])] == alone[::-1]
+
+
 def test_digests_follow_the_next_document(documents):
     rng = random.Random(1)
     words = ["north", "south", "river", "stone", "light", "paper", "über"]
