@@ -331,10 +331,14 @@ def spaced_tables(lines: DataFrame, command: str = PROCESS_CPU_COMMAND) -> DataF
 
 
 def process_cpu(spaced: DataFrame) -> DataFrame:
-    """Per capture, each process name with its integer CPU use; the later line wins."""
+    """Per capture, each process name with its integer CPU use; the later line wins.
+
+    The next column's text may begin inside the CPU cell, so only the part before
+    the first space counts: ``39 (`` gives 39. Text that is no integer gives NULL.
+    """
     named = spaced.select("capture_id", "controller", "cycle", "line",
                           F.col("cells")["Name"].alias("name"),
-                          F.col("cells")["CPU Use"].try_cast("int").alias("cpu_use"))
+                          F.substring_index(F.col("cells")["CPU Use"], " ", 1).try_cast("int").alias("cpu_use"))
     return (named.where(F.col("name").isNotNull())
             .groupBy("capture_id", "controller", "cycle", "name")
             .agg(F.max_by("cpu_use", "line").alias("cpu_use")))

@@ -77,13 +77,15 @@ def hierarchy_nest(records: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -
     return numbered.select(*PATH, "depth", "record_type", "record_id", "ord")
 
 
-def hierarchy_select(records: DataFrame, depth: int = 2, period_ms: int = DEFAULT_BLOCK_MS) -> DataFrame:
+def hierarchy_select(records: DataFrame, depth: int = 2, period_ms: int | None = None) -> DataFrame:
     """Each subtree at ``depth`` of the AP-radio-slot-client tree as JSON.
 
     A subtree holds the records at or below ``depth`` on its branch; records
     filed higher up or on the WLAN branch are left out. One document per
-    subtree and period of ``period_ms``: ``{"path": {...}, "records":
-    {type: [records in read order]}}``.
+    subtree: ``{"path": {...}, "records": {type: [records in read order]}}``.
+
+    With ``period_ms`` there is one document per subtree and period, which
+    bounds a document where an AP's history is long.
     """
     if not 1 <= depth <= len(RADIO_PATH):
         raise ValueError(f"depth must be 1 to {len(RADIO_PATH)}")
@@ -91,16 +93,19 @@ def hierarchy_select(records: DataFrame, depth: int = 2, period_ms: int = DEFAUL
     branch = records.where(F.col("wlan").isNull() & ~F.col("record_type").isin(
         "ClientCounts", "ClientTraffics"))
     below = branch.where(F.col("depth") >= _tree_depth(depth))
-    staged = below.withColumn("period", F.floor(F.col("ts") / period_ms).cast("long"))
+    period = []
+    if period_ms is not None:
+        below = below.withColumn("period", F.floor(F.col("ts") / period_ms).cast("long"))
+        period = ["period"]
     item = F.struct(F.col("site"), F.col("__file_rank").alias("file_rank"), "line_no",
                     "record_id", "ts", *[c for c in RADIO_PATH[depth:]])
-    per_type = staged.groupBy(*keys, "period", "record_type").agg(
+    per_type = below.groupBy(*keys, *period, "record_type").agg(
         F.sort_array(F.collect_list(item)).alias("items"))
-    docs = per_type.groupBy(*keys, "period").agg(
+    docs = per_type.groupBy(*keys, *period).agg(
         F.map_from_entries(F.collect_list(F.struct("record_type", "items"))).alias("records"))
-    doc = F.to_json(F.struct(F.struct(*keys).alias("path"), "period", "records"),
+    doc = F.to_json(F.struct(F.struct(*keys).alias("path"), *period, "records"),
                     {"ignoreNullFields": "false"})
-    return docs.select(*keys, "period", doc.alias("document"))
+    return docs.select(*keys, *period, doc.alias("document"))
 
 
 def _tree_depth(depth: int) -> int:
@@ -135,7 +140,7 @@ def run_hierarchy_nest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_hierarchy_select(spark: SparkSession, root: str) -> DataFrame:
-    """Radio subtrees (depth 2) as JSON documents per hour."""
+    """Every radio's subtree (depth 2) as one JSON document."""
     return hierarchy_select(tree_records(spark, root), depth=2)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from airtrace.functions.json import is_json
 from airtrace.functions.time import whole_seconds_ms
 from airtrace.session import scratch_dir
 from airtrace.sources.tables import read_table
@@ -39,16 +40,6 @@ BODY_SCHEMA = T.StructType([T.StructField("queryResponse", T.StructType([
 ]))])
 
 
-def is_json(text: Column) -> Column:
-    """Whether the whole text is one JSON value.
-
-    The parser stops after the first value, so the text is tried inside an array
-    and inside an object: nothing but one value fits both.
-    """
-    fits = [F.try_parse_json(F.concat(F.lit(a), text, F.lit(b))).isNotNull() for a, b in (("[", "]"), ('{"v":', "}"))]
-    return fits[0] & fits[1]
-
-
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``valid`` (the body is JSON), the response header fields and the entity list."""
     qr = F.from_json("body", BODY_SCHEMA)["queryResponse"]
@@ -309,8 +300,9 @@ def conform_schema(entities: DataFrame) -> DataFrame:
 
     ``bigint`` if every non-null value is an integral number, ``double`` if
     numeric with a fraction anywhere, ``boolean`` if all booleans, else
-    ``string`` (quoted numbers are strings). ``@``/``$`` fields and fields
-    holding objects or arrays are left out.
+    ``string`` (quoted numbers are strings). ``@``/``$`` fields are left out.
+    Objects and arrays have no type here: a field that holds nothing else is
+    left out too, and a field that holds both is typed by its other values.
     """
     payloads = entities.where(F.col("payload").isNotNull()).select(
         "record_type", F.from_json("payload", "map<string,variant>").alias("m"))
@@ -324,30 +316,19 @@ def conform_schema(entities: DataFrame) -> DataFrame:
         F.count_if(F.col("k") == "frac").alias("__frac"),
         F.count_if(F.col("k") == "bool").alias("__bool"),
         F.count_if(F.col("k") == "text").alias("__text"))
-    scalar = per.where((F.col("__nested") == 0) & ~F.col("field").startswith("@")
+    plain = F.col("present") - F.col("__nested")
+    scalar = per.where(((plain > 0) | (F.col("__nested") == 0)) & ~F.col("field").startswith("@")
                        & ~F.col("field").startswith("$"))
     numeric = F.col("__int") + F.col("__frac")
-    kind = (F.when((F.col("present") > 0) & (F.col("__int") == F.col("present")), "bigint")
-            .when((F.col("present") > 0) & (numeric == F.col("present")), "double")
-            .when((F.col("present") > 0) & (F.col("__bool") == F.col("present")), "boolean")
+    kind = (F.when((plain > 0) & (F.col("__int") == plain), "bigint")
+            .when((plain > 0) & (numeric == plain), "double")
+            .when((plain > 0) & (F.col("__bool") == plain), "boolean")
             .otherwise("string"))
     out = scalar.join(totals, "record_type")
     return out.select("record_type", "field", kind.alias("type"), F.col("present").cast("long"),
                       (F.col("__total") - F.col("present")).cast("long").alias("nulls"))
 
 
-def project_to_schema(entities: DataFrame, schema: DataFrame, record_type: str,
-                      spark: SparkSession) -> DataFrame:
-    """Project every payload of ``record_type`` onto the inferred columns:
-    extra fields are dropped and missing ones become NULL."""
-    cols = [(r["field"], r["type"]) for r in
-            schema.where(F.col("record_type") == record_type).orderBy("field").collect()]
-    m = F.from_json("payload", "map<string,variant>")
-    rows = entities.where(F.col("record_type") == record_type).withColumn("__m", m)
-    return rows.select("site", "record_type", "poll_ts", "record_id",
-                       *[F.try_variant_get(F.col("__m")[f], "$", t).alias(f) for f, t in cols])
-
-
 # ---------------------------------------------------------------- jobs
 
 def _pages(spark, root):

@@ -7,24 +7,28 @@ rows in that order; it is computed per block of a file's lines plus the row
 counts of all earlier blocks, never with one window over a whole site and
 type, and a block stays bounded even if a file was never rotated.
 
-Spark names its own output files, so the sink stores ``seq`` in every record
-and the reader sorts by it; the landed layout ``<site>/<Type>_<epoch>.json``
-is read with the line order recovered from the file splits.
+The sink writes the landed layout, ``<site>/<Type>[_<epoch s>].json``, and the
+reader recovers the order of all lines from the files alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from airtrace.functions.json import is_json
+from airtrace.operators.dimension import join_dimension, materialise
 from airtrace.operators.ordered import row_ordinal
 from airtrace.session import scratch_dir
-from airtrace.sources.tables import (ARCHIVE_TABLES, file_rank, file_suffix, read_table,
+from airtrace.sources.tables import (ARCHIVE_TABLES, ENVELOPE, file_rank, file_suffix, read_table,
                                      with_record_type)
 
-# Rows per archive file before the sink starts a new one.
-MAX_RECORDS_PER_FILE = 500_000  # files of some hundred MB
+# Bytes of an archive file after which the sink starts a new one.
+MAX_FILE_BYTES = 256 << 20
 
 # Lines of one file per block of the read-order scans, so a file that was
 # never rotated is still numbered by many tasks.
@@ -70,51 +74,134 @@ def archive_scan(spark: SparkSession, root: str) -> DataFrame:
         "site", "record_type", "file_name", "line_no", "suffix", "record_id", "seq")
 
 
-def write_archive(records: DataFrame, out_dir: str,
-                  max_records: int = MAX_RECORDS_PER_FILE) -> str:
-    """Append records as JSON Lines, one folder per site and record type.
+def write_lines(lines: DataFrame, out_dir: str) -> None:
+    """Write each (site, file_name) of ``lines`` as the one file ``<out_dir>/<site>/<file_name>``.
 
-    A new file starts past ``max_records`` rows. Records must carry ``seq``,
-    which restores read order when the archive is read back. Rows are range
-    partitioned on (site, record type, seq), so one busy site and type is
-    written by many tasks, each a contiguous stretch of the read order.
+    ``lines`` has ``site``, ``file_name``, the text ``line`` and ``place``, which orders
+    the lines of a file. Spark names its files itself, so each is written to a folder of
+    its own and then moved; moving changes no data. An existing file is never replaced.
+    """
+    spark = lines.sparkSession
+    staged = f"{out_dir.rstrip('/')}/_staged-{uuid.uuid4().hex[:12]}"
+    (lines.repartition("site", "file_name").sortWithinPartitions("site", "file_name", "place")
+     .select("site", "file_name", "line").write.partitionBy("site", "file_name").text(staged))
+    path_of = spark._jvm.org.apache.hadoop.fs.Path
+    config = spark._jsc.hadoopConfiguration()
+    files = path_of(out_dir).getFileSystem(config)
+    for status in files.globStatus(path_of(f"{staged}/*/*/part-*")):
+        part = status.getPath()
+        name, site = (unquote(level.getName().split("=", 1)[1])
+                      for level in (part.getParent(), part.getParent().getParent()))
+        folder = path_of(path_of(out_dir), site)
+        files.mkdirs(folder)
+        to = path_of(folder, name)
+        if files.exists(to) or not files.rename(part, to):
+            raise FileExistsError(f"cannot write {to.toString()}")
+    files.delete(path_of(staged), True)
+
+
+def landed_line(columns: list[str]) -> Column:
+    """A record as archived JSON: its envelope under the landed names, then its payload fields."""
+    named = {"record_id": "@id", "ts": "$timestamp", "local_ts": "$local_timestamp"}
+    places = ("site", "record_type", "file_name", "line_no", "suffix", "seq")
+    return F.to_json(F.struct(*[F.col(c).alias(named.get(c, c)) for c in columns if c not in places]))
+
+
+def archive_files(records: DataFrame, max_bytes: int = MAX_FILE_BYTES,
+                  lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+    """Lines for :func:`write_lines`: the file of each record follows from the bytes before it.
+
+    Records have the archive envelope, ``record_type`` and ``seq``. A record belongs to
+    the file in whose share of ``max_bytes`` it starts, so no file exceeds the limit by
+    more than one record. Bytes are summed per block of ``lines_per_block`` records and
+    over the blocks before it, never over a whole site and type in one task. A full file
+    is named ``<type>_<epoch s>.json`` after its last collection time, or the next free
+    second; the last file has no suffix.
     """
-    (records.repartitionByRange("site", "record_type", "seq")
-     .sortWithinPartitions("site", "record_type", "seq")
-     .write.mode("append").option("maxRecordsPerFile", max_records)
-     .partitionBy("site", "record_type").json(out_dir))
+    stream = ["site", "record_type"]
+    sized = records.select(*stream, "local_ts", F.col("seq").alias("place"),
+                           F.floor(F.col("seq") / lines_per_block).alias("__blk"),
+                           landed_line(records.columns).alias("line")).withColumn("__size", F.octet_length("line") + 1)
+    blocks = sized.groupBy(*stream, "__blk").agg(F.sum("__size").alias("__total"))
+    earlier = Window.partitionBy(*stream).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(*stream, "__blk", F.coalesce(F.sum("__total").over(earlier), F.lit(0)).alias("__before"))
+    inside = Window.partitionBy(*stream, "__blk").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.col("__before") + F.coalesce(F.sum("__size").over(inside), F.lit(0))
+    lines = materialise(join_dimension(sized, blocks, [*stream, "__blk"])
+                        .withColumn("__file", F.floor(start / max_bytes))
+                        .select(*stream, "__file", "local_ts", "place", "line"), "archive-lines")
+    order = Window.partitionBy(*stream).orderBy("__file")
+    files = (lines.groupBy(*stream, "__file").agg(F.max(F.floor(F.col("local_ts") / 1000)).alias("__s"))
+             .withColumn("__n", F.row_number().over(order)))
+    # Seconds rise from file to file: each is at least one above the one before.
+    second = F.max(F.col("__s") - F.col("__n")).over(order) + F.col("__n")
+    suffix = F.when(F.lead("__file").over(order).isNull(), "").otherwise(F.concat(F.lit("_"), second))
+    files = files.select(*stream, "__file", F.concat("record_type", suffix, F.lit(".json")).alias("file_name"))
+    return join_dimension(lines, files, [*stream, "__file"]).select("site", "file_name", "place", "line")
+
+
+def write_archive(records: DataFrame, out_dir: str, max_bytes: int = MAX_FILE_BYTES) -> str:
+    """Write records as JSON Lines, ``<site>/<type>[_<epoch s>].json``, new files past ``max_bytes``."""
+    write_lines(archive_files(records, max_bytes), out_dir)
     return out_dir
 
 
-def read_archive(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an archive written by :func:`write_archive` with a declared schema,
-    columns in the schema's order (the site and type come from the folders)."""
-    return spark.read.schema(schema).json(path).select(*schema.fieldNames())
+def read_archive(spark: SparkSession, folder: str, payload: T.StructType) -> DataFrame:
+    """All records of an archive with their read positions and the fields named by ``payload``."""
+    fields = F.from_json("text", payload)
+    return read_landed_archive(spark, folder).where("valid").withColumn("__p", fields).select(
+        "site", "record_type", "file_name", "suffix", "line", "seq", "record_id", "ts", "local_ts", "__p.*")
 
 
 def read_landed_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Read landed ``<site>/<Type>[_<epoch s>].json`` files.
+    """Read landed ``<site>/<Type>[_<epoch s>].json`` files, one row per line.
+
+    Returns ``site``, ``record_type`` (the file name up to its first ``_`` or ``.json``),
+    ``file_name``, ``suffix``, ``line`` (the line's number in its file, from 1), ``seq``
+    (its place in the read order of its site and type), the record's ``record_id``,
+    ``ts`` and ``local_ts``, the ``text``, and ``valid``: whether the text is JSON. Lines
+    that are not keep their place.
 
-    Returns the envelope (site, record_type, file_name, line_no, record_id,
-    ts, local_ts) and the raw ``line``. The line number is recovered from
-    each split's start offset and the row order within the split.
+    Spark may split a file anywhere. The rows of one split are numbered without gaps as
+    they are read, and a table with one row per split adds the lines before it, so the
+    result does not depend on the splits and the lines themselves are never sorted.
     """
     raw = spark.read.text(f"{folder.rstrip('/')}/*/*.json").select(
-        "value", F.col("_metadata.file_path").alias("__path"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("__block"),
-        F.monotonically_increasing_id().alias("__row"))
-    staged = raw.select(
-        F.element_at(F.split("__path", "/"), -2).alias("site"),
-        F.regexp_extract("file_name", r"^([^_.]+)", 1).alias("record_type"),
-        "file_name", "__block", "__row", F.col("value").alias("line"))
-    numbered = row_ordinal(staged, ["site", "file_name"], "__block", ["__block", "__row"], "line_no")
-    return numbered.select(
-        "site", "record_type", "file_name", "line_no",
-        F.get_json_object("line", "$['@id']").try_cast("long").alias("record_id"),
-        F.get_json_object("line", "$['$timestamp']").try_cast("long").alias("ts"),
-        F.get_json_object("line", "$['$local_timestamp']").try_cast("long").alias("local_ts"),
-        "line")
+        F.col("value").alias("text"), F.col("_metadata.file_path").alias("__path"),
+        F.col("_metadata.file_block_start").alias("__start"), F.monotonically_increasing_id().alias("__row"))
+    parts = F.split("__path", "/")
+    name = F.url_decode(F.replace(F.element_at(parts, -1), F.lit("+"), F.lit("%2B")))
+    site = F.url_decode(F.replace(F.element_at(parts, -2), F.lit("+"), F.lit("%2B")))
+
+    def field(key: str) -> Column:
+        return F.get_json_object("text", f"$['{key}']").try_cast("long")
+
+    # Written once: row numbers must not be drawn anew between counting and joining.
+    lines = materialise(raw.select(
+        site.alias("site"), F.regexp_extract(name, r"^(.*?)(_|\.json$)", 1).alias("record_type"),
+        name.alias("file_name"), "__start", "__row", is_json(F.col("text")).alias("valid"),
+        field("@id").alias("record_id"), field("$timestamp").alias("ts"),
+        field("$local_timestamp").alias("local_ts"), "text"), "landed-lines")
+    split = ["site", "record_type", "file_name", "__start"]
+    splits = lines.groupBy(*split).agg(F.min("__row").alias("__first"), F.count(F.lit(1)).alias("__n"))
+    before = F.coalesce(F.sum("__n").over(Window.partitionBy("site", "file_name").orderBy("__start")
+                                          .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    earlier = F.coalesce(F.sum("__n").over(Window.partitionBy("site", "record_type")
+                                           .orderBy(file_rank(), "file_name", "__start")
+                                           .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    splits = splits.select(*split, "__first", before.alias("__before"), earlier.alias("__earlier"))
+    at = F.col("__row") - F.col("__first") + 1
+    return join_dimension(lines, splits, split).select(
+        "site", "record_type", "file_name", file_suffix().alias("suffix"), (F.col("__before") + at).alias("line"),
+        (F.col("__earlier") + at).alias("seq"), "record_id", "ts", "local_ts", "text", "valid")
+
+
+def landed_archive_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Read positions of all landed lines; those that are not JSON go to a rejects table."""
+    lines = read_landed_archive(spark, folder)
+    (lines.where(~F.col("valid")).select("site", "file_name", "line", "text")
+     .write.mode("errorifexists").parquet(scratch_dir(spark, "rejected-lines")))
+    return lines.where("valid").select("site", "record_type", "file_name", "suffix", "line", "seq", "record_id")
 
 
 def run_archive_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -123,10 +210,11 @@ def run_archive_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_archive_sink(spark: SparkSession, root: str) -> DataFrame:
-    """Write the client stats archive as JSON Lines and read it back in order."""
-    rows = with_seq(with_record_type(read_table(spark, root, "client_stats"), "client_stats"))
-    out = write_archive(rows, scratch_dir(spark, "archive"))
-    return read_archive(spark, out, rows.schema)
+    """Write the client stats archive as landed JSON Lines files and read it back."""
+    table = read_table(spark, root, "client_stats")
+    rows = with_seq(with_record_type(table, "client_stats"))
+    payload = T.StructType([f for f in table.schema if f.name not in ENVELOPE])
+    return read_archive(spark, write_archive(rows, scratch_dir(spark, "archive")), payload)
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -9,11 +9,13 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from airtrace.plans.warehouse import latest_lookup
 from airtrace.sources import archive
-from airtrace.sources.tables import read_table, with_record_type
+from airtrace.sources.tables import ENVELOPE, read_table, with_record_type
 from oracle import data_root
 
 
@@ -34,28 +36,81 @@ def test_landed_files_keep_line_order(spark):
     _write_lines(folder, "site-a", "AccessPointDetails_9.json", [rec(3, "a")])
     _write_lines(folder, "site-a", "AccessPointDetails.json", [rec(4, "c"), rec(5, "c2"), rec(6, "c3")])
     rows = archive.read_landed_archive(spark, folder)
-    got = {(r.file_name, r.line_no): r.record_id for r in rows.collect()}
+    got = {(r.file_name, r.line): r.record_id for r in rows.collect()}
     assert got == {("AccessPointDetails_10.json", 1): 1, ("AccessPointDetails_10.json", 2): 2,
                    ("AccessPointDetails_9.json", 1): 3, ("AccessPointDetails.json", 1): 4,
                    ("AccessPointDetails.json", 2): 5, ("AccessPointDetails.json", 3): 6}
-    seqs = archive.with_seq(rows.select("site", "record_type", "file_name", "line_no", "record_id"))
-    assert [r.record_id for r in seqs.orderBy("seq").collect()] == [3, 1, 2, 4, 5, 6]
-    names = rows.select("site", "record_type", "file_name", "line_no", "record_id", "ts",
-                        F.get_json_object("line", "$.macAddress").alias("macAddress"),
-                        F.get_json_object("line", "$.name").alias("name"),
+    assert [r.record_id for r in rows.orderBy("seq").collect()] == [3, 1, 2, 4, 5, 6]
+    names = rows.select("site", "record_type", "file_name", F.col("line").alias("line_no"), "record_id", "ts",
+                        F.get_json_object("text", "$.macAddress").alias("macAddress"),
+                        F.get_json_object("text", "$.name").alias("name"),
                         F.lit(None).cast("string").alias("apName"),
                         F.lit(None).cast("string").alias("baseRadioMac"),
                         F.lit(None).cast("long").alias("slotId"))
     assert [r.apName for r in latest_lookup(names).collect()] == ["c3"]
 
 
-def test_sink_round_trip_keeps_every_row_in_order(spark):
-    rows = with_record_type(read_table(spark, data_root("sf0.001"), "client_stats"), "client_stats")
-    seqd = archive.with_seq(rows)
+@pytest.fixture
+def split_bytes(spark):
+    """Sets the size at which Spark splits files, and restores it."""
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    yield lambda size: spark.conf.set(key, size)
+    spark.conf.set(key, before)
+
+
+def test_positions_do_not_depend_on_file_splits(spark, split_bytes):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    many = [{"@id": i, "text": "é" * (i * 7 % 60)} for i in range(300)]
+    _write_lines(folder, "north + east 50%", "ClientStats_12.json", many)
+    _write_lines(folder, "north + east 50%", "ClientStats.json", many[:9])
+    _write_lines(folder, "b", "Radios.json", many[:1] * 3)
+    want = [("b", "Radios", None, 1 + i, 1 + i, 0) for i in range(3)]
+    want += [("north + east 50%", "ClientStats", 12, 1 + i, 1 + i, i) for i in range(300)]
+    want += [("north + east 50%", "ClientStats", None, 1 + i, 301 + i, i) for i in range(9)]
+    for size in (700, 5_000, 1 << 27):
+        split_bytes(size)
+        rows = archive.landed_archive_scan(spark, folder).orderBy("site", "record_type", "seq").drop("file_name")
+        assert [tuple(r) for r in rows.collect()] == want
+
+
+def test_lines_that_are_not_json_are_rejected_and_keep_their_place(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{folder}/s")
+    with open(f"{folder}/s/ClientStats.json", "w") as fh:
+        fh.write('{"@id": 1}\n{"@id": 2\n\n{"@id": "4"}')  # cut short, and an empty line
+    rows = archive.read_landed_archive(spark, folder).orderBy("line")
+    assert [(r.line, r.record_id, r.valid) for r in rows.collect()] == [
+        (1, 1, True), (2, rows.collect()[1].record_id, False), (3, None, False), (4, 4, True)]
+    assert [r.line for r in archive.landed_archive_scan(spark, folder).orderBy("line").collect()] == [1, 4]
+
+
+@pytest.mark.parametrize("lines_per_block", [7, 100_000])
+def test_sink_starts_files_by_size_and_keeps_order(spark, lines_per_block):
+    table = read_table(spark, data_root("sf0.001"), "client_stats")
+    rows = archive.with_seq(with_record_type(table, "client_stats"))
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/archive"
-    archive.write_archive(seqd, out, max_records=100)
-    back = archive.read_archive(spark, out, seqd.schema)
+    archive.write_lines(archive.archive_files(rows, 20_000, lines_per_block), out)
+    payload = T.StructType([f for f in table.schema if f.name not in ENVELOPE])
+    columns = ["site", "record_type", "seq", "record_id", "ts", "local_ts", *payload.fieldNames()]
+    back = archive.read_archive(spark, out, payload).select(columns)
     assert back.count() == rows.count()
-    assert back.exceptAll(seqd).count() == 0 and seqd.exceptAll(back).count() == 0
-    files = [f for _, _, fs in os.walk(out) for f in fs if f.endswith(".json")]
-    assert len(files) >= rows.count() // 100
+    assert back.exceptAll(rows.select(columns)).count() == 0
+    sizes, longest = [], 0
+    for folder, _, names in os.walk(out):
+        for name in names:
+            if name.endswith(".json"):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    lines = fh.readlines()
+                sizes.append(sum(map(len, lines)))
+                longest = max(longest, *map(len, lines))
+    assert len(sizes) > 20 and max(sizes) <= 20_000 + longest
+    assert sum(size < 20_000 - longest for size in sizes) <= rows.select("site").distinct().count()
+
+
+def test_sink_replaces_no_file(spark):
+    rows = spark.createDataFrame([("s", "Radios.json", 1, "{}")], "site string, file_name string, place int, line string")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    archive.write_lines(rows, out)
+    with pytest.raises(FileExistsError):
+        archive.write_lines(rows, out)

@@ -304,12 +304,13 @@ def test_detail_blocks(spark):
 
 
 def test_spaced_table_and_cores(spark):
-    cpu = "show process cpu\nName        PID   CPU Use\nweb task    11    4\nweb task    12    7\n"
+    cpu = "show process cpu\nName        PID   CPU Use\nweb task    11    4\nweb task    12    7\n" \
+          "radio       13    39 (\nidle        14    n/a\n"
     load = "show cpu\nIndividual CPU load: 3%/9%, 0%/1%, bad\n"
     caps = _captures(spark, [("show process cpu", cpu, None), ("show cpu", load, None)])
     lines = commands.capture_lines(caps)
     procs = commands.process_cpu(commands.spaced_tables(lines)).collect()
-    assert [(r.name, r.cpu_use) for r in procs] == [("web task", 7)]
+    assert {r.name: r.cpu_use for r in procs} == {"web task": 7, "radio": 39, "idle": None}
     cores = sorted((r.core, r.average, r.peak) for r in commands.core_load(lines).collect())
     assert cores == [(0, 3, 9), (1, 0, 1)]
 
