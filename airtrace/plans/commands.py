@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airtrace.sources.tables import read_table
+from airtrace.sources.tables import read_position, read_table
 
 CAPTURE = ("capture_id", "controller", "cycle", "command")
 
@@ -32,6 +32,8 @@ SUMMARY_INDEX = {
     "show rogue client summary": "MAC Address",
     "show rogue ap summary": "MAC Address",
 }
+# Characters of an AP name that an AP summary shows.
+LISTED_NAME_WIDTH = 40
 PROCESS_CPU_COMMAND = "show process cpu"
 CORE_LOAD_PREFIX = "Individual CPU load:"
 # Detail blocks gathered per AP, as the command words before the AP name.
@@ -470,6 +472,32 @@ def controller_snapshot(inventory: DataFrame, clients: DataFrame, details: DataF
     return doc.select(*keys, F.to_json(body).alias("document"))
 
 
+def ap_inventory_reconcile(ap_records: DataFrame, tables: DataFrame) -> DataFrame:
+    """Compare the APs that controllers list with those of the management inventory.
+
+    One row per MAC found in either, compared without regard to case. ``api_name`` is
+    the name read last, ``listed_name`` that of the latest listing, ``listings`` the
+    number of captures that list the AP. ``state`` says where it was found: ``both``,
+    ``api_only`` or ``listed_only``. Listings cut names to their column, so ``same_name``
+    compares with as much of the inventory's name; it is NULL unless both have the AP.
+    """
+    known = (ap_records.where((F.col("record_type") == "AccessPointDetails") & F.col("macAddress").isNotNull()
+                              & F.col("name").isNotNull())
+             .groupBy(F.lower("macAddress").alias("mac"))
+             .agg(F.max_by("name", F.struct("site", read_position(), "name")).alias("api_name")))
+    mac, name = F.col("cells")["Ethernet MAC"], F.col("cells")["AP Name"]
+    listed = (tables.where((F.col("command") == "show ap summary") & (mac != "") & name.isNotNull())
+              .groupBy(F.lower(mac).alias("mac"))
+              .agg(F.max_by(name, F.struct("cycle", "capture_id", "ln")).alias("listed_name"),
+                   F.count_distinct("capture_id").alias("listings")))
+    api, seen = F.col("api_name"), F.col("listed_name")
+    state = F.when(seen.isNull(), "api_only").when(api.isNull(), "listed_only").otherwise("both")
+    shown = F.trim(F.substring(F.trim(api), 1, LISTED_NAME_WIDTH))
+    return known.join(listed, "mac", "full").select(
+        "mac", state.alias("state"), "api_name", "listed_name", (seen == shown).alias("same_name"),
+        F.coalesce("listings", F.lit(0)).alias("listings"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def _captures(spark, root):
@@ -541,6 +569,11 @@ def run_cli_ap_inventory(spark: SparkSession, root: str) -> DataFrame:
     return ap_inventory(keyed, _details(captures), captures)
 
 
+def run_ap_inventory_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Every AP of the management inventory and the controllers' listings."""
+    return ap_inventory_reconcile(read_table(spark, root, "ap_records"), _tables(_captures(spark, root)))
+
+
 def run_controller_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """One JSON document per controller and cycle."""
     captures = _captures(spark, root)

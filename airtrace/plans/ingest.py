@@ -20,8 +20,9 @@ from pyspark.sql import types as T
 
 from airtrace.functions.json import is_json
 from airtrace.functions.time import whole_seconds_ms
+from airtrace.operators.quantiles import least_covering
 from airtrace.session import scratch_dir
-from airtrace.sources.tables import read_table
+from airtrace.sources.tables import read_table, with_record_type
 
 TTL_MS = 600_000
 LOOK_BACK_MS = 600_000
@@ -265,6 +266,23 @@ def poll_stats(pages: DataFrame, window_ms: int = TTL_MS) -> DataFrame:
                       (ret - emi).alias("skipped"), "min_ts", "max_ts")
 
 
+def collection_lag(records: DataFrame, look_back_ms: int = LOOK_BACK_MS) -> DataFrame:
+    """How late records reach the archive, per site and record type.
+
+    A record is a distinct ``record_id``, however often it was sighted or repeated; its
+    lag runs from its first event time to its first collection. ``missed`` counts lags
+    beyond the look-back. ``median_ms`` and ``p99_ms`` are the smallest lags that half
+    and 99% of the records do not exceed: how long a look-back must be to catch them.
+    """
+    keys = ["site", "record_type"]
+    lags = records.groupBy(*keys, "record_id").agg((F.min("local_ts") - F.min("ts")).alias("lag"))
+    counted = lags.groupBy(*keys, "lag").agg(F.count(F.lit(1)).alias("records"))
+    missed = counted.groupBy(*keys).agg(
+        F.coalesce(F.sum(F.when(F.col("lag") > look_back_ms, F.col("records"))), F.lit(0)).alias("missed"))
+    covering = least_covering(lags, keys, "lag", {"median_ms": 50, "p99_ms": 99})
+    return covering.join(missed, keys).select(*keys, F.col("n").alias("records"), "missed", "median_ms", "p99_ms")
+
+
 # ---------------------------------------------------------------- routing and schemas
 
 def route_by_type(pages: DataFrame) -> DataFrame:
@@ -392,6 +410,14 @@ def run_poll_filter(spark: SparkSession, root: str) -> DataFrame:
             .unionAll(part("rf_records", named)).unionAll(part("client_counts", named)))
 
 
+def run_collection_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Collection lags of all measured and client records."""
+    tables = ("client_details", "client_stats", "rf_records", "client_counts")
+    parts = [with_record_type(read_table(spark, root, t), t)
+             .select("site", "record_type", "record_id", "ts", "local_ts") for t in tables]
+    return collection_lag(parts[0].unionAll(parts[1]).unionAll(parts[2]).unionAll(parts[3]))
+
+
 def run_ingest_batch(spark: SparkSession, root: str) -> DataFrame:
     """Archive records the ingest emits over the whole table (batch form)."""
     return emitted_records(kept_entities(_pages(spark, root)))
@@ -411,3 +437,15 @@ WITH timed AS (
 SELECT site, record_type, record_id, ts, local_ts FROM ap_records
 UNION ALL SELECT * FROM timed WHERE ts > (local_ts - 600000) // 1000 * 1000
 """
+
+COLLECTION_LAG_SQL = """
+WITH r AS (
+  SELECT site, 'ClientDetails' AS record_type, record_id, ts, local_ts FROM client_details
+  UNION ALL SELECT site, 'ClientStats', record_id, ts, local_ts FROM client_stats
+  UNION ALL SELECT site, record_type, record_id, ts, local_ts FROM rf_records
+  UNION ALL SELECT site, record_type, record_id, ts, local_ts FROM client_counts
+), lags AS (SELECT site, record_type, min(local_ts) - min(ts) AS lag FROM r GROUP BY site, record_type, record_id)
+SELECT site, record_type, count(*) AS records, count(*) FILTER (lag > 600000) AS missed,
+       quantile_disc(lag, 0.5) AS median_ms, quantile_disc(lag, 0.99) AS p99_ms
+FROM lags GROUP BY site, record_type
+"""

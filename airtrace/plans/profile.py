@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from airtrace.functions.measures import clamp_negative, guarded_ratio
 from airtrace.operators.align import align_series, time_range, write_results
-from airtrace.operators.dimension import materialise
+from airtrace.operators.dimension import join_dimension, materialise
+from airtrace.operators.quantiles import interpolated_quantiles
 from airtrace.plans.warehouse import (CLIENT_STATS_PLACED_SQL, LATEST_LOOKUP_SQL, ap_name_join, client_asof, latest_lookup, radio_name_join)
 from airtrace.session import scratch_dir
 from airtrace.sources.tables import read_table
@@ -23,6 +24,7 @@ LOAD_COLUMNS = ("txUtilization", "rxUtilization", "channelUtilization", "poorCov
 CLIENT_SUMS = ("dataRate", "packetsSent", "raPacketsDropped", "rtsRetries", "rxBytesDropped",
                "rxPacketsDropped", "txBytesDropped", "txPacketsDropped")
 KEYS = ("site", "apName", "timestamp")
+OUTLIER_MEASURES = ("snr", "rssi", "norm_retryCount", "channelUtilization", "count")
 
 # The WLAN scope that totals all WLANs of an AP.
 ALL_WLANS = "All"
@@ -132,6 +134,26 @@ def ap_profile(spark: SparkSession, root: str, out_dir: str, first: int | None =
     return spark.read.parquet(paths["all_stats"]).select(*PROFILE_COLUMNS)
 
 
+def ap_outliers(profile: DataFrame) -> DataFrame:
+    """Times at which a measure of an AP leaves that AP's own usual range.
+
+    The range of each (site, AP, measure) reaches 1.5 times the distance between its
+    quartiles beyond them; values on its edge are usual. ``profile`` holds one row per AP
+    and timestamp.
+    """
+    values = materialise(
+        profile.select(*KEYS, *[F.col(m).cast("double").alias(m) for m in OUTLIER_MEASURES])
+        .unpivot(list(KEYS), list(OUTLIER_MEASURES), "measure", "value").where(F.col("value").isNotNull()),
+        "profile-values")
+    own = ["site", "apName", "measure"]
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    usual = interpolated_quantiles(values, own, "value", {"q1": 0.25, "q3": 0.75}).select(
+        *own, (F.col("q1") - reach).alias("low"), (F.col("q3") + reach).alias("high"))
+    return (join_dimension(values, usual, own, "inner")
+            .where((F.col("value") < F.col("low")) | (F.col("value") > F.col("high")))
+            .select(*KEYS, "measure", "value", "low", "high"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def _named_rf(spark, root):
@@ -174,6 +196,11 @@ def run_ap_profile(spark: SparkSession, root: str) -> DataFrame:
     return ap_profile(spark, root, scratch_dir(spark, "ap-profile"))
 
 
+def run_ap_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Unusual values of every AP over the whole period."""
+    return ap_outliers(profile_tables(spark, root)["all_stats"])
+
+
 # ---------------------------------------------------------------- reference SQL
 
 NAMED_COUNTS_SQL = f"""
@@ -241,3 +268,16 @@ FULL JOIN ({RF_RATIOS_SQL}) b USING (site, apName, "timestamp")
 FULL JOIN ({AP_RF_STATS_SQL}) c USING (site, apName, "timestamp")
 FULL JOIN ({AP_CLIENT_COUNTS_SQL}) d USING (site, apName, "timestamp")
 """
+
+AP_OUTLIERS_SQL = f"""
+WITH v AS (
+  UNPIVOT (SELECT site, apName, "timestamp", {", ".join(f'CAST("{m}" AS DOUBLE) AS "{m}"' for m in OUTLIER_MEASURES)}
+           FROM ({AP_PROFILE_SQL}))
+  ON {", ".join(f'"{m}"' for m in OUTLIER_MEASURES)} INTO NAME measure VALUE value
+), q AS (
+  SELECT site, apName, measure, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3
+  FROM v GROUP BY ALL
+), b AS (SELECT site, apName, measure, q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high FROM q)
+SELECT site, apName, "timestamp", measure, value, low, high
+FROM v JOIN b USING (site, apName, measure) WHERE value < low OR value > high
+"""

@@ -143,6 +143,27 @@ def ap_stays(assoc: DataFrame, block_ms: int = DEFAULT_BLOCK_MS) -> DataFrame:
                       F.col("__next.start").alias("end"))
 
 
+def roam_flows(stays: DataFrame) -> DataFrame:
+    """How clients roam between each pair of APs, from :func:`ap_stays`.
+
+    A roam is a pair of consecutive stays of one client. Per (site, from AP, to AP):
+    ``roams``, distinct ``clients``, ``returns`` (roams back to the AP before the one
+    left: A, B, A) and the mean length of the stay that ended, in minutes.
+    """
+    staged = stays.withColumn("__blk", F.floor(F.col("stay") / RUNS_PER_BLOCK).cast("long"))
+    one = neighbour_values(staged, CLIENT, "__blk", ["stay"], ["apName"], "__before")
+    one = one.withColumn("__before_ap", F.col("__before.apName"))
+    both = neighbour_values(one, CLIENT, "__blk", ["stay"], ["apName", "start", "end", "__before_ap"], "__left")
+    left = F.col("__left")
+    roams = both.where(left.isNotNull()).select(
+        "site", "clientMac", left["apName"].alias("from_ap"), F.col("apName").alias("to_ap"),
+        F.coalesce(left["__before_ap"] == F.col("apName"), F.lit(False)).alias("back"),
+        ((left["end"] - left["start"]) / F.lit(60000.0)).alias("minutes"))
+    return roams.groupBy("site", "from_ap", "to_ap").agg(
+        F.count(F.lit(1)).alias("roams"), F.count_distinct("clientMac").alias("clients"),
+        F.count_if("back").alias("returns"), F.avg("minutes").alias("mean_stay_min"))
+
+
 # ---------------------------------------------------------------- runs of stats rows
 
 def ap_runs(placed: DataFrame, block_ms: int = DEFAULT_BLOCK_MS) -> DataFrame:
@@ -296,6 +317,11 @@ def run_ap_stays(spark: SparkSession, root: str) -> DataFrame:
     return ap_stays(_assoc(spark, root))
 
 
+def run_roam_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Roams between each pair of APs."""
+    return roam_flows(ap_stays(_assoc(spark, root)))
+
+
 def run_ap_runs(spark: SparkSession, root: str) -> DataFrame:
     """Same-AP runs of every client's stats rows."""
     return ap_runs(_placed(spark, root)).select("record_id", "site", "clientMac", "ts", "apName",
@@ -405,6 +431,17 @@ SELECT site, clientMac, stay, apName, start,
 FROM g
 """
 
+ROAM_FLOWS_SQL = f"""
+WITH s AS (
+  SELECT *, lag(apName) OVER w AS from_ap, lag(apName, 2) OVER w AS before,
+         (lag("end") OVER w - lag(start) OVER w) / 60000.0 AS minutes, lag(stay) OVER w AS previous
+  FROM ({AP_STAYS_SQL}) WINDOW w AS (PARTITION BY site, clientMac ORDER BY stay)
+)
+SELECT site, from_ap, apName AS to_ap, count(*) AS roams, count(DISTINCT clientMac) AS clients,
+       count(*) FILTER (before = apName) AS returns, avg(minutes) AS mean_stay_min
+FROM s WHERE previous IS NOT NULL GROUP BY site, from_ap, apName
+"""
+
 _PLACED_ORDERED_SQL = f"""
 SELECT *, {READ_RANK_SQL} AS fr FROM ({CLIENT_STATS_PLACED_SQL})
 """

@@ -50,6 +50,10 @@ CASES = [
     (snmp.run_oid_resolve, snmp.OID_RESOLVE_SQL),
     (snmp.run_name_to_oid, snmp.NAME_TO_OID_SQL),
     (ingest.run_poll_filter, ingest.POLL_FILTER_SQL),
+    (ingest.run_collection_lag, ingest.COLLECTION_LAG_SQL),
+    (snmp.run_interface_rates, snmp.INTERFACE_RATES_SQL),
+    (roaming.run_roam_flows, roaming.ROAM_FLOWS_SQL),
+    (profile.run_ap_outliers, profile.AP_OUTLIERS_SQL),
     (snmp.run_trap_source_join, snmp.TRAP_SOURCE_JOIN_SQL),
     (snmp.run_unknown_senders, snmp.UNKNOWN_SENDERS_SQL),
     (traffic.run_packet_filter, traffic.PACKET_FILTER_SQL),
