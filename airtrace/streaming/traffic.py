@@ -1,11 +1,12 @@
 """The per-endpoint byte series computed continuously from a packet stream.
 
-Packets are filtered and attributed without state (a stream-static join to
-the monitored endpoints). ``applyInPandasWithState`` keyed by endpoint keeps
-only the last slot seen; for each micro-batch it emits the partial byte sum
-of every slot present and one zero range for every gap since the last slot,
-split into bounded chunks. Ranges are exploded into slot rows by Spark and
-appended to a checkpointed Parquet sink.
+Two checkpointed queries. The first filters and attributes packets (a stream-static
+join to the monitored endpoints) and sums the bytes of each endpoint and slot, to a
+folder named by the batch id. The second reads those sums: ``applyInPandasWithState``
+keyed by endpoint keeps only the last slot seen and gives one zero range for every gap,
+split into bounded chunks. It never sees packets, so a busy endpoint costs it no more
+than a row a slot. Ranges are exploded into slot rows by Spark and appended to a
+checkpointed Parquet sink.
 
 The series is the sink grouped by (ip, port, slot): a slot whose packets
 span two micro-batches, or a late packet landing in an earlier gap, just
@@ -27,6 +28,7 @@ from airtrace.plans.traffic import (SLOTS_PER_CHUNK, endpoint_attribution, epoch
 from airtrace.session import scratch_dir
 from airtrace.sources.tables import read_table, stream_path
 
+SLOT_SCHEMA = "ip string, port int, slot long, bytes long"
 PACKET_SCHEMA = ("ts timestamp, ether_type int, protocol int, src_ip string, src_port int, "
                  "dst_ip string, dst_port int, wire_len long")
 RANGE_SCHEMA = "ip string, port int, lo long, hi long, bytes long"
@@ -34,11 +36,11 @@ STATE_SCHEMA = "last_slot long"
 
 
 def gap_fill_fn(chunk: int = SLOTS_PER_CHUNK):
-    """Per endpoint: partial sums of present slots and zero ranges for gaps."""
+    """Per endpoint: the sums of present slots and zero ranges for gaps."""
     def fn(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         ip, port = key
         rows = pd.concat(list(frames), ignore_index=True)
-        sums = rows.groupby("slot", sort=True)["wire_len"].sum()
+        sums = rows.groupby("slot", sort=True)["bytes"].sum()
         known = state.get[0] if state.exists else None
         lo, hi, val = [], [], []
         for slot, total in sums.items():
@@ -65,7 +67,16 @@ def run_byte_stream(spark: SparkSession, packets_dir: str, agents: DataFrame, wo
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     packets = reader.parquet(packets_dir)
     kept = endpoint_attribution(packet_filter(packets, monitored_endpoints(agents)))
-    slots = kept.select("ip", "port", epoch_slot("ts").alias("slot"), "wire_len")
+    sums = f"{work_dir}/slots"
+
+    def add_up(packets: DataFrame, batch_id: int) -> None:
+        (packets.groupBy("ip", "port", "slot").agg(F.sum("wire_len").alias("bytes"))
+         .write.mode("overwrite").parquet(f"{sums}/b{batch_id:010d}"))
+
+    (kept.select("ip", "port", epoch_slot("ts").alias("slot"), "wire_len").writeStream.foreachBatch(add_up)
+     .option("checkpointLocation", f"{work_dir}/checkpoints/slots").trigger(availableNow=True).start()
+     .awaitTermination())
+    slots = spark.readStream.schema(SLOT_SCHEMA).parquet(f"{sums}/b*")
     ranges = slots.groupBy("ip", "port").applyInPandasWithState(
         gap_fill_fn(), RANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     rows = ranges.select("ip", "port", F.explode(F.sequence("lo", "hi")).alias("slot"), "bytes")
@@ -79,7 +90,7 @@ def run_byte_stream(spark: SparkSession, packets_dir: str, agents: DataFrame, wo
 
 def read_byte_stream(spark: SparkSession, sink: str) -> DataFrame:
     """The series so far: one row per endpoint and slot."""
-    return (spark.read.schema("ip string, port int, slot long, bytes long").parquet(sink)
+    return (spark.read.schema(SLOT_SCHEMA).parquet(sink)
             .groupBy("ip", "port", "slot").agg(F.sum("bytes").cast("long").alias("bytes")))
 
 

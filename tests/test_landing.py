@@ -10,9 +10,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from airtrace.functions.json import is_json
 from airtrace.operators.histogram import bin_index
 from airtrace.plans.commands import CORE_LOAD_PREFIX, core_load
-from airtrace.plans.ingest import emitted_records, is_json, kept_entities, route_by_type, write_routed
+from airtrace.plans.ingest import emitted_records, kept_entities, route_by_type, write_routed
 from airtrace.sources.tables import read_table
 from airtrace.streaming.ingest import PAGES_SCHEMA, read_ingested, run_ingest, run_stream_ingest
 from airtrace.streaming.snmp import run_stream_snmp

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import random
 import tempfile
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from airtrace.plans.ingest import emitted_records, kept_entities
 from airtrace.plans.traffic import (byte_series, endpoint_attribution, monitored_endpoints,
                                     packet_filter)
 from airtrace.sources.tables import read_table
-from airtrace.streaming.ingest import read_ingested, run_ingest
+from airtrace.streaming.ingest import choose_sightings, read_ingested, run_ingest
 from airtrace.streaming.open_groups import OpenGroups
 from airtrace.streaming.traffic import read_byte_stream, run_byte_stream
 from oracle import data_root
@@ -64,3 +66,39 @@ def test_byte_stream_equals_batch(spark):
     batch = byte_series(endpoint_attribution(packet_filter(packets, monitored_endpoints(agents))))
     assert streamed.count() == batch.count()
     assert _same(streamed.select("ip", "port", "slot", "bytes"), batch)
+
+
+def test_ids_are_forgotten_once_they_suppress_nothing(spark):
+    rng, last, sizes, chosen = random.Random(4), {}, [], []
+    polls = [(t * 60_000, (t - 1) * 60_000 if t else None) for t in range(400) if t % 7]  # some polls are skipped
+    polls = [(p, polls[i - 1][0] if i else None) for i, (p, _) in enumerate(polls)]
+    # Each id is sighted on the polls of about a quarter of an hour, some again hours later.
+    seen = [(i, poll, prev) for i in range(3_000) for poll, prev in polls
+            if 0 <= poll - i * 7_500 < 900_000 or (i % 50 == 0 and 0 <= poll - i * 7_500 - 9_000_000 < 120_000)]
+    for start in range(0, len(polls), 5):
+        times = {p for p, _ in polls[start:start + 5]}
+        batch = [r for r in seen if r[1] in times]
+        rng.shuffle(batch)
+        rows = pd.DataFrame(batch, columns=["record_id", "poll_ts", "prev_poll_ts"]).assign(page_no=0, pos=0)
+        places = choose_sightings(rows, last, 600_000)
+        chosen += list(map(tuple, rows.iloc[places][["record_id", "poll_ts"]].to_numpy().tolist()))
+        sizes.append(len(last))
+    want = {}
+    for i, poll, prev in seen:  # the plain rule, nothing forgotten
+        if i not in want or (prev is not None and want[i][-1] < prev - 600_000):
+            want.setdefault(i, []).append(poll)
+    assert sorted(chosen) == sorted((i, p) for i, ps in want.items() for p in ps)
+    assert max(sizes[40:]) < 1.2 * max(sizes[10:40]) < 400
+
+
+def test_byte_stream_sums_busy_slots_before_the_state(spark):
+    agents = spark.createDataFrame([("a", "10.0.0.1", 161, 1)], "agent string, ip string, port int, seq long")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    busy = (spark.range(50_000).select(F.timestamp_seconds(F.lit(100) + F.col("id") % 2 * 3).alias("ts"), F.lit(2048).alias("ether_type"),
+                                       F.lit(17).alias("protocol"), F.lit("10.0.0.1").alias("src_ip"), F.lit(161).alias("src_port"),
+                                       F.lit("10.0.0.2").alias("dst_ip"), F.lit(9).alias("dst_port"), F.lit(10).cast("long").alias("wire_len")))
+    busy.write.parquet(f"{work}/in")
+    sink = run_byte_stream(spark, f"{work}/in", agents, f"{work}/out")
+    assert spark.read.parquet(f"{work}/out/slots/b*").count() == 2
+    got = sorted((r.slot, r.bytes) for r in read_byte_stream(spark, sink).collect())
+    assert got == [(100, 250_000), (101, 0), (102, 0), (103, 250_000)]
