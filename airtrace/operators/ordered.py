@@ -51,6 +51,21 @@ def _order_struct(order: Sequence[str]) -> Column:
     return F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)])
 
 
+def _keyed(df: DataFrame, partition: Sequence[str], block: str) -> DataFrame:
+    """Add ``__k``, the partition columns and the block as one struct.
+
+    It is never NULL itself and NULL fields compare as equal, so windows and joins can
+    both use it: rows are shuffled once for the window and stay there for the join.
+    """
+    return df.withColumn("__k", F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(partition)],
+                                         F.col(block).alias("blk")))
+
+
+def _blocks_in_order(partition: Sequence[str]):
+    """Window over the blocks of one partition, on a table with one row per ``__k``."""
+    return Window.partitionBy(*[F.col("__k")[f"k{i}"] for i in range(len(partition))]).orderBy(F.col("__k")["blk"])
+
+
 def neighbour_values(df: DataFrame, partition: Sequence[str], block: str,
                      order: Sequence[str], values: Sequence[str], out: str,
                      direction: str = "previous") -> DataFrame:
@@ -60,46 +75,29 @@ def neighbour_values(df: DataFrame, partition: Sequence[str], block: str,
     decrease along that order. ``out`` is NULL only on the first (or last)
     row of a partition; the struct's fields may themselves be NULL.
     """
-    partition = list(partition)
-    keys = partition + [block]
-    packed = df.withColumn("__v", F.struct(*[F.col(v) for v in values]))
-    if direction == "previous":
-        w = Window.partitionBy(*keys).orderBy(*order)
-        packed = packed.withColumn(out, F.lag("__v").over(w))
-        edge = packed.groupBy(*keys).agg(F.max_by("__v", _order_struct(order)).alias("__edge"))
-        wb = Window.partitionBy(*partition).orderBy(block)
-        carry = edge.withColumn("__carry", F.lag("__edge").over(wb))
-    elif direction == "next":
-        w = Window.partitionBy(*keys).orderBy(*order)
-        packed = packed.withColumn(out, F.lead("__v").over(w))
-        edge = packed.groupBy(*keys).agg(F.min_by("__v", _order_struct(order)).alias("__edge"))
-        wb = Window.partitionBy(*partition).orderBy(block)
-        carry = edge.withColumn("__carry", F.lead("__edge").over(wb))
-    else:
+    if direction not in ("previous", "next"):
         raise ValueError(f"direction must be previous or next, not {direction!r}")
-    carry = carry.select(*keys, "__carry")
-    joined = null_safe_join(packed, carry, keys, "left")
-    return joined.withColumn(out, F.coalesce(F.col(out), F.col("__carry"))).drop("__carry", "__v")
+    beside, edge_by = (F.lag, F.max_by) if direction == "previous" else (F.lead, F.min_by)
+    packed = _keyed(df, partition, block).withColumn("__v", F.struct(*[F.col(v) for v in values]))
+    edges = packed.groupBy("__k").agg(edge_by("__v", _order_struct(order)).alias("__edge"))
+    carry = edges.select("__k", beside("__edge").over(_blocks_in_order(partition)).alias("__carry"))
+    packed = packed.withColumn(out, beside("__v").over(Window.partitionBy("__k").orderBy(*order)))
+    return (packed.join(carry, "__k", "left").withColumn(out, F.coalesce(F.col(out), F.col("__carry")))
+            .drop("__k", "__carry", "__v"))
 
 
 def running_sum(df: DataFrame, partition: Sequence[str], block: str,
                 order: Sequence[str], value: str | Column, out: str) -> DataFrame:
     """Add ``out``: the running sum of ``value`` over rows up to and including this one."""
-    partition = list(partition)
-    keys = partition + [block]
     val = F.col(value) if isinstance(value, str) else value
-    staged = df.withColumn("__x", F.coalesce(val.cast("long"), F.lit(0)))
-    w = (Window.partitionBy(*keys).orderBy(*order)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    staged = staged.withColumn("__in_block", F.sum("__x").over(w))
-    totals = staged.groupBy(*keys).agg(F.sum("__x").alias("__block_total"))
-    wb = (Window.partitionBy(*partition).orderBy(block)
-          .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select(
-        *keys, F.coalesce(F.sum("__block_total").over(wb), F.lit(0)).alias("__offset"))
-    joined = null_safe_join(staged, offsets, keys, "left")
-    return (joined.withColumn(out, F.col("__offset") + F.col("__in_block"))
-            .drop("__x", "__in_block", "__offset"))
+    staged = _keyed(df, partition, block).withColumn("__x", F.coalesce(val.cast("long"), F.lit(0)))
+    totals = staged.groupBy("__k").agg(F.sum("__x").alias("__block_total"))
+    earlier = _blocks_in_order(partition).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("__k", F.coalesce(F.sum("__block_total").over(earlier), F.lit(0)).alias("__offset"))
+    upto = Window.partitionBy("__k").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (staged.withColumn("__in_block", F.sum("__x").over(upto)).join(offsets, "__k", "left")
+            .withColumn(out, F.col("__offset") + F.col("__in_block"))
+            .drop("__k", "__x", "__in_block", "__offset"))
 
 
 def row_ordinal(df: DataFrame, partition: Sequence[str], block: str,
@@ -120,26 +118,24 @@ def change_runs(df: DataFrame, partition: Sequence[str], block: str,
     row starts a run (against the previous block's last value) and how many
     runs started in earlier blocks.
     """
-    partition = list(partition)
-    keys = partition + [block]
-    w = Window.partitionBy(*keys).orderBy(*order)
+    w = Window.partitionBy("__k").orderBy(*order)
     packed = F.struct(F.col(value).alias("v"))
-    staged = df.withColumn("__p", F.lag(packed).over(w))
+    staged = _keyed(df, partition, block).withColumn("__p", F.lag(packed).over(w))
     change = F.coalesce(F.col("__p")["v"] != F.col(value), F.lit(True)).cast("long")
     staged = staged.withColumn("__f", F.when(F.col("__p").isNull(), F.lit(0).cast("long"))
                                .otherwise(change))
     staged = staged.withColumn("__in", F.sum("__f").over(
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     ordering = _order_struct(order)
-    edges = staged.groupBy(*keys).agg(F.min_by(packed, ordering).alias("__first"),
+    edges = staged.groupBy("__k").agg(F.min_by(packed, ordering).alias("__first"),
                                       F.max_by(packed, ordering).alias("__last"),
                                       F.sum("__f").alias("__inner"))
-    wb = Window.partitionBy(*partition).orderBy(block)
+    wb = _blocks_in_order(partition)
     starts = F.coalesce(F.lag("__last").over(wb)["v"] != F.col("__first")["v"], F.lit(True))
     edges = edges.withColumn("__start", starts.cast("long"))
     edges = edges.withColumn("__offset", F.coalesce(
         F.sum(F.col("__start") + F.col("__inner")).over(
             wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0).cast("long")))
-    joined = null_safe_join(staged, edges.select(*keys, "__start", "__offset"), keys, "left")
+    joined = staged.join(edges.select("__k", "__start", "__offset"), "__k", "left")
     return (joined.withColumn(out, F.col("__offset") + F.col("__start") + F.col("__in"))
-            .drop("__p", "__f", "__in", "__start", "__offset"))
+            .drop("__k", "__p", "__f", "__in", "__start", "__offset"))

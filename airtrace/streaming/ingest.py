@@ -106,11 +106,12 @@ def _write_chosen(entities_dir: str, archive: str):
     def write(chosen: DataFrame, batch_id: int) -> None:
         chosen = materialise(chosen, "chosen-sightings")
         parts = [r["part"] for r in chosen.select("part").distinct().collect()]
-        if parts:
-            entities = chosen.sparkSession.read.schema(ENTITY_SCHEMA).parquet(*[f"{entities_dir}/{p}" for p in parts])
-            keys = ["site", "record_type", "poll_ts", "page_no", "pos"]
-            (entities.join(chosen.select(*keys), keys, "left_semi").select(*ARCHIVE_COLUMNS)
-             .write.mode("overwrite").partitionBy("site", "record_type").json(f"{archive}/batch={batch_id}"))
+        if not parts:
+            return
+        entities = chosen.sparkSession.read.schema(ENTITY_SCHEMA).parquet(*[f"{entities_dir}/{p}" for p in parts])
+        keys = ["site", "record_type", "poll_ts", "page_no", "pos"]
+        (entities.join(chosen.select(*keys), keys, "left_semi").select(*ARCHIVE_COLUMNS)
+         .write.mode("overwrite").partitionBy("site", "record_type").json(f"{archive}/batch={batch_id}"))
     return write
 
 
@@ -134,6 +135,9 @@ def run_ingest(spark: SparkSession, pages_dir: str, work_dir: str, pattern: str
     polls = OpenGroups(reader.parquet(pages_dir), f"{work_dir}/open-polls", ["site", "record_type"], "poll_ts")
     polls.run(_audit_polls(entities, rejects), f"{work_dir}/checkpoints/audit", close_last)
     stream = spark.readStream.schema(ENTITY_SCHEMA).parquet(f"{entities}/b*")
+    # The archive can be read even if nothing is ever emitted.
+    nothing = spark.createDataFrame([], ARCHIVE_SCHEMA)
+    nothing.write.mode("overwrite").partitionBy("site", "record_type").json(f"{archive}/batch=-1")
     sightings = stream.select("site", "record_type", "record_id", "poll_ts", "prev_poll_ts", "page_no", "pos", "part",
                               F.pmod(F.xxhash64("record_id"), F.lit(ID_BUCKETS)).alias("bucket"))
     chosen = sightings.groupBy("site", "record_type", "bucket").applyInPandasWithState(

@@ -49,6 +49,13 @@ def test_streams_read_folders_of_part_files(spark):
         assert whole.exceptAll(split).count() == split.exceptAll(whole).count() == 0
 
 
+def test_pages_without_records_make_an_empty_archive(spark):
+    for rows in ([], [_page(1000, 0, [], broken=True)]):
+        work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        spark.createDataFrame(rows, PAGES_SCHEMA).write.parquet(f"{work}/landing")
+        assert read_ingested(spark, run_ingest(spark, f"{work}/landing", f"{work}/ingest")).count() == 0
+
+
 def test_only_one_whole_value_is_json(spark):
     texts = ['{"a": 1}', '{"a": 1} rest', '{"a": 1}, {"b": 2}', '1, "c": 2', '{"a"', "", None]
     got = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", is_json(F.col("t")))
