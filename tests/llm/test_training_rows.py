@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from airtrace.llm import subwords
 from airtrace.llm.digests import compare_digests, digest
 from airtrace.llm.packing import pack_documents
 from airtrace.llm.preferences import preference_examples
@@ -68,20 +69,38 @@ def test_subwords_decode_to_the_text_and_vary(documents):
     import sentencepiece
     plain, own = sentencepiece.SentencePieceProcessor(model_file=model), DropoutEncoder(model, 0, 1)
     for text in ("plain text, with 3 numbers", "naïve 日本", "many   spaces  here"):
-        assert own.encode(text) == plain.encode(text)
+        assert own.encode([text])[0].tolist() == plain.encode(text)
     assert encode_documents(documents([]), model).count() == 0
 
 
 @needs_tokenizers
 def test_every_occurrence_of_a_word_is_cut_anew():
-    own = DropoutEncoder(os.path.join(TOKENIZERS, "piece_bpe_32k.model"), 0.1, 1)
+    import sentencepiece
+    model = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    own, plain = DropoutEncoder(model, 0.1, 1), sentencepiece.SentencePieceProcessor(model_file=model)
+
+    def ids(text):
+        return own.encode([text])[0].tolist()
+
     text = "\n".join(["of"] * 5000)
-    ids = own.encode(text)
-    assert own.decode(ids) == text and ids == own.encode(text)
-    whole = ids.count(own.ids["of"]) / 4999
+    assert own.decode(ids(text)) == text and ids(text) == ids(text)
+    whole = ids(text).count(plain.piece_to_id("of")) / 4999
     assert 0.87 < whole < 0.93
     long = "internationalization" * 10
-    assert own.decode(own.encode(long)) == long and own.encode(long + " a") != own.encode(long + " b")
+    assert own.decode(ids(long)) == long and ids(long + " a") != ids(long + " b")
+
+
+@needs_tokenizers
+def test_units_cut_together_equal_units_cut_alone(monkeypatch):
+    rng = random.Random(8)
+    words = ["".join(rng.choices("etaoinshr dlu,é語", k=rng.randint(1, 40))) for _ in range(300)]
+    texts = [" ".join(rng.choices(words, k=rng.randint(0, 60))) for _ in range(40)]
+    own = DropoutEncoder(os.path.join(TOKENIZERS, "piece_bpe_32k.model"), 0.3, 5)
+    together = [i.tolist() for i in own.encode(texts)]
+    assert [own.encode([t])[0].tolist() for t in texts] == together
+    monkeypatch.setattr(subwords, "LONG_UNIT", 4)  # nearly all units take the way of long ones
+    monkeypatch.setattr(subwords, "WIDTHS", (4,))
+    assert [i.tolist() for i in own.encode(texts)] == together
 
 
 def test_a_digest_does_not_depend_on_neighbours():
