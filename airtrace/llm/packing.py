@@ -27,7 +27,7 @@ LONG_SPACE = re.compile(r"\s{100000}")
 
 
 def load_encoder(folder: str) -> Callable[[str], list[int]]:
-    """The byte-level BPE encoder of ``byte_bpe_50k``; names of special tokens are plain text.
+    """The byte-level BPE encoder of ``byte_bpe_50k``; a special token's name in a text is that token.
 
     Texts with very long white space go through the slower library, which gives the same ids.
     """
@@ -35,13 +35,14 @@ def load_encoder(folder: str) -> Callable[[str], list[int]]:
     from tokenizers import Tokenizer
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    fast = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    slow = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    special = {token.content: i for i, token in slow.get_added_tokens_decoder().items()}
+    fast = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
     def encode(text: str) -> list[int]:
         if len(text) < 100_000 or not LONG_SPACE.search(text):
-            return fast.encode_ordinary(text)
-        slow = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-        slow.encode_special_tokens = True
+            return fast.encode(text, allowed_special="all") if any(map(text.__contains__, special)) \
+                else fast.encode_ordinary(text)
         return slow.encode(text, add_special_tokens=False).ids
 
     return encode
@@ -51,20 +52,26 @@ class Packer:
     """Packs the documents of one partition; keeps only what no window has taken yet.
 
     A document's full long windows are cut off at once. Its rest is routed to the
-    shortest tier that holds it. Rests of the long tier are packed first, and the
-    gap of each window is filled from the shorter tiers, cutting the last piece to
-    fit. At the end, what is left fills windows of the shorter tiers.
+    shortest tier that holds it. Each tier packs its own windows around its own
+    documents; the gap of a window is filled from the shorter tiers, cutting the last
+    piece to fit.
+
+    Windows go to the first step group with room for them. All windows are powers of
+    two, so groups fill up exactly, whatever tiers they mix.
     """
 
     def __init__(self, tiers: tuple[int, ...], first_id: int, group_tokens: int):
         self.tiers, self.long = tuple(sorted(tiers)), max(tiers)
         self.waiting: dict[int, list] = {t: [] for t in self.tiers}
-        self.tokens = 0
-        self.next_id, self.group_tokens = first_id, group_tokens
-        self.filled = {t: 0 for t in self.tiers}
-        self.first_id = first_id
+        self.held = dict.fromkeys(self.tiers, 0)  # tokens that wait in each tier
+        self.next_id, self.next_group, self.group_tokens = first_id, first_id, group_tokens
+        self.room: dict[int, int] = {}
         self.rows: list[tuple] = []
 
+    @property
+    def tokens(self) -> int:
+        return sum(self.held.values())
+
     def add(self, doc_id, ids: np.ndarray) -> None:
         full = len(ids) // self.long * self.long
         for start in range(0, full, self.long):
@@ -75,7 +82,12 @@ class Packer:
     def _wait(self, doc_id, start: int, ids: np.ndarray, total: int) -> None:
         tier = next(t for t in self.tiers if len(ids) <= t)
         self.waiting[tier].append((doc_id, start, ids, total))
-        self.tokens += len(ids)
+        self.held[tier] += len(ids)
+
+    def _pop(self, tier: int):
+        piece = self.waiting[tier].pop()
+        self.held[tier] -= len(piece[2])
+        return piece
 
     def _take(self, room: int):
         """A waiting piece for a gap: the longest tier that fits, else a longer one cut to fit."""
@@ -83,44 +95,53 @@ class Packer:
         tier = max(fits) if fits else min((t for t in self.tiers if self.waiting[t]), default=None)
         if tier is None:
             return None
-        doc_id, start, ids, total = self.waiting[tier].pop()
-        self.tokens -= len(ids)
+        doc_id, start, ids, total = self._pop(tier)
         if len(ids) > room:
             self._wait(doc_id, start + room, ids[room:], total)
             ids = ids[:room]
         return doc_id, start, ids, total
 
     def pack(self, window: int) -> None:
-        """Fill one window from the waiting pieces."""
+        """Fill one window: a document of its own tier first, then whatever fits the gap."""
         pieces, room = [], window
+        if self.waiting[window]:
+            pieces.append(self._pop(window))
+            room -= len(pieces[0][2])
         while room and (piece := self._take(room)):
             pieces.append(piece)
             room -= len(piece[2])
         self._emit(pieces)
 
     def drain(self, keep: int) -> None:
-        while self.tokens >= max(keep, self.long):
-            self.pack(self.long)
+        """Pack windows until at most ``keep`` tokens wait, each time of the tier with most of them.
+
+        So every tier gets windows of its own, and all keep documents to fill gaps with.
+        """
+        while self.tokens > keep:
+            self.pack(max(self.tiers, key=self.held.get))
 
     def finish(self) -> None:
-        self.drain(0)
-        for window in reversed(self.tiers[:-1]):
+        self.drain(self.long)
+        for window in reversed(self.tiers):
             while self.tokens >= window:
                 self.pack(window)
         if self.tokens:
-            self.pack(self.long)
+            self._emit([self._pop(t) for t in self.tiers for _ in range(len(self.waiting[t]))])
 
     def _emit(self, pieces: list) -> None:
         length = sum(len(p[2]) for p in pieces)
-        window = next(t for t in self.tiers if length <= t)
-        window = window if length == window else self.long
-        group = self.filled[window] // self.group_tokens
-        self.filled[window] += window
+        window = length if length & (length - 1) == 0 else self.long
+        group = next((g for g, room in self.room.items() if room >= window), None)
+        if group is None:
+            group, self.next_group = self.next_group, self.next_group + 1
+            self.room[group] = self.group_tokens
+        self.room[group] -= window
+        if not self.room[group]:
+            del self.room[group]
         offset = 0
         for doc_id, start, ids, total in pieces:
             self.rows.append((doc_id, start, len(ids), zlib.crc32(ids.astype("<u4").tobytes()), total,
-                              self.next_id, offset, window,
-                              self.first_id + (self.tiers.index(window) << 32) + group))
+                              self.next_id, offset, window, group))
             offset += len(ids)
         self.next_id += 1
 
@@ -137,8 +158,9 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, tiers: tuple[int, ...] =
     lies in exactly one piece. Returns one row per piece: ``doc_id``, ``start``,
     ``length``, ``ids_crc32`` (of little-endian 32-bit ids), ``doc_tokens``,
     ``sequence_id``, ``offset``, ``window`` (the sequence's padded length) and
-    ``step_group``: groups of one partition and window length that each hold
-    ``group_tokens`` tokens, so training steps built from them weigh the same.
+    ``step_group``: groups of one partition's sequences, of all lengths, that each hold
+    exactly ``group_tokens`` tokens but for the last ones, so training steps built from
+    them weigh the same. Tiers and ``group_tokens`` are powers of two.
 
     Every partition packs its own documents, so no ids are shuffled; at most one
     sequence a partition is padded. A null or empty text is its end id alone.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from airtrace.llm import subwords
 from airtrace.llm.digests import compare_digests, digest
-from airtrace.llm.packing import pack_documents
+from airtrace.llm.packing import Packer, pack_documents
 from airtrace.llm.preferences import preference_examples
 from airtrace.llm.quality import PositiveUnlabelledModel, fit_quality, held_out, score_quality
 from airtrace.llm.subwords import DropoutEncoder, encode_documents
@@ -35,7 +35,6 @@ TEXTS = ["plain text", "", None, " two  spaces\n\nand lines ", "▁mark", "日
 def test_packing_holds_every_id_once(documents):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     rows = pack_documents(documents(list(enumerate(TEXTS))), TOKENIZERS).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
@@ -59,6 +58,24 @@ def test_packing_holds_every_id_once(documents):
     assert pack_documents(documents([]), TOKENIZERS).count() == 0
 
 
+def test_tiers_pack_their_own_windows_and_groups_weigh_the_same():
+    rng, packer = random.Random(2), Packer((128, 256, 512, 1024), 0, 8192)
+    lengths = [rng.choice((rng.randint(1, 128), *[rng.randint(129, 256)] * 3, rng.randint(257, 512), rng.randint(600, 3000))) for _ in range(2000)]
+    for doc_id, n in enumerate(lengths):
+        packer.add(doc_id, np.arange(n, dtype=np.uint32))
+        packer.drain(64 * 1024)
+    packer.finish()
+    rows = packer.taken()
+    assert rows.groupby("doc_id")["length"].sum().tolist() == lengths
+    sequences = rows.groupby("sequence_id").agg({"length": "sum", "window": "first", "step_group": "first", "doc_id": "count"})
+    assert (sequences["length"] < sequences["window"]).sum() <= 1
+    assert {128, 256, 512, 1024} <= set(sequences["window"])
+    weights = sequences.groupby("step_group")["window"].sum()
+    assert (weights == 8192).sum() >= len(weights) - 2
+    # Documents of a tier mostly stay whole: cutting is for gaps.
+    assert (rows.groupby("doc_id").size() > 1 + np.array(lengths) // 1024).mean() < 0.3
+
+
 @needs_tokenizers
 def test_subwords_decode_to_the_text_and_vary(documents):
     model = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
