@@ -64,6 +64,7 @@ class Packer:
         self.tiers, self.long = tuple(sorted(tiers)), max(tiers)
         self.waiting: dict[int, list] = {t: [] for t in self.tiers}
         self.held = dict.fromkeys(self.tiers, 0)  # tokens that wait in each tier
+        self.own, self.lent = dict.fromkeys(self.tiers, 0), dict.fromkeys(self.tiers, 0)  # and where the others went
         self.next_id, self.next_group, self.group_tokens = first_id, first_id, group_tokens
         self.room: dict[int, int] = {}
         self.rows: list[tuple] = []
@@ -89,16 +90,20 @@ class Packer:
         self.held[tier] -= len(piece[2])
         return piece
 
-    def _take(self, room: int):
-        """A waiting piece for a gap: the longest tier that fits, else a longer one cut to fit."""
-        fits = [t for t in self.tiers if self.waiting[t] and t <= room]
-        tier = max(fits) if fits else min((t for t in self.tiers if self.waiting[t]), default=None)
-        if tier is None:
+    def _take(self, window: int, room: int):
+        """A waiting piece for a gap: a whole one of the longest shorter tier that fits, else one cut to fit.
+
+        A tier lends to longer windows no more than it puts into its own.
+        """
+        fits = [t for t in self.tiers if t < window and t <= room and self.waiting[t] and self.lent[t] <= self.own[t]]
+        tier = max(fits) if fits else window if self.waiting[window] else max(self.tiers, key=self.held.get)
+        if not self.waiting[tier]:
             return None
         doc_id, start, ids, total = self._pop(tier)
         if len(ids) > room:
             self._wait(doc_id, start + room, ids[room:], total)
             ids = ids[:room]
+        (self.own if tier == window else self.lent)[tier] += len(ids)
         return doc_id, start, ids, total
 
     def pack(self, window: int) -> None:
@@ -107,7 +112,8 @@ class Packer:
         if self.waiting[window]:
             pieces.append(self._pop(window))
             room -= len(pieces[0][2])
-        while room and (piece := self._take(room)):
+            self.own[window] += len(pieces[0][2])
+        while room and (piece := self._take(window, room)):
             pieces.append(piece)
             room -= len(piece[2])
         self._emit(pieces)

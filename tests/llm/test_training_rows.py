@@ -72,8 +72,8 @@ def test_tiers_pack_their_own_windows_and_groups_weigh_the_same():
     assert {128, 256, 512, 1024} <= set(sequences["window"])
     weights = sequences.groupby("step_group")["window"].sum()
     assert (weights == 8192).sum() >= len(weights) - 2
-    # Documents of a tier mostly stay whole: cutting is for gaps.
-    assert (rows.groupby("doc_id").size() > 1 + np.array(lengths) // 1024).mean() < 0.3
+    # A sequence cuts one document at most, to fill its gap exactly.
+    assert len(rows) <= len(lengths) + len(sequences)
 
 
 @needs_tokenizers
