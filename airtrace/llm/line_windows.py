@@ -18,12 +18,13 @@ def _windows(rows: DataFrame, window: int) -> DataFrame:
             .select("w.hash.a", "w.hash.b", F.struct("at.doc_id", "at.key", "w.line").alias("place")))
 
 
-def drop_repeated_windows(docs: DataFrame, window: int = 3) -> DataFrame:
+def drop_repeated_windows(docs: DataFrame, window: int = 3, count_as: str | None = "lines_removed") -> DataFrame:
     """Remove every later occurrence of ``window`` consecutive lines seen before.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns pass through. Order is
     doc_id, then line. All lines that any later occurrence covers go, so
-    overlapping occurrences merge into one cut. Adds ``lines_removed``.
+    overlapping occurrences merge into one cut. The number of lines removed goes to
+    the column ``count_as``, in place of one that is there, or nowhere if it is None.
 
     A null text stays null, and a text of fewer lines than the window is kept.
     Rows that repeat both doc_id and text count as one document and are cut
@@ -46,7 +47,9 @@ def drop_repeated_windows(docs: DataFrame, window: int = 3) -> DataFrame:
         F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("covered")), lambda i: F.get(lines, i)))
     text = F.when(F.col("covered").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
     removed = F.when(F.col("covered").isNull(), 0).otherwise(F.size(F.array_distinct("covered")))
-    out = joined.select(F.struct("row.*", removed.alias("lines_removed")).alias("row"), text.alias("new"))
+    fields = [F.col("row").getField(c).alias(c) for c in docs.columns if c != count_as]
+    counted = [removed.alias(count_as)] if count_as else []
+    out = joined.select(F.struct(*fields, *counted).alias("row"), text.alias("new"))
     return with_text(out, F.col("new"))
 
 

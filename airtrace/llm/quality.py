@@ -116,8 +116,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, cut: float = 0.7, sample: in
     return PositiveUnlabelledModel(x[good & lend], x[unlabelled], float(np.clip(good.mean(), 0.01, 0.99)), cut)
 
 
-def score_quality(docs: DataFrame, model: PositiveUnlabelledModel) -> DataFrame:
-    """``docs`` with ``score`` (0 to 1) of every whole text; a null text is scored as an empty one.
+def score_quality(docs: DataFrame, model: PositiveUnlabelledModel, into: str = "score") -> DataFrame:
+    """``docs`` with the score (0 to 1) of every whole text; a null text is scored as an empty one.
+
+    The score goes to the column ``into``, in place of one that is there.
 
     Every row is scored, repeated rows alike. The model reads the text only.
     """
@@ -126,7 +128,7 @@ def score_quality(docs: DataFrame, model: PositiveUnlabelledModel) -> DataFrame:
         parts = [np.stack([features(t) for t in texts[i:i + 256]]) for i in range(0, len(texts), 256)]
         return pd.Series(np.concatenate([model.score(p) for p in parts]) if parts else [], dtype="float64")
 
-    return docs.withColumn("score", score("text"))
+    return docs.withColumn(into, score("text"))
 
 
 def run_quality(spark: SparkSession, folder: str) -> DataFrame:
