@@ -21,31 +21,46 @@ from airtrace.llm.quality import fit_quality, score_quality
 from airtrace.sources.tables import read_table
 
 
+OWN = "__quality"  # a column name that documents do not have
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that score below 0.7 for quality."""
+    """Drop documents that score below 0.7 for quality.
+
+    Null and empty texts are scored as empty ones; repeated rows share their fate.
+    """
     model = fit_quality(docs, read_table(spark, folder, "labels"))
-    return score_quality(docs, model).where(F.col("score") >= 0.7).drop("score")
+    return score_quality(docs, model, into=OWN).where(F.col(OWN) >= 0.7).drop(OWN)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut later repeats of three consecutive lines."""
-    return drop_repeated_windows(docs).drop("lines_removed")
+    """Cut later repeats of three consecutive lines, in order of doc_id.
+
+    Null texts and texts of fewer lines pass; every document stays, if with an empty text.
+    """
+    return drop_repeated_windows(docs, count_as=None)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates; repeated rows are such a group."""
     return one_of_each(docs)
 
 
 def drop_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages of 50 bytes and more that a document of smaller doc_id holds."""
-    cut = drop_repeated_passages(docs, whole_characters=True)
+    """Cut passages of 50 bytes and more that a document of smaller doc_id holds.
+
+    Null texts stay null; every document stays, if with an empty text.
+    """
+    # Other columns travel in a struct, so that none is taken for a result of the cut.
+    others = F.struct(*[F.col(c) for c in docs.columns if c != "text"]).alias("others")
+    cut = drop_repeated_passages(docs.select("doc_id", "text", others), whole_characters=True)
     text = F.when(F.col("text").isNotNull(), F.col("kept").cast("string"))
-    return cut.withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(*docs.columns)
+    new = {"text": text, "n_chars": F.length(text).cast("long")}
+    return cut.select(*[new.get(c, F.col("others").getField(c)).alias(c) for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the remaining texts into sequences of up to 1024 tokens."""
+    """Pack the remaining texts into sequences of up to 1024 tokens; a null or empty text is its end id."""
     return pack_documents(docs, os.environ["TOKENIZER_DIR"])
 
 
