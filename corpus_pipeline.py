@@ -51,12 +51,12 @@ def drop_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
     Null texts stay null; every document stays, if with an empty text.
     """
-    # Other columns travel in a struct, so that none is taken for a result of the cut.
-    others = F.struct(*[F.col(c) for c in docs.columns if c != "text"]).alias("others")
-    cut = drop_repeated_passages(docs.select("doc_id", "text", others), whole_characters=True)
+    # Other columns travel under names of their own, so that none is taken for a result of the cut.
+    others = {c: f"__{c}" for c in docs.columns if c not in ("doc_id", "text")}
+    cut = drop_repeated_passages(docs.withColumnsRenamed(others), whole_characters=True)
     text = F.when(F.col("text").isNotNull(), F.col("kept").cast("string"))
     new = {"text": text, "n_chars": F.length(text).cast("long")}
-    return cut.select(*[new.get(c, F.col("others").getField(c)).alias(c) for c in docs.columns])
+    return cut.select(*[new.get(c, F.col(others.get(c, c))).alias(c) for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
