@@ -80,8 +80,8 @@ def test_lines_that_are_not_json_are_rejected_and_keep_their_place(spark):
     with open(f"{folder}/s/ClientStats.json", "w") as fh:
         fh.write('{"@id": 1}\n{"@id": 2\n\n{"@id": "4"}')  # cut short, and an empty line
     rows = archive.read_landed_archive(spark, folder).orderBy("line")
-    assert [(r.line, r.record_id, r.valid) for r in rows.collect()] == [
-        (1, 1, True), (2, rows.collect()[1].record_id, False), (3, None, False), (4, 4, True)]
+    assert [(r.line, r.seq, r.valid) for r in rows.collect()] == [(1, 1, True), (2, 2, False), (3, 3, False), (4, 4, True)]
+    assert [r.record_id for r in rows.where("valid").collect()] == [1, 4]
     assert [r.line for r in archive.landed_archive_scan(spark, folder).orderBy("line").collect()] == [1, 4]
 
 
