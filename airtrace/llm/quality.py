@@ -45,9 +45,9 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _refusal(scores: np.ndarray) -> float:
-    """Mean logistic loss of calling the scored texts bad."""
-    return float(np.mean(-np.log1p(-scores * (1 - 1e-9))))
+def _refusal(weights: np.ndarray) -> float:
+    """Mean logistic loss of calling texts of these weighted sums bad."""
+    return float(np.logaddexp(0, weights).mean())
 
 
 class PositiveUnlabelledModel:
@@ -61,9 +61,10 @@ class PositiveUnlabelledModel:
         w, b = np.zeros(p.shape[1], np.float32), np.float32(0)
         m, v = np.zeros(len(w) + 1, np.float32), np.zeros(len(w) + 1, np.float32)
         for t in range(1, steps + 1):
-            at_p, at_u = _sigmoid(p @ w + b), _sigmoid(u @ w + b)
+            sum_p, sum_u = p @ w + b, u @ w + b
+            at_p, at_u = _sigmoid(sum_p), _sigmoid(sum_u)
             # Slopes of the logistic loss; the share of positives is taken out of the unlabelled risk.
-            negative = _refusal(at_u) - prior * _refusal(at_p)
+            negative = _refusal(sum_u) - prior * _refusal(sum_p)
             grad_negative = np.append(u.T @ at_u / len(u) - prior * (p.T @ at_p) / len(p),
                                       at_u.mean() - prior * at_p.mean())
             grad_positive = prior * np.append(p.T @ (at_p - 1) / len(p), (at_p - 1).mean())
@@ -74,8 +75,8 @@ class PositiveUnlabelledModel:
             w, b = (w - step[:-1]).astype(np.float32), np.float32(b - step[-1])
         self.w = w / self.scale
         self.b = b - self.mean @ self.w
-        # As many unlabelled texts as the prior says reach the cut.
-        self.b += np.log(cut / (1 - cut)) - np.quantile(unlabelled @ self.w + self.b, 1 - prior)
+        # A text as likely good as not scores ``cut``.
+        self.b += np.log(cut / (1 - cut))
 
     def score(self, x: np.ndarray) -> np.ndarray:
         return _sigmoid(x @ self.w + self.b)
@@ -86,34 +87,62 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
 
 
+def estimated_prior(positive: np.ndarray, unlabelled: np.ndarray, doubt: float = 0.05) -> float:
+    """Share of good texts among the unlabelled ones.
+
+    Above a high score nearly all unlabelled texts are good, so there the share of
+    unlabelled texts, divided by that of trusted ones, comes near the prior; further
+    down bad texts raise it. The least quotient counts, with room for chance where
+    few texts are left. Each half is scored by a model of the other half.
+    """
+    if min(len(positive), len(unlabelled)) < 2:
+        return 0.5
+    found = []
+    for half in (0, 1):
+        model = PositiveUnlabelledModel(positive[half::2], unlabelled[half::2], 0.5, 0.5)
+        good, mixed = (np.sort(model.score(x[1 - half::2])) for x in (positive, unlabelled))
+        above_good = 1 - np.searchsorted(good, mixed) / len(good)
+        above = 1 - np.searchsorted(mixed, mixed) / len(mixed)
+        chance = sum(np.sqrt(np.log(2 / doubt) / 2 / len(x)) for x in (good, mixed))
+        some = above_good > 0
+        if some.any():
+            best = np.argmin((above[some] + chance) / above_good[some])
+            found.append(above[some][best] / above_good[some][best])
+    return float(np.clip(np.mean(found), 0.01, 0.99)) if found else 0.5
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, cut: float = 0.7, sample: int = 8_000) -> PositiveUnlabelledModel:
-    """Fit on at most about ``sample`` labelled documents outside the held-out quarter.
+    """Fit on at most about ``sample`` documents outside the held-out quarter.
+
+    A hash of the doc_id halves the documents. In one half those labelled good are
+    the trusted positives; texts of the other half, labelled or not, are the
+    unlabelled web text. The labels of bad documents are not used: the share of
+    good text is estimated from scores.
 
-    One half of them (by hash) stands for unlabelled web text: their labels serve
-    only to estimate the share of good text, the class prior. Of the other half
-    the good ones are the trusted positives.
+    Documents without doc_id lend nothing, rows that share one lend their smallest
+    text. Without trusted or unlabelled texts every text scores ``cut``.
     """
-    known = (labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-             .groupBy("doc_id").agg(F.max("quality").alias("quality")))
-    share = min(1.0, sample / max(1, known.count()))
-    place = F.pmod(F.xxhash64(F.lit("fit"), "doc_id"), F.lit(1 << 20))
-    chosen = known.where(place < int(share * (1 << 20)))
+    known = (labels.where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
+             .groupBy("doc_id").agg(F.max("quality").alias("quality")).where("quality = 1").select("doc_id"))
+    half = 1 << 30
+    place = F.pmod(F.xxhash64(F.lit("fit"), "doc_id"), F.lit(2 * half))
+    reach = [int(min(1.0, sample / max(1, df.count())) * half) for df in (known, docs)]
+    trusted = known.where(place < reach[0]).withColumn("good", F.lit(True))
+    lent = (place >= half) & (place < half + reach[1]) & ~held_out(F.col("doc_id")) & F.col("doc_id").isNotNull()
 
     def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"quality": batch["quality"], "x": [features(t).tobytes() for t in batch["text"]]})
-
-    rows = (docs.select("doc_id", "text").join(chosen, "doc_id").select("quality", "text")
-            .mapInPandas(measured, "quality int, x binary").toPandas())
-    if rows.empty or not (rows["quality"] == 1).any():
-        blank = np.zeros((2, N_FEATURES))
+            yield pd.DataFrame({"place": batch["place"], "x": [features(t).tobytes() for t in batch["text"]]})
+
+    rows = (docs.select("doc_id", "text").join(trusted, "doc_id", "left").where(F.col("good") | lent)
+            .groupBy("doc_id", place.alias("place")).agg(F.min("text").alias("text")).select("place", "text")
+            .mapInPandas(measured, "place long, x binary").toPandas().sort_values(["place", "x"]))
+    x = np.frombuffer(b"".join(rows["x"]), np.float32).reshape(len(rows), N_FEATURES)
+    good = rows["place"].to_numpy() < half
+    if good.all() or not good.any():
+        blank = np.zeros((2, N_FEATURES), np.float32)
         return PositiveUnlabelledModel(blank, blank, 0.5, cut)
-    x = np.frombuffer(b"".join(rows["x"]), np.float32).reshape(len(rows), -1)
-    good = rows["quality"].to_numpy() == 1
-    lend = np.arange(len(rows)) % 2 == 0
-    lend |= not (good & lend).any()
-    unlabelled = ~lend if (~lend).any() else lend
-    return PositiveUnlabelledModel(x[good & lend], x[unlabelled], float(np.clip(good.mean(), 0.01, 0.99)), cut)
+    return PositiveUnlabelledModel(x[good], x[~good], estimated_prior(x[good], x[~good]), cut)
 
 
 def score_quality(docs: DataFrame, model: PositiveUnlabelledModel, into: str = "score") -> DataFrame:
