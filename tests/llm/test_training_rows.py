@@ -22,7 +22,7 @@ from airtrace.llm.preferences import preference_examples
 from airtrace.llm.quality import PositiveUnlabelledModel, fit_quality, held_out, score_quality
 from airtrace.llm.subwords import DropoutEncoder, encode_documents
 from airtrace.llm.url_rules import DEFAULT_RULES, judge_urls
-from airtrace.llm.vector_search import top_products
+from airtrace.llm.vector_search import _meetings, top_products
 from airtrace.sources.tables import read_table
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -185,6 +185,20 @@ def test_top_products_equal_brute_force(spark):
     assert dict(got) == want
 
 
+def test_short_vectors_are_not_sent_to_satisfied_queries(spark):
+    blocks = spark.createDataFrame([(0, 9.0), (0, 7.0), (1, 6.0), (2, 2.0)], "r int, length double")
+    needs = spark.createDataFrame([(0, 6.5), (1, 6.0), (2, 0.0)], "q int, reach double")
+    met = _meetings(blocks, needs).collect()
+    assert {r.r: r.first_q for r in met if r.r is not None} == {0: 0, 1: 1, 2: 2}
+    assert {r.q: r.last_r for r in met if r.q is not None} == {0: 0, 1: 1, 2: 2}
+
+
+def test_search_without_vectors(spark):
+    none = spark.createDataFrame([], "vec_id long, embedding array<double>")
+    one = spark.createDataFrame([(1, [1.0])], none.schema)
+    assert top_products(none, none).count() == top_products(one, one).count() == top_products(none, one).count() == 0
+
+
 def test_url_rules_equal_plain_matching(spark):
     urls = ["https://a.example.org/es/1", "http://EXAMPLE.org/en/12?x", "https://notexample.org/es/1", "ftp://x.com/fr/a",
             "http://x.com/de/", "http://x.net/", "nothing", None, "http://org", "http://com/fr/", "https://a.b.x.com/de/1#f",
