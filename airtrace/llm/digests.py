@@ -20,6 +20,7 @@ BITS, HASHES = 2048, 5
 PER_FILTER = 160      # features in a filter before the next one begins
 TYPICAL = 700         # entropy of ordinary prose, in thousandths of the greatest possible
 GROUP_BYTES = 1 << 18
+END = b"\xff"         # a byte that UTF-8 text never holds
 
 # c * log2(c) for each count, in 2^-20 steps, so that running sums stay exact.
 TERMS = np.round(np.array([c * np.log2(c) if c else 0 for c in range(WINDOW + 1)]) * (1 << 20)).astype(np.int64)
@@ -66,9 +67,16 @@ def _features(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[n
     return np.concatenate([places, starts[none]])[order], texts[order]
 
 
+def _ring(text: bytes) -> bytes:
+    """The text, a mark for its end, and its start again (and again, if short), so that every byte lies in full windows."""
+    text += END
+    ahead = 2 * WINDOW + LEAST_WINS
+    return text + (text[:ahead] * -(-ahead // len(text[:ahead])))[:ahead]
+
+
 def _filters(texts: list[bytes]) -> list[np.ndarray]:
-    """The filters of some non-empty texts; a short text counts as repeated up to four windows."""
-    texts = [t if len(t) >= 4 * WINDOW else t * (4 * WINDOW // len(t) + 1) for t in texts]
+    """The filters of some non-empty texts."""
+    texts = [_ring(t) for t in texts]
     data = np.frombuffer(b"".join(texts), np.uint8)
     ends = np.cumsum([len(t) for t in texts])
     starts = np.concatenate([[0], ends[:-1]])
@@ -160,7 +168,7 @@ def _in_order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             closed = not own
 
 
-def compare_digests(docs: DataFrame, block_chars: int = 16_000_000) -> DataFrame:
+def compare_digests(docs: DataFrame, block_chars: int = 128_000_000) -> DataFrame:
     """Digest each text and an edited form of it, and compare with both neighbours.
 
     ``docs`` needs an integer ``doc_id`` and ``text``. The next document is the one

@@ -128,6 +128,11 @@ def test_a_digest_does_not_depend_on_neighbours():
     assert [d.tobytes() for d in digest(texts[::-1])] == alone[::-1]
 
 
+def test_short_texts_that_repeat_each_other_differ():
+    digests = [d.tobytes() for d in digest([b"ab", b"abab", b"ababab", b"ab", b"a" * 300])]
+    assert digests[0] == digests[3] and len(set(digests)) == 4
+
+
 def test_digests_follow_the_next_document(documents):
     rng = random.Random(1)
     words = ["north", "south", "river", "stone", "light", "paper", "über"]
