@@ -3,23 +3,25 @@
 Packets are kept when they are IPv4 UDP and touch a monitored (address,
 port); each is charged to its source endpoint if monitored, else to its
 destination. The byte series has one row per endpoint and second from its
-first to its last packet, zeros included. The dense slots are generated in
-fixed-size chunks that are spread over tasks, so a long quiet span or a busy
-endpoint never lands in one task.
+first to its last packet, zeros included. Until it is written the series is kept
+as ranges: a slot with packets and the empty slots after it, gathered in chunks of
+bounded length. Only these are shuffled and sorted, never the many empty slots, and
+a long quiet span or a busy endpoint is spread over tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airtrace.operators.dimension import materialise, sized_broadcast
+from airtrace.operators.dimension import materialise_counted, sized_broadcast
 from airtrace.session import scratch_dir
 from airtrace.sources.tables import read_table
 
 IPV4 = 2048
 UDP = 17
 SLOTS_PER_CHUNK = 3600
+CHUNKS_PER_TASK = 500
 
 
 def monitored_endpoints(agents: DataFrame) -> DataFrame:
@@ -57,35 +59,73 @@ def epoch_slot(ts: str = "ts", slot_seconds: int = 1):
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(1_000_000 * slot_seconds)).cast("long")
 
 
-def dense_slots(spans: DataFrame, keys, chunk: int = SLOTS_PER_CHUNK) -> DataFrame:
-    """Every slot from ``lo`` to ``hi`` per key, generated chunk by chunk."""
-    chunks = spans.select(*keys, "lo", "hi", F.explode(F.sequence(
-        F.floor(F.col("lo") / chunk).cast("long"), F.floor(F.col("hi") / chunk).cast("long")))
-        .alias("__chunk"))
-    chunks = chunks.repartition(*keys, "__chunk")
-    first = F.greatest(F.col("lo"), F.col("__chunk") * chunk)
-    last = F.least(F.col("hi"), F.col("__chunk") * chunk + (chunk - 1))
-    return chunks.select(*keys, F.explode(F.sequence(first, last)).alias("slot"))
+def cut_ranges(ranges: DataFrame, chunk: int = SLOTS_PER_CHUNK) -> DataFrame:
+    """Cut the ranges ``lo`` to ``hi`` where a chunk of slots ends."""
+    parts = ranges.select("*", F.explode(F.sequence(
+        F.floor(F.col("lo") / chunk).cast("long"), F.floor(F.col("hi") / chunk).cast("long"))).alias("__chunk"))
+    first, last = F.col("__chunk") * chunk, F.col("__chunk") * chunk + (chunk - 1)
+    return parts.withColumns({"lo": F.greatest("lo", first), "hi": F.least("hi", last)}).drop("__chunk")
+
+
+def chunked_series(ranges: DataFrame, chunk: int = SLOTS_PER_CHUNK) -> DataFrame:
+    """One row per endpoint and chunk with its ``ranges`` (lo, hi, bytes) in slot order.
+
+    The bytes of a range are those of its first slot; its other slots are empty. Ranges given
+    may overlap, but none may cross the end of a chunk. Those returned do not overlap, and
+    bytes of ranges with the same first slot are added up.
+    """
+    keys = ["ip", "port", "chunk"]
+    starts = (ranges.withColumn("chunk", F.floor(F.col("lo") / chunk).cast("long"))
+              .groupBy(*keys, "lo").agg(F.max("hi").alias("hi"), F.sum("bytes").alias("bytes")))
+    order = Window.partitionBy(*keys).orderBy("lo")
+    last = F.least(F.max("hi").over(order), F.lead("lo").over(order) - 1)
+    return (starts.select(*keys, F.struct("lo", last.alias("hi"), "bytes").alias("range"))
+            .groupBy(*keys).agg(F.sort_array(F.collect_list("range")).alias("ranges")))
+
+
+def series_chunks(attributed: DataFrame, slot_seconds: int = 1) -> DataFrame:
+    """The byte series of each endpoint from its first to its last packet, as :func:`chunked_series`."""
+    keys = ["ip", "port"]
+    sums = (attributed.withColumn("lo", epoch_slot("ts", slot_seconds))
+            .groupBy(*keys, "lo").agg(F.sum("wire_len").alias("bytes"))
+            .select(*keys, "lo", F.col("lo").alias("hi"), "bytes"))
+    spans = (attributed.groupBy(*keys).agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+             .select(*keys, epoch_slot("first", slot_seconds).alias("lo"), epoch_slot("last", slot_seconds).alias("hi"),
+                     F.lit(0).cast("long").alias("bytes")))
+    return chunked_series(sums.unionAll(cut_ranges(spans)))
+
+
+def slot_rows(chunks: DataFrame) -> DataFrame:
+    """One row per endpoint and slot of a chunked series."""
+    ranges = chunks.select("ip", "port", F.inline("ranges"))
+    slots = ranges.select("ip", "port", "lo", "bytes", F.explode(F.sequence("lo", "hi")).alias("slot"))
+    return slots.select("ip", "port", "slot", F.when(F.col("slot") == F.col("lo"), F.col("bytes"))
+                        .otherwise(0).cast("long").alias("bytes"))
 
 
 def byte_series(attributed: DataFrame, slot_seconds: int = 1) -> DataFrame:
     """Bytes per endpoint and slot, with zero rows between first and last packet."""
-    keys = ["ip", "port"]
-    sums = (attributed.withColumn("slot", epoch_slot("ts", slot_seconds))
-            .groupBy(*keys, "slot").agg(F.sum("wire_len").alias("bytes")))
-    spans = sums.groupBy(*keys).agg(F.min("slot").alias("lo"), F.max("slot").alias("hi"))
-    grid = dense_slots(spans, keys)
-    out = grid.join(sums, [*keys, "slot"], "left")
-    return out.select(*keys, "slot", F.coalesce("bytes", F.lit(0)).cast("long").alias("bytes"))
+    return slot_rows(series_chunks(attributed, slot_seconds))
+
+
+def stored_chunks(chunks: DataFrame) -> DataFrame:
+    """The chunks of a series, written once and dealt to tasks in the order of endpoints and slots.
+
+    The number of tasks follows from the number of chunks, so each makes a bounded number of slots.
+    """
+    stored, rows = materialise_counted(chunks, "byte-series")
+    return stored.repartitionByRange(rows // CHUNKS_PER_TASK + 1, "ip", "port", "chunk")
 
 
 def write_series(series: DataFrame, out_dir: str) -> str:
     """Headerless ``slot,bytes`` lines, one folder per endpoint, in slot order.
 
-    Range partitioning on (ip, port, slot) gives a busy endpoint's long series
-    to several tasks, each writing one consecutive stretch of slots.
+    Takes one row per slot, or stored chunks, whose slots are made in the task that writes
+    them. Range partitioning gives a busy endpoint's long series to several tasks, each
+    writing one consecutive stretch of slots.
     """
-    (series.repartitionByRange("ip", "port", "slot").sortWithinPartitions("ip", "port", "slot")
+    dealt = slot_rows(series) if "ranges" in series.columns else series.repartitionByRange("ip", "port", "slot")
+    (dealt.sortWithinPartitions("ip", "port", "slot")
      .write.mode("errorifexists").partitionBy("ip", "port").option("header", "false")
      .csv(out_dir))
     return out_dir
@@ -111,12 +151,12 @@ def run_endpoint_attribution(spark: SparkSession, root: str) -> DataFrame:
 def run_byte_series(spark: SparkSession, root: str) -> DataFrame:
     """Dense one-second byte series per endpoint; also written as CSV per endpoint.
 
-    The series is written once as Parquet, and both the CSV files and the
-    result read that copy, so the packets are scanned and summed once.
+    The chunks of the series are written once, and both the CSV files and the
+    result read that copy, so the packets are summed once.
     """
-    series = materialise(byte_series(endpoint_attribution(_kept(spark, root))), "byte-series")
-    write_series(series, scratch_dir(spark, "byte-series-csv"))
-    return series
+    chunks = stored_chunks(series_chunks(endpoint_attribution(_kept(spark, root))))
+    write_series(chunks, scratch_dir(spark, "byte-series-csv"))
+    return slot_rows(chunks)
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -61,6 +61,18 @@ def test_byte_series_files(spark, tmp_path):
     assert lines == ["10,11", "11,0", "12,7"]
 
 
+def test_quiet_spans_are_kept_as_ranges_until_written(spark, tmp_path):
+    at = lambda s: datetime.fromtimestamp(s, timezone.utc)
+    packets = spark.createDataFrame([(at(3_599), "h", 1, 5), (at(3_601), "h", 1, 6), (at(90_000), "h", 1, 7)],
+                                    "ts timestamp, ip string, port int, wire_len long")
+    chunks = traffic.stored_chunks(traffic.series_chunks(packets))
+    assert chunks.count() == 26 and chunks.selectExpr("sum(size(ranges))").first()[0] == 27
+    traffic.write_series(chunks, f"{tmp_path}/series")
+    lines = [line.strip() for path in sorted(glob.glob(f"{tmp_path}/series/ip=h/port=1/*.csv")) for line in open(path)]
+    sums = {3_599: 5, 3_601: 6, 90_000: 7}
+    assert lines == [f"{slot},{sums.get(slot, 0)}" for slot in range(3_599, 90_001)]
+
+
 CLIENTS = """MAC Address        AP Name
 -----------------  -------
 02:00:00:00:00:01  ap-1
