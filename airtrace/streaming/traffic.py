@@ -4,14 +4,14 @@ Two checkpointed queries. The first filters and attributes packets (a stream-sta
 join to the monitored endpoints) and sums the bytes of each endpoint and slot, to a
 folder named by the batch id. The second reads those sums: ``applyInPandasWithState``
 keyed by endpoint keeps only the last slot seen and gives one zero range for every gap,
-split into bounded chunks. It never sees packets, so a busy endpoint costs it no more
-than a row a slot. Ranges are exploded into slot rows by Spark and appended to a
-checkpointed Parquet sink.
+cut into bounded chunks. It never sees packets, so a busy endpoint costs it no more
+than a row a slot. The ranges are appended to a checkpointed Parquet sink.
 
-The series is the sink grouped by (ip, port, slot): a slot whose packets
+Reading the series merges the ranges of the sink chunk by chunk: a slot whose packets
 span two micro-batches, or a late packet landing in an earlier gap, just
-adds a partial row, so every slot appears exactly once and bytes are
-conserved whatever the batch split, across restarts.
+adds a range, so every slot appears exactly once and bytes are
+conserved whatever the batch split, across restarts. Empty slots become rows
+only in the result.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from airtrace.plans.traffic import (SLOTS_PER_CHUNK, endpoint_attribution, epoch_slot,
-                                    monitored_endpoints, packet_filter)
+from airtrace.plans.traffic import (SLOTS_PER_CHUNK, chunked_series, endpoint_attribution, epoch_slot,
+                                    monitored_endpoints, packet_filter, slot_rows, stored_chunks)
 from airtrace.session import scratch_dir
 from airtrace.sources.tables import read_table, stream_path
 
@@ -46,10 +46,11 @@ def gap_fill_fn(chunk: int = SLOTS_PER_CHUNK):
         for slot, total in sums.items():
             slot = int(slot)
             if known is not None and slot > known + 1:
-                for start in range(known + 1, slot, chunk):
-                    lo.append(start)
-                    hi.append(min(start + chunk - 1, slot - 1))
-                    val.append(0)
+                # No range crosses the end of a chunk.
+                starts = [known + 1, *range((known + 1) // chunk * chunk + chunk, slot, chunk)]
+                lo += starts
+                hi += [start - 1 for start in starts[1:]] + [slot - 1]
+                val += [0] * len(starts)
             lo.append(slot)
             hi.append(slot)
             val.append(int(total))
@@ -79,9 +80,8 @@ def run_byte_stream(spark: SparkSession, packets_dir: str, agents: DataFrame, wo
     slots = spark.readStream.schema(SLOT_SCHEMA).parquet(f"{sums}/b*")
     ranges = slots.groupBy("ip", "port").applyInPandasWithState(
         gap_fill_fn(), RANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    rows = ranges.select("ip", "port", F.explode(F.sequence("lo", "hi")).alias("slot"), "bytes")
     sink = f"{work_dir}/series"
-    query = (rows.writeStream.format("parquet")
+    query = (ranges.writeStream.format("parquet")
              .option("checkpointLocation", f"{work_dir}/checkpoints/series")
              .trigger(availableNow=True).start(sink))
     query.awaitTermination()
@@ -90,8 +90,7 @@ def run_byte_stream(spark: SparkSession, packets_dir: str, agents: DataFrame, wo
 
 def read_byte_stream(spark: SparkSession, sink: str) -> DataFrame:
     """The series so far: one row per endpoint and slot."""
-    return (spark.read.schema(SLOT_SCHEMA).parquet(sink)
-            .groupBy("ip", "port", "slot").agg(F.sum("bytes").cast("long").alias("bytes")))
+    return slot_rows(stored_chunks(chunked_series(spark.read.schema(RANGE_SCHEMA).parquet(sink))))
 
 
 def run_stream_byte_series(spark: SparkSession, root: str) -> DataFrame:

@@ -102,3 +102,19 @@ def test_byte_stream_sums_busy_slots_before_the_state(spark):
     assert spark.read.parquet(f"{work}/out/slots/b*").count() == 2
     got = sorted((r.slot, r.bytes) for r in read_byte_stream(spark, sink).collect())
     assert got == [(100, 250_000), (101, 0), (102, 0), (103, 250_000)]
+
+
+def test_byte_stream_keeps_quiet_spans_as_ranges(spark):
+    agents = spark.createDataFrame([("a", "10.0.0.1", 161, 1)], "agent string, ip string, port int, seq long")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # The packet at 9,000 s lands late, in a gap that was filled before.
+    for name, seconds in (("a", [7_000, 20_000]), ("b", [9_000, 20_000, 20_002])):
+        (spark.createDataFrame([(s,) for s in seconds], "s long").coalesce(1)
+         .selectExpr("timestamp_seconds(s) AS ts", "2048 AS ether_type", "17 AS protocol", "'10.0.0.1' AS src_ip",
+                     "161 AS src_port", "'10.0.0.2' AS dst_ip", "9 AS dst_port", "10L AS wire_len")
+         .write.parquet(f"{work}/in/{name}"))
+        sink = run_byte_stream(spark, f"{work}/in/*", agents, f"{work}/out")
+    assert spark.read.parquet(sink).count() < 20
+    got = sorted((r.slot, r.bytes) for r in read_byte_stream(spark, sink).collect())
+    sums = {7_000: 10, 9_000: 10, 20_000: 20, 20_002: 10}
+    assert got == [(slot, sums.get(slot, 0)) for slot in range(7_000, 20_003)]
