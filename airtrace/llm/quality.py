@@ -134,7 +134,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, cut: float = 0.7, sample: in
         for batch in batches:
             yield pd.DataFrame({"place": batch["place"], "x": [features(t).tobytes() for t in batch["text"]]})
 
-    rows = (docs.select("doc_id", "text").join(trusted, "doc_id", "left").where(F.col("good") | lent)
+    # Only texts that may take part meet the few trusted ids, so no other text is moved.
+    rows = (docs.select("doc_id", "text").where((place < reach[0]) | lent)
+            .join(F.broadcast(trusted), "doc_id", "left").where(F.col("good") | lent)
             .groupBy("doc_id", place.alias("place")).agg(F.min("text").alias("text")).select("place", "text")
             .mapInPandas(measured, "place long, x binary").toPandas().sort_values(["place", "x"]))
     x = np.frombuffer(b"".join(rows["x"]), np.float32).reshape(len(rows), N_FEATURES)

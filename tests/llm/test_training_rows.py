@@ -162,6 +162,19 @@ def test_quality_on_held_out_labels(spark, data_dir):
     assert np.mean([s >= 0.7 for s in bad]) < 0.05
 
 
+def test_quality_fit_reads_only_texts_that_take_part(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def text(i):
+        read.add(1)
+        return f"text {i}"
+
+    docs = spark.range(4_000).select(F.col("id").alias("doc_id"), text("id").alias("text"))
+    fit_quality(docs, spark.range(4_000).selectExpr("id AS doc_id", "1 AS quality"), sample=200)
+    assert 0 < read.value < 1_000
+
+
 def test_quality_of_odd_rows(spark, documents):
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     docs = documents([(1, None), (1, ""), (None, "text")])
