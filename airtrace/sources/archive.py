@@ -7,8 +7,8 @@ rows in that order; it is computed per block of a file's lines plus the row
 counts of all earlier blocks, never with one window over a whole site and
 type, and a block stays bounded even if a file was never rotated.
 
-The sink writes the landed layout, ``<site>/<Type>[_<epoch s>].json``, and the
-reader recovers the order of all lines from the files alone.
+The sink writes the landed layout, ``<site>/<Type>[_<epoch s>].json``, gzipped if
+asked to, and the reader recovers the order of all lines from the files alone.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airtrace.functions.json import is_json
-from airtrace.operators.dimension import join_dimension, materialise
-from airtrace.operators.ordered import row_ordinal
+from airtrace.operators.dimension import join_dimension, materialise, materialise_counted, sized_broadcast
+from airtrace.operators.ordered import deal_rows, row_ordinal, running_sum
 from airtrace.session import scratch_dir
 from airtrace.sources.tables import (ARCHIVE_TABLES, ENVELOPE, file_rank, file_suffix, read_table,
                                      with_record_type)
@@ -34,6 +34,9 @@ MAX_FILE_BYTES = 256 << 20
 # never rotated is still numbered by many tasks.
 LINES_PER_BLOCK = 100_000
 
+# Ending of the name of a compressed archive file, after that of the file inside.
+GZIPPED = ".gz"
+
 
 def read_block(lines_per_block: int = LINES_PER_BLOCK):
     """Block of the read order: (file rank, line number / ``lines_per_block``).
@@ -74,17 +77,22 @@ def archive_scan(spark: SparkSession, root: str) -> DataFrame:
         "site", "record_type", "file_name", "line_no", "suffix", "record_id", "seq")
 
 
-def write_lines(lines: DataFrame, out_dir: str) -> None:
+def write_lines(lines: DataFrame, out_dir: str, rows: int | None = None, compress: bool = False) -> None:
     """Write each (site, file_name) of ``lines`` as the one file ``<out_dir>/<site>/<file_name>``.
 
     ``lines`` has ``site``, ``file_name``, the text ``line`` and ``place``, which orders
     the lines of a file. Spark names its files itself, so each is written to a folder of
     its own and then moved; moving changes no data. An existing file is never replaced.
+
+    Where the number of ``rows`` is given, the number of tasks follows from it. With
+    ``compress`` files are gzipped and named ``<file_name>.gz``.
     """
     spark = lines.sparkSession
     staged = f"{out_dir.rstrip('/')}/_staged-{uuid.uuid4().hex[:12]}"
-    (lines.repartition("site", "file_name").sortWithinPartitions("site", "file_name", "place")
-     .select("site", "file_name", "line").write.partitionBy("site", "file_name").text(staged))
+    file = ["site", "file_name"]
+    dealt = lines.repartition(*file) if rows is None else deal_rows(lines, rows, *file)
+    (dealt.sortWithinPartitions(*file, "place").select(*file, "line").write.partitionBy(*file)
+     .text(staged, compression="gzip" if compress else "none"))
     path_of = spark._jvm.org.apache.hadoop.fs.Path
     config = spark._jsc.hadoopConfiguration()
     files = path_of(out_dir).getFileSystem(config)
@@ -94,8 +102,9 @@ def write_lines(lines: DataFrame, out_dir: str) -> None:
                       for level in (part.getParent(), part.getParent().getParent()))
         folder = path_of(path_of(out_dir), site)
         files.mkdirs(folder)
-        to = path_of(folder, name)
-        if files.exists(to) or not files.rename(part, to):
+        to = path_of(folder, name + GZIPPED if compress else name)
+        taken = any(files.exists(path_of(folder, name + ending)) for ending in ("", GZIPPED))
+        if taken or not files.rename(part, to):
             raise FileExistsError(f"cannot write {to.toString()}")
     files.delete(path_of(staged), True)
 
@@ -118,39 +127,53 @@ def archive_files(records: DataFrame, max_bytes: int = MAX_FILE_BYTES,
     is named ``<type>_<epoch s>.json`` after its last collection time, or the next free
     second; the last file has no suffix.
     """
+    return _archive_files(records, max_bytes, lines_per_block)[0]
+
+
+def _archive_files(records: DataFrame, max_bytes: int, lines_per_block: int) -> tuple[DataFrame, int]:
+    """:func:`archive_files`, also returning the number of lines.
+
+    Only the size of a line takes part in the sums. They give the stretch of ``seq`` that each
+    file takes from a block, and the lines themselves are made when they go to their files.
+    """
     stream = ["site", "record_type"]
-    sized = records.select(*stream, "local_ts", F.col("seq").alias("place"),
-                           F.floor(F.col("seq") / lines_per_block).alias("__blk"),
-                           landed_line(records.columns).alias("line")).withColumn("__size", F.octet_length("line") + 1)
-    blocks = sized.groupBy(*stream, "__blk").agg(F.sum("__size").alias("__total"))
-    earlier = Window.partitionBy(*stream).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select(*stream, "__blk", F.coalesce(F.sum("__total").over(earlier), F.lit(0)).alias("__before"))
-    inside = Window.partitionBy(*stream, "__blk").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    start = F.col("__before") + F.coalesce(F.sum("__size").over(inside), F.lit(0))
-    lines = materialise(join_dimension(sized, blocks, [*stream, "__blk"])
-                        .withColumn("__file", F.floor(start / max_bytes))
-                        .select(*stream, "__file", "local_ts", "place", "line"), "archive-lines")
+    line = landed_line(records.columns)
+    stored, rows = materialise_counted(records.withColumn("__size", F.octet_length(line) + 1), "archive-records")
+    stored = stored.withColumn("__blk", F.floor(F.col("seq") / lines_per_block))
+    sums = running_sum(stored.select(*stream, "local_ts", "seq", "__blk", "__size"), stream, "__blk", ["seq"],
+                       "__size", "__upto", rows)
+    parts = materialise(
+        sums.groupBy(*stream, "__blk", F.floor((F.col("__upto") - F.col("__size")) / max_bytes).alias("__file"))
+        .agg(F.min("seq").alias("__from"), F.max("seq").alias("__to"), F.max(F.floor(F.col("local_ts") / 1000)).alias("__s")),
+        "archive-parts")
     order = Window.partitionBy(*stream).orderBy("__file")
-    files = (lines.groupBy(*stream, "__file").agg(F.max(F.floor(F.col("local_ts") / 1000)).alias("__s"))
-             .withColumn("__n", F.row_number().over(order)))
+    files = parts.groupBy(*stream, "__file").agg(F.max("__s").alias("__s")).withColumn("__n", F.row_number().over(order))
     # Seconds rise from file to file: each is at least one above the one before.
     second = F.max(F.col("__s") - F.col("__n")).over(order) + F.col("__n")
     suffix = F.when(F.lead("__file").over(order).isNull(), "").otherwise(F.concat(F.lit("_"), second))
-    files = files.select(*stream, "__file", F.concat("record_type", suffix, F.lit(".json")).alias("file_name"))
-    return join_dimension(lines, files, [*stream, "__file"]).select("site", "file_name", "place", "line")
+    files = files.select(*stream, "__file", F.concat("record_type", suffix, F.lit(".json")).alias("__name"))
+    named = sized_broadcast(parts.join(files, [*stream, "__file"]).select(
+        *[F.col(c).alias(f"__{c}") for c in stream], F.col("__blk").alias("__block"), "__from", "__to", "__name"))
+    at = ((F.col("site") == F.col("__site")) & (F.col("record_type") == F.col("__record_type"))
+          & (F.col("__blk") == F.col("__block")) & F.col("seq").between(F.col("__from"), F.col("__to")))
+    return stored.join(named, at, "left").select("site", F.col("__name").alias("file_name"), F.col("seq").alias("place"),
+                                                 line.alias("line")), rows
 
 
-def write_archive(records: DataFrame, out_dir: str, max_bytes: int = MAX_FILE_BYTES) -> str:
-    """Write records as JSON Lines, ``<site>/<type>[_<epoch s>].json``, new files past ``max_bytes``."""
-    write_lines(archive_files(records, max_bytes), out_dir)
+def write_archive(records: DataFrame, out_dir: str, max_bytes: int = MAX_FILE_BYTES, compress: bool = False) -> str:
+    """Write records as JSON Lines, ``<site>/<type>[_<epoch s>].json``, new files past ``max_bytes``.
+
+    With ``compress`` each file is gzipped; ``max_bytes`` counts the bytes inside.
+    """
+    lines, rows = _archive_files(records, max_bytes, LINES_PER_BLOCK)
+    write_lines(lines, out_dir, rows, compress)
     return out_dir
 
 
 def read_archive(spark: SparkSession, folder: str, payload: T.StructType) -> DataFrame:
     """All records of an archive with their read positions and the fields named by ``payload``."""
-    fields = F.from_json("text", payload)
-    return read_landed_archive(spark, folder).where("valid").withColumn("__p", fields).select(
-        "site", "record_type", "file_name", "suffix", "line", "seq", "record_id", "ts", "local_ts", "__p.*")
+    return _numbered_lines(spark, folder, F.from_json("text", payload)).where("valid").select(
+        "site", "record_type", "file_name", "suffix", "line", "seq", "record_id", "ts", "local_ts", "content.*")
 
 
 def read_landed_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,17 +183,25 @@ def read_landed_archive(spark: SparkSession, folder: str) -> DataFrame:
     ``file_name``, ``suffix``, ``line`` (the line's number in its file, from 1), ``seq``
     (its place in the read order of its site and type), the record's ``record_id``,
     ``ts`` and ``local_ts``, the ``text``, and ``valid``: whether the text is JSON. Lines
-    that are not keep their place.
+    that are not keep their place. A gzipped file, ``.json.gz``, counts under the name of
+    the file inside.
+    """
+    return _numbered_lines(spark, folder, F.col("text")).withColumnRenamed("content", "text")
+
+
+def _numbered_lines(spark: SparkSession, folder: str, content: Column) -> DataFrame:
+    """The columns of :func:`read_landed_archive` with ``content``, made from ``text``, in its place.
 
     Spark may split a file anywhere. The rows of one split are numbered without gaps as
     they are read, and a table with one row per split adds the lines before it, so the
     result does not depend on the splits and the lines themselves are never sorted.
     """
-    raw = spark.read.text(f"{folder.rstrip('/')}/*/*.json").select(
+    raw = spark.read.text(f"{folder.rstrip('/')}/*/*.json{{,{GZIPPED}}}").select(
         F.col("value").alias("text"), F.col("_metadata.file_path").alias("__path"),
         F.col("_metadata.file_block_start").alias("__start"), F.monotonically_increasing_id().alias("__row"))
     parts = F.split("__path", "/")
     name = F.url_decode(F.replace(F.element_at(parts, -1), F.lit("+"), F.lit("%2B")))
+    name = F.regexp_replace(name, r"\.json\.gz$", ".json")
     site = F.url_decode(F.replace(F.element_at(parts, -2), F.lit("+"), F.lit("%2B")))
 
     def field(key: str) -> Column:
@@ -181,7 +212,7 @@ def read_landed_archive(spark: SparkSession, folder: str) -> DataFrame:
         site.alias("site"), F.regexp_extract(name, r"^(.*?)(_|\.json$)", 1).alias("record_type"),
         name.alias("file_name"), "__start", "__row", is_json(F.col("text")).alias("valid"),
         field("@id").alias("record_id"), field("$timestamp").alias("ts"),
-        field("$local_timestamp").alias("local_ts"), "text"), "landed-lines")
+        field("$local_timestamp").alias("local_ts"), content.alias("content")), "landed-lines")
     split = ["site", "record_type", "file_name", "__start"]
     splits = lines.groupBy(*split).agg(F.min("__row").alias("__first"), F.count(F.lit(1)).alias("__n"))
     before = F.coalesce(F.sum("__n").over(Window.partitionBy("site", "file_name").orderBy("__start")
@@ -193,13 +224,13 @@ def read_landed_archive(spark: SparkSession, folder: str) -> DataFrame:
     at = F.col("__row") - F.col("__first") + 1
     return join_dimension(lines, splits, split).select(
         "site", "record_type", "file_name", file_suffix().alias("suffix"), (F.col("__before") + at).alias("line"),
-        (F.col("__earlier") + at).alias("seq"), "record_id", "ts", "local_ts", "text", "valid")
+        (F.col("__earlier") + at).alias("seq"), "record_id", "ts", "local_ts", "content", "valid")
 
 
 def landed_archive_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Read positions of all landed lines; those that are not JSON go to a rejects table."""
-    lines = read_landed_archive(spark, folder)
-    (lines.where(~F.col("valid")).select("site", "file_name", "line", "text")
+    lines = _numbered_lines(spark, folder, F.when(~is_json(F.col("text")), F.col("text")))
+    (lines.where(~F.col("valid")).select("site", "file_name", "line", F.col("content").alias("text"))
      .write.mode("errorifexists").parquet(scratch_dir(spark, "rejected-lines")))
     return lines.where("valid").select("site", "record_type", "file_name", "suffix", "line", "seq", "record_id")
 
@@ -210,11 +241,11 @@ def run_archive_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_archive_sink(spark: SparkSession, root: str) -> DataFrame:
-    """Write the client stats archive as landed JSON Lines files and read it back."""
+    """Write the client stats archive as gzipped JSON Lines files and read it back."""
     table = read_table(spark, root, "client_stats")
     rows = with_seq(with_record_type(table, "client_stats"))
     payload = T.StructType([f for f in table.schema if f.name not in ENVELOPE])
-    return read_archive(spark, write_archive(rows, scratch_dir(spark, "archive")), payload)
+    return read_archive(spark, write_archive(rows, scratch_dir(spark, "archive"), compress=True), payload)
 
 
 # ---------------------------------------------------------------- reference SQL

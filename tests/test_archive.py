@@ -114,3 +114,17 @@ def test_sink_replaces_no_file(spark):
     archive.write_lines(rows, out)
     with pytest.raises(FileExistsError):
         archive.write_lines(rows, out)
+
+
+def test_gzipped_archive_is_read_like_a_plain_one(spark):
+    table = read_table(spark, data_root("sf0.001"), "client_stats")
+    rows = archive.with_seq(with_record_type(table, "client_stats"))
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/archive"
+    archive.write_archive(rows, out, 50_000, compress=True)
+    names = [name for _, _, names in os.walk(out) for name in names if not name.startswith(".")]
+    assert len(names) > 5 and all(name.endswith(".json.gz") for name in names)
+    payload = T.StructType([f for f in table.schema if f.name not in ENVELOPE])
+    columns = ["site", "record_type", "seq", "record_id", "ts", "local_ts", *payload.fieldNames()]
+    back = archive.read_archive(spark, out, payload).select(columns)
+    assert back.count() == rows.count()
+    assert back.exceptAll(rows.select(columns)).count() == 0
