@@ -5,6 +5,7 @@ Records are made up for the tests.
 
 from __future__ import annotations
 
+import gzip
 import json
 import os
 import tempfile
@@ -128,3 +129,13 @@ def test_gzipped_archive_is_read_like_a_plain_one(spark):
     back = archive.read_archive(spark, out, payload).select(columns)
     assert back.count() == rows.count()
     assert back.exceptAll(rows.select(columns)).count() == 0
+
+
+def test_scan_takes_plain_and_gzipped_files(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write_lines(folder, "s", "ClientStats.json", [{"@id": 3}])
+    with gzip.open(f"{folder}/s/ClientStats_5.json.gz", "wt") as fh:
+        fh.write('{"@id": 1}\n{"@id": 2\n{"@id": 2}\n')  # the second line is cut short
+    rows = archive.landed_archive_scan(spark, folder).orderBy("seq").collect()
+    assert [(r.file_name, r.suffix, r.line, r.seq, r.record_id) for r in rows] == [
+        ("ClientStats_5.json", 5, 1, 1, 1), ("ClientStats_5.json", 5, 3, 3, 2), ("ClientStats.json", None, 1, 4, 3)]
