@@ -67,7 +67,7 @@ def with_seq(rows: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFra
     staged = (rows.withColumn("suffix", file_suffix()).withColumn("__file_rank", file_rank())
               .withColumn("__blk", read_block(lines_per_block)))
     numbered = row_ordinal(staged, ["site", "record_type"], "__blk",
-                           ["__file_rank", "line_no", "record_id"], "seq")
+                           ["__file_rank", "line_no", "record_id"], "seq", rows.count())
     return numbered.drop("__file_rank", "__blk")
 
 

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from airtrace.operators import ordered
 from airtrace.plans.warehouse import latest_lookup
 from airtrace.sources import archive
 from airtrace.sources.tables import ENVELOPE, read_table, with_record_type
@@ -139,3 +140,12 @@ def test_scan_takes_plain_and_gzipped_files(spark):
     rows = archive.landed_archive_scan(spark, folder).orderBy("seq").collect()
     assert [(r.file_name, r.suffix, r.line, r.seq, r.record_id) for r in rows] == [
         ("ClientStats_5.json", 5, 1, 1, 1), ("ClientStats_5.json", 5, 3, 3, 2), ("ClientStats.json", None, 1, 4, 3)]
+
+
+def test_tasks_of_the_read_order_follow_the_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 10)
+    rows = spark.range(95).selectExpr("'s' AS site", "'Radios' AS record_type", "'Radios.json' AS file_name",
+                                      "id AS line_no", "id AS record_id")
+    numbered = archive.with_seq(rows, lines_per_block=7)
+    assert ", 10), REPARTITION_BY_NUM" in numbered._jdf.queryExecution().toString()
+    assert sorted((r.line_no, r.seq) for r in numbered.collect()) == [(i, i + 1) for i in range(95)]
