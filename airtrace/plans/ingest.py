@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from airtrace.functions.json import is_json
 from airtrace.functions.time import whole_seconds_ms
+from airtrace.operators.ordered import deal_rows
 from airtrace.operators.quantiles import least_covering
 from airtrace.session import scratch_dir
 from airtrace.sources.tables import read_table, with_record_type
@@ -275,7 +276,8 @@ def collection_lag(records: DataFrame, look_back_ms: int = LOOK_BACK_MS) -> Data
     and 99% of the records do not exceed: how long a look-back must be to catch them.
     """
     keys = ["site", "record_type"]
-    lags = records.groupBy(*keys, "record_id").agg((F.min("local_ts") - F.min("ts")).alias("lag"))
+    dealt = deal_rows(records, records.count(), *keys, "record_id")
+    lags = dealt.groupBy(*keys, "record_id").agg((F.min("local_ts") - F.min("ts")).alias("lag"))
     counted = lags.groupBy(*keys, "lag").agg(F.count(F.lit(1)).alias("records"))
     missed = counted.groupBy(*keys).agg(
         F.coalesce(F.sum(F.when(F.col("lag") > look_back_ms, F.col("records"))), F.lit(0)).alias("missed"))

@@ -8,6 +8,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from airtrace.operators import ordered
 from airtrace.operators.quantiles import interpolated_quantiles, least_covering
 from airtrace.plans import commands, ingest, profile, roaming, snmp
 
@@ -109,3 +110,11 @@ def test_inventories_are_reconciled(spark):
     assert got == {"aa:01": ("both", " lobby ", "lobby", True, 2), "aa:02": ("both", long_name, long_name[:38], True, 1),
                    "aa:03": ("api_only", "only here", None, None, 0), "aa:04": ("both", "renamed", "before", False, 1),
                    "aa:05": ("listed_only", None, "new", None, 1)}
+
+
+def test_tasks_of_the_collection_lag_follow_the_number_of_records(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 10)
+    records = spark.range(95).selectExpr("'s' AS site", "'RFStats' AS record_type", "id AS record_id", "0L AS ts", "id AS local_ts")
+    lag = ingest.collection_lag(records)
+    assert ", 10), REPARTITION_BY_NUM" in lag._jdf.queryExecution().toString()
+    assert [tuple(r) for r in lag.collect()] == [("s", "RFStats", 95, 0, 47, 94)]
