@@ -77,13 +77,17 @@ def archive_scan(spark: SparkSession, root: str) -> DataFrame:
         "site", "record_type", "file_name", "line_no", "suffix", "record_id", "seq")
 
 
-def write_lines(lines: DataFrame, out_dir: str, rows: int | None = None, compress: bool = False) -> None:
+def write_lines(lines: DataFrame, out_dir: str, rows: int | None = None, compress: bool = False,
+                text: Column | None = None) -> None:
     """Write each (site, file_name) of ``lines`` as the one file ``<out_dir>/<site>/<file_name>``.
 
     ``lines`` has ``site``, ``file_name``, the text ``line`` and ``place``, which orders
     the lines of a file. Spark names its files itself, so each is written to a folder of
     its own and then moved; moving changes no data. An existing file is never replaced.
 
+    With ``text``, which makes a line from the other columns, ``lines`` needs no ``line``.
+    The text is made where its file is written: records are smaller to move and sort.
+
     Where the number of ``rows`` is given, the number of tasks follows from it. With
     ``compress`` files are gzipped and named ``<file_name>.gz``.
     """
@@ -91,7 +95,8 @@ def write_lines(lines: DataFrame, out_dir: str, rows: int | None = None, compres
     staged = f"{out_dir.rstrip('/')}/_staged-{uuid.uuid4().hex[:12]}"
     file = ["site", "file_name"]
     dealt = lines.repartition(*file) if rows is None else deal_rows(lines, rows, *file)
-    (dealt.sortWithinPartitions(*file, "place").select(*file, "line").write.partitionBy(*file)
+    line = F.col("line") if text is None else text.alias("line")
+    (dealt.sortWithinPartitions(*file, "place").select(*file, line).write.partitionBy(*file)
      .text(staged, compression="gzip" if compress else "none"))
     path_of = spark._jvm.org.apache.hadoop.fs.Path
     config = spark._jsc.hadoopConfiguration()
@@ -109,11 +114,11 @@ def write_lines(lines: DataFrame, out_dir: str, rows: int | None = None, compres
     files.delete(path_of(staged), True)
 
 
-def landed_line(columns: list[str]) -> Column:
-    """A record as archived JSON: its envelope under the landed names, then its payload fields."""
+def landed_record(columns: list[str]) -> Column:
+    """A record as it is archived: its envelope under the landed names, then its payload fields."""
     named = {"record_id": "@id", "ts": "$timestamp", "local_ts": "$local_timestamp"}
     places = ("site", "record_type", "file_name", "line_no", "suffix", "seq")
-    return F.to_json(F.struct(*[F.col(c).alias(named.get(c, c)) for c in columns if c not in places]))
+    return F.struct(*[F.col(c).alias(named.get(c, c)) for c in columns if c not in places])
 
 
 def archive_files(records: DataFrame, max_bytes: int = MAX_FILE_BYTES,
@@ -127,18 +132,20 @@ def archive_files(records: DataFrame, max_bytes: int = MAX_FILE_BYTES,
     is named ``<type>_<epoch s>.json`` after its last collection time, or the next free
     second; the last file has no suffix.
     """
-    return _archive_files(records, max_bytes, lines_per_block)[0]
+    files, _ = _archive_files(records, max_bytes, lines_per_block)
+    return files.select("site", "file_name", "place", F.to_json("record").alias("line"))
 
 
 def _archive_files(records: DataFrame, max_bytes: int, lines_per_block: int) -> tuple[DataFrame, int]:
-    """:func:`archive_files`, also returning the number of lines.
+    """:func:`archive_files` with the ``record`` in place of its line, and the number of lines.
 
     Only the size of a line takes part in the sums. They give the stretch of ``seq`` that each
-    file takes from a block, and the lines themselves are made when they go to their files.
+    file takes from a block, and the lines themselves are made when their files are written.
     """
     stream = ["site", "record_type"]
-    line = landed_line(records.columns)
-    stored, rows = materialise_counted(records.withColumn("__size", F.octet_length(line) + 1), "archive-records")
+    record = landed_record(records.columns)
+    stored, rows = materialise_counted(records.withColumn("__size", F.octet_length(F.to_json(record)) + 1),
+                                       "archive-records")
     stored = stored.withColumn("__blk", F.floor(F.col("seq") / lines_per_block))
     sums = running_sum(stored.select(*stream, "local_ts", "seq", "__blk", "__size"), stream, "__blk", ["seq"],
                        "__size", "__upto", rows)
@@ -157,7 +164,7 @@ def _archive_files(records: DataFrame, max_bytes: int, lines_per_block: int) ->
     at = ((F.col("site") == F.col("__site")) & (F.col("record_type") == F.col("__record_type"))
           & (F.col("__blk") == F.col("__block")) & F.col("seq").between(F.col("__from"), F.col("__to")))
     return stored.join(named, at, "left").select("site", F.col("__name").alias("file_name"), F.col("seq").alias("place"),
-                                                 line.alias("line")), rows
+                                                 record.alias("record")), rows
 
 
 def write_archive(records: DataFrame, out_dir: str, max_bytes: int = MAX_FILE_BYTES, compress: bool = False) -> str:
@@ -165,14 +172,15 @@ def write_archive(records: DataFrame, out_dir: str, max_bytes: int = MAX_FILE_BY
 
     With ``compress`` each file is gzipped; ``max_bytes`` counts the bytes inside.
     """
-    lines, rows = _archive_files(records, max_bytes, LINES_PER_BLOCK)
-    write_lines(lines, out_dir, rows, compress)
+    files, rows = _archive_files(records, max_bytes, LINES_PER_BLOCK)
+    write_lines(files, out_dir, rows, compress, F.to_json("record"))
     return out_dir
 
 
 def read_archive(spark: SparkSession, folder: str, payload: T.StructType) -> DataFrame:
     """All records of an archive with their read positions and the fields named by ``payload``."""
-    return _numbered_lines(spark, folder, F.from_json("text", payload)).where("valid").select(
+    lines = _numbered_lines(spark, folder, *_envelope(), F.from_json("text", payload).alias("content"))
+    return lines.where("valid").select(
         "site", "record_type", "file_name", "suffix", "line", "seq", "record_id", "ts", "local_ts", "content.*")
 
 
@@ -186,51 +194,56 @@ def read_landed_archive(spark: SparkSession, folder: str) -> DataFrame:
     that are not keep their place. A gzipped file, ``.json.gz``, counts under the name of
     the file inside.
     """
-    return _numbered_lines(spark, folder, F.col("text")).withColumnRenamed("content", "text")
+    return _numbered_lines(spark, folder, *_envelope(), F.col("text"))
+
+
+def _envelope() -> list[Column]:
+    """The record's id and times, read from the ``text`` of its line."""
+    named = {"record_id": "@id", "ts": "$timestamp", "local_ts": "$local_timestamp"}
+    return [F.get_json_object("text", f"$['{key}']").try_cast("long").alias(name) for name, key in named.items()]
+
 
+def _numbered_lines(spark: SparkSession, folder: str, *fields: Column) -> DataFrame:
+    """The places of all lines as in :func:`read_landed_archive`, the ``fields`` and ``valid``.
 
-def _numbered_lines(spark: SparkSession, folder: str, content: Column) -> DataFrame:
-    """The columns of :func:`read_landed_archive` with ``content``, made from ``text``, in its place.
+    ``fields`` are made from ``text`` and ``valid``; nothing else of a line is stored.
 
     Spark may split a file anywhere. The rows of one split are numbered without gaps as
     they are read, and a table with one row per split adds the lines before it, so the
-    result does not depend on the splits and the lines themselves are never sorted.
+    result does not depend on the splits and the lines themselves are never sorted. What
+    the path says about a file is also worked out once per split.
     """
     raw = spark.read.text(f"{folder.rstrip('/')}/*/*.json{{,{GZIPPED}}}").select(
         F.col("value").alias("text"), F.col("_metadata.file_path").alias("__path"),
-        F.col("_metadata.file_block_start").alias("__start"), F.monotonically_increasing_id().alias("__row"))
+        F.col("_metadata.file_block_start").alias("__start"), F.monotonically_increasing_id().alias("__row"),
+        is_json(F.col("value")).alias("valid"))
+    # Written once: row numbers must not be drawn anew between counting and joining.
+    lines = materialise(raw.select("__path", "__start", "__row", *fields, "valid"), "landed-lines")
     parts = F.split("__path", "/")
     name = F.url_decode(F.replace(F.element_at(parts, -1), F.lit("+"), F.lit("%2B")))
     name = F.regexp_replace(name, r"\.json\.gz$", ".json")
     site = F.url_decode(F.replace(F.element_at(parts, -2), F.lit("+"), F.lit("%2B")))
-
-    def field(key: str) -> Column:
-        return F.get_json_object("text", f"$['{key}']").try_cast("long")
-
-    # Written once: row numbers must not be drawn anew between counting and joining.
-    lines = materialise(raw.select(
-        site.alias("site"), F.regexp_extract(name, r"^(.*?)(_|\.json$)", 1).alias("record_type"),
-        name.alias("file_name"), "__start", "__row", is_json(F.col("text")).alias("valid"),
-        field("@id").alias("record_id"), field("$timestamp").alias("ts"),
-        field("$local_timestamp").alias("local_ts"), content.alias("content")), "landed-lines")
-    split = ["site", "record_type", "file_name", "__start"]
-    splits = lines.groupBy(*split).agg(F.min("__row").alias("__first"), F.count(F.lit(1)).alias("__n"))
-    before = F.coalesce(F.sum("__n").over(Window.partitionBy("site", "file_name").orderBy("__start")
+    split = ["__path", "__start"]
+    splits = lines.groupBy(*split).agg(F.min("__row").alias("__first"), F.count(F.lit(1)).alias("__n")).select(
+        "*", site.alias("site"), F.regexp_extract(name, r"^(.*?)(_|\.json$)", 1).alias("record_type"),
+        name.alias("file_name"))
+    before = F.coalesce(F.sum("__n").over(Window.partitionBy("site", "file_name").orderBy(*split)
                                           .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     earlier = F.coalesce(F.sum("__n").over(Window.partitionBy("site", "record_type")
-                                           .orderBy(file_rank(), "file_name", "__start")
+                                           .orderBy(file_rank(), "file_name", *split)
                                            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    splits = splits.select(*split, "__first", before.alias("__before"), earlier.alias("__earlier"))
-    at = F.col("__row") - F.col("__first") + 1
+    splits = splits.select(*split, "site", "record_type", "file_name", file_suffix().alias("suffix"),
+                           (before - F.col("__first") + 1).alias("__line"), (earlier - F.col("__first") + 1).alias("__seq"))
     return join_dimension(lines, splits, split).select(
-        "site", "record_type", "file_name", file_suffix().alias("suffix"), (F.col("__before") + at).alias("line"),
-        (F.col("__earlier") + at).alias("seq"), "record_id", "ts", "local_ts", "content", "valid")
+        "site", "record_type", "file_name", "suffix", (F.col("__row") + F.col("__line")).alias("line"),
+        (F.col("__row") + F.col("__seq")).alias("seq"), *lines.columns[3:])
 
 
 def landed_archive_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Read positions of all landed lines; those that are not JSON go to a rejects table."""
-    lines = _numbered_lines(spark, folder, F.when(~is_json(F.col("text")), F.col("text")))
-    (lines.where(~F.col("valid")).select("site", "file_name", "line", F.col("content").alias("text"))
+    record_id, *_ = _envelope()
+    lines = _numbered_lines(spark, folder, record_id, F.when(~F.col("valid"), F.col("text")).alias("text"))
+    (lines.where(~F.col("valid")).select("site", "file_name", "line", "text")
      .write.mode("errorifexists").parquet(scratch_dir(spark, "rejected-lines")))
     return lines.where("valid").select("site", "record_type", "file_name", "suffix", "line", "seq", "record_id")
 

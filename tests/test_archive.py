@@ -149,3 +149,20 @@ def test_tasks_of_the_read_order_follow_the_number_of_rows(spark, monkeypatch):
     numbered = archive.with_seq(rows, lines_per_block=7)
     assert ", 10), REPARTITION_BY_NUM" in numbered._jdf.queryExecution().toString()
     assert sorted((r.line_no, r.seq) for r in numbered.collect()) == [(i, i + 1) for i in range(95)]
+
+
+def test_archive_moves_records_and_stores_only_what_the_scan_returns(spark, monkeypatch):
+    dealt, stored = [], []
+    deal, store = archive.deal_rows, archive.materialise
+    monkeypatch.setattr(archive, "deal_rows", lambda df, *a: dealt.append(df.columns) or deal(df, *a))
+    monkeypatch.setattr(archive, "materialise", lambda df, *a: stored.append(df.columns) or store(df, *a))
+    rows = spark.range(1, 6).selectExpr("'s' AS site", "'Radios' AS record_type", "id AS seq", "id * 7 AS record_id",
+                                        "id AS ts", "id * 1000 AS local_ts", "repeat('x', 50) AS name")
+    out = archive.write_archive(rows, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/archive", 250)
+    assert dealt == [["site", "file_name", "place", "record"]]
+    with open(f"{out}/s/Radios.json") as fh:
+        assert json.loads(fh.readlines()[-1]) == {"@id": 35, "$timestamp": 5, "$local_timestamp": 5000, "name": "x" * 50}
+    stored.clear()
+    found = archive.landed_archive_scan(spark, out).orderBy("seq").collect()
+    assert [(r.seq, r.record_id) for r in found] == [(i, i * 7) for i in range(1, 6)]
+    assert stored == [["__path", "__start", "__row", "record_id", "text", "valid"]]
